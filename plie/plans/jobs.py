@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plie.operators import reports
+from plie.operators import listings, reports
 from plie.sources.snapshot import Tables
 
 AS_OF = dt.date(2026, 1, 5)
@@ -70,3 +70,77 @@ def approx_monthly_distinct_students(spark: SparkSession, source: str) -> DataFr
 
 def approx_attendance_rate_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return reports.approx_attendance_rate_quantiles(_t(spark, source))
+
+
+# Listings ------------------------------------------------------------------
+
+def user_directory(spark: SparkSession, source: str) -> DataFrame:
+    return listings.user_directory(_t(spark, source))
+
+
+def user_profiles(spark: SparkSession, source: str) -> DataFrame:
+    return listings.user_profiles(_t(spark, source))
+
+
+def admin_class_list(spark: SparkSession, source: str) -> DataFrame:
+    return listings.admin_class_list(_t(spark, source))
+
+
+def visible_classes(spark: SparkSession, source: str) -> DataFrame:
+    return listings.visible_classes(_t(spark, source))
+
+
+def upcoming_classes(spark: SparkSession, source: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return listings.upcoming_classes(_t(spark, source), as_of)
+
+
+def class_rosters(spark: SparkSession, source: str) -> DataFrame:
+    return listings.class_rosters(_t(spark, source))
+
+
+def active_instructors(spark: SparkSession, source: str) -> DataFrame:
+    return listings.active_instructors(_t(spark, source))
+
+
+def active_students(spark: SparkSession, source: str) -> DataFrame:
+    return listings.active_students(_t(spark, source))
+
+
+def active_groups(spark: SparkSession, source: str) -> DataFrame:
+    return listings.active_groups(_t(spark, source))
+
+
+def group_summary(spark: SparkSession, source: str) -> DataFrame:
+    return listings.group_summary(_t(spark, source))
+
+
+def group_details(spark: SparkSession, source: str) -> DataFrame:
+    return listings.group_details(_t(spark, source))
+
+
+def class_attendance(spark: SparkSession, source: str) -> DataFrame:
+    return listings.class_attendance(_t(spark, source))
+
+
+def student_attendance_history(spark: SparkSession, source: str) -> DataFrame:
+    return listings.student_attendance_history(_t(spark, source))
+
+
+def tag_status(spark: SparkSession, source: str) -> DataFrame:
+    return listings.tag_status(_t(spark, source))
+
+
+def monthly_class_log(spark: SparkSession, source: str, month: str | None = None) -> DataFrame:
+    return listings.monthly_class_log(_t(spark, source), month)
+
+
+def post_feed(spark: SparkSession, source: str) -> DataFrame:
+    return listings.post_feed(_t(spark, source))
+
+
+def email_availability(spark: SparkSession, source: str) -> DataFrame:
+    return listings.email_availability(_t(spark, source))
+
+
+def authorize_requests(spark: SparkSession, source: str) -> DataFrame:
+    return listings.authorize_requests(_t(spark, source))
