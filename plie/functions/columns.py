@@ -97,7 +97,7 @@ def new_id(table: str, *parts: Column | str) -> Column:
     ``monotonically_increasing_id`` (depends on the partitioning).
     """
     h = F.xxhash64(F.lit(table), *[col(p) for p in parts])
-    return F.bitwise_and(h, F.lit(0x7FFFFFFFFFFFFFFF))
+    return h.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
 def bool_true(c: Column | str) -> Column:
