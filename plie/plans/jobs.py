@@ -11,7 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plie.operators import listings, reports
+from plie.functions.columns import utc_to_instant
+from plie.operators import (accounts, clock, enrolment, events, listings, marks, payroll, reports,
+                            settings)
 from plie.sources.snapshot import Tables
 
 AS_OF = dt.date(2026, 1, 5)
@@ -144,3 +146,73 @@ def email_availability(spark: SparkSession, source: str) -> DataFrame:
 
 def authorize_requests(spark: SparkSession, source: str) -> DataFrame:
     return listings.authorize_requests(_t(spark, source))
+
+
+# Change batches --------------------------------------------------------------
+
+def enrolment_requests(spark: SparkSession, source: str) -> DataFrame:
+    return enrolment.enrolment_requests(_t(spark, source)).decisions
+
+
+def instructor_clock_requests(spark: SparkSession, source: str) -> DataFrame:
+    return clock.clock_requests(_t(spark, source)).decisions
+
+
+def attendance_marks(spark: SparkSession, source: str) -> DataFrame:
+    """Final attendance table after the mark requests, gated on the clock rows in force."""
+    t = _t(spark, source)
+    clock_rows = clock.clock_requests(t).tables["instructor_class_attendance"]
+    table = marks.attendance_marks(t, clock_rows).tables["attendance"]
+    return table.select("class_id", "student_id", "is_present", "check_in_time", "marked_by")
+
+
+def payroll_run(spark: SparkSession, source: str) -> DataFrame:
+    return payroll.payroll_run(_t(spark, source)).tables["instructor_payments"]
+
+
+def payroll_statement(spark: SparkSession, source: str, month: str | None = None) -> DataFrame:
+    t = _t(spark, source)
+    return payroll.payroll_statement(t, payroll.payroll_run(t).tables["instructor_payments"], month)
+
+
+def user_signups(spark: SparkSession, source: str) -> DataFrame:
+    return accounts.user_signups(_t(spark, source)).decisions
+
+
+def login_activity(spark: SparkSession, source: str) -> DataFrame:
+    return accounts.login_activity(_t(spark, source)).decisions.select(
+        "id", utc_to_instant("last_login").alias("last_login"),
+        utc_to_instant("last_failed_login").alias("last_failed_login"), "attempts")
+
+
+def account_admin_requests(spark: SparkSession, source: str) -> DataFrame:
+    return accounts.account_admin_requests(_t(spark, source)).tables["final"]
+
+
+def settings_requests(spark: SparkSession, source: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return settings.settings_requests(_t(spark, source), as_of).tables["academic_year"]
+
+
+def event_registration_requests(spark: SparkSession, source: str) -> DataFrame:
+    regs = events.registrations(_t(spark, source))
+    return regs.drop("id")
+
+
+def announcement_registration_counts(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return events.announcement_registration_counts(t, events.registrations(t))
+
+
+def announcement_feed(spark: SparkSession, source: str, category: str | None = None) -> DataFrame:
+    t = _t(spark, source)
+    return events.announcement_feed(t, events.registrations(t), category)
+
+
+def announcement_registrants(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return events.announcement_registrants(t, events.registrations(t))
+
+
+def user_registrations(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return events.user_registrations(t, events.registrations(t))

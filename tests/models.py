@@ -139,3 +139,153 @@ def clock(users, instructors, classes, ica, requests):
                             cls[r["class_id"]]["status"] = "completed"
         out[r["request_id"]] = (d, left)
     return out, new, cls
+
+
+def marks(users, instructors, classes, students, attendance, clock_rows, requests, gate=True):
+    """Returns ({request_id: decision}, {(class, student): (is_present, check_in)}, {student: +n})."""
+    prof = {}
+    for i in instructors:
+        prof[i["user_id"]] = min(prof.get(i["user_id"], i["id"]), i["id"])
+    class_ids = {c["id"] for c in classes}
+    student_ids = {s["id"] for s in students}
+    state = {}
+    for a in sorted(attendance, key=lambda a: a["id"]):
+        state[(a["class_id"], a["student_id"])] = (a["is_present"], a["check_in_time"])
+    out, inc = {}, {}
+    for r in dedupe_sorted(requests, {"mark"}):
+        ts = r["ts"].replace(tzinfo=None)
+        d = actor(users, r["user_id"], {"INSTRUCTOR"})
+        if d is None and gate and r["bulk"] is True:
+            iid = prof.get(r["user_id"])
+            ok = any(c["class_id"] == r["class_id"] and c["instructor_id"] == iid
+                     and c["tag_in_time"] <= ts and (c["tag_out_time"] is None or c["tag_out_time"] > ts)
+                     for c in clock_rows)
+            if not ok:
+                d = "not_tagged_in"
+        if d is None and r["class_id"] not in class_ids:
+            d = "class_not_found"
+        if d is None and r["student_id"] not in student_ids:
+            d = "student_not_found"
+        if d is None:
+            d = "marked"
+            k = (r["class_id"], r["student_id"])
+            before = state.get(k, (None, None))[0]
+            if r["is_present"] is True and before is not True:
+                inc[r["student_id"]] = inc.get(r["student_id"], 0) + 1
+            state[k] = (r["is_present"], ts)
+        out[r["request_id"]] = d
+    return out, state, inc
+
+
+def payroll(users, instructors, classes, requests):
+    import re
+    rate = {}
+    for i in instructors:
+        rate.setdefault(i["id"], i["pay_per_class"])
+    counts = {}
+    for c in classes:
+        k = (c["instructor_id"], c["class_date"].strftime("%Y-%m"))
+        counts[k] = counts.get(k, 0) + 1
+    ledger, out = {}, {}
+    for r in dedupe_sorted(requests, {"payroll_run", "payroll_paid", "set_pay_rate"}):
+        if actor(users, r["user_id"], {"ADMIN"}) is not None:
+            out[r["request_id"]] = "refused"
+            continue
+        if r["kind"] == "set_pay_rate":
+            if r["instructor_id"] not in rate:
+                out[r["request_id"]] = "not_found"
+            elif r["amount"] is None or r["amount"] < 0:
+                out[r["request_id"]] = "refused"
+            else:
+                rate[r["instructor_id"]] = r["amount"]
+                out[r["request_id"]] = "applied"
+        elif r["kind"] == "payroll_run":
+            m = r["month_year"]
+            if m is None or not re.fullmatch(r"\d{4}-\d{2}", m):
+                out[r["request_id"]] = "invalid_month"
+                continue
+            out[r["request_id"]] = "applied"
+            for (iid, month), n in counts.items():
+                if month == m:
+                    rt = rate.get(iid)
+                    old = ledger.get((iid, m), {})
+                    ledger[(iid, m)] = {"total_classes": n, "total_amount": None if rt is None else n * rt,
+                                        "status": "pending", "paid_date": old.get("paid_date")}
+        else:
+            k = (r["instructor_id"], r["month_year"])
+            if k in ledger:
+                ledger[k]["status"] = "paid"
+                ledger[k]["paid_date"] = r["ts"].date()
+                out[r["request_id"]] = "applied"
+            else:
+                out[r["request_id"]] = "not_found"
+    return out, ledger
+
+
+def signups(users, requests):
+    ws = "\t\n\x0b\f\r                  　﻿"
+    taken = {u["email"] for u in users.values()}
+    out = {}
+    for r in dedupe_sorted(requests, {"signup"}):
+        f = r["form"] or {}
+        role = f.get("role")
+        role = "STUDENT" if role in (None, "") else role.upper()
+        name = f.get("name")
+        name = None if name is None else name.strip(ws)
+        email = f.get("email")
+        errs = []
+        if name is None or len(name.encode("utf-16-le")) // 2 < 2:
+            errs.append("name_too_short")
+        if email is None or "@" not in email:
+            errs.append("email_invalid")
+        if role not in ("STUDENT", "INSTRUCTOR", "ADMIN"):
+            errs.append("role_invalid")
+        if errs:
+            out[r["request_id"]] = (errs, "rejected")
+            continue
+        norm = email.lower().strip(ws)
+        if norm in taken:
+            out[r["request_id"]] = ([], "email_taken")
+        else:
+            taken.add(norm)
+            out[r["request_id"]] = ([], "accepted")
+    return out
+
+
+def events(users, announcements, requests):
+    ann = {a["id"]: a for a in announcements}
+    regs, out = {}, {}
+    for r in dedupe_sorted(requests, {"event_signup", "registration_complete"}):
+        signup = r["kind"] == "event_signup"
+        d = actor(users, r["user_id"], {"STUDENT", "INSTRUCTOR"} if signup else {"ADMIN"})
+        if d is None and signup:
+            a = ann.get(r["announcement_id"])
+            k = (r["announcement_id"], r["user_id"])
+            f = r["form"] or {}
+            if a is None:
+                d = "announcement_not_found"
+            elif a["registration_enabled"] is not True:
+                d = "registration_closed"
+            elif k in regs:
+                d = "already_registered"
+            elif a["registration_type"] == "PAID" and any(
+                    f.get(x) in (None, "") for x in ("transaction_id", "payment_date", "payment_time",
+                                                     "payment_type")):
+                d = "payment_details_missing"
+            else:
+                d = "registered"
+                paid = a["registration_type"] == "PAID"
+                regs[k] = {"role": users[r["user_id"]]["role"],
+                           "payment_status": "PENDING" if paid else "COMPLETED",
+                           "amount_paid": a["price"] if paid else 0}
+        elif d is None:
+            k = (r["announcement_id"], r["subject_user_id"])
+            if k not in regs:
+                d = "not_found"
+            elif regs[k]["payment_status"] == "COMPLETED":
+                d = "already_completed"
+            else:
+                d = "completed"
+                regs[k]["payment_status"] = "COMPLETED"
+        out[r["request_id"]] = d
+    return out, regs
