@@ -10,10 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plie.functions.columns import utc_to_instant
-from plie.operators import (accounts, clock, enrolment, events, listings, marks, payroll, reports,
-                            settings)
+from plie.operators import (accounts, clock, deletions, enrolment, events, groups, listings, marks,
+                            payroll, quality, reports, settings)
+from plie.session import new_work_dir
+from plie.sources.snapshot import write_snapshot
 from plie.sources.snapshot import Tables
 
 AS_OF = dt.date(2026, 1, 5)
@@ -216,3 +219,52 @@ def announcement_registrants(spark: SparkSession, source: str) -> DataFrame:
 def user_registrations(spark: SparkSession, source: str) -> DataFrame:
     t = _t(spark, source)
     return events.user_registrations(t, events.registrations(t))
+
+
+def group_membership_requests(spark: SparkSession, source: str) -> DataFrame:
+    return groups.group_membership_requests(_t(spark, source)).decisions
+
+
+# Integrity and deletes -------------------------------------------------------
+
+def integrity_audit(spark: SparkSession, source: str) -> DataFrame:
+    return quality.integrity_audit(_t(spark, source))
+
+
+def counter_drift(spark: SparkSession, source: str) -> DataFrame:
+    return quality.counter_drift(_t(spark, source))
+
+
+def snapshot_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Quarantine rule-breaking rows and write the valid tables as a new snapshot version.
+
+    ``target`` defaults to a fresh folder under the session's checkpoint root;
+    the input version is never overwritten. Returns the violations.
+    """
+    violations, valid = quality.snapshot_violations(_t(spark, source))
+    write_snapshot(valid, target or new_work_dir(spark, "snapshot"))
+    return violations
+
+
+def group_auto_enrolment(spark: SparkSession, source: str) -> DataFrame:
+    """Every class with a group counts as just linked to it."""
+    t = _t(spark, source)
+    return deletions.auto_enroll_groups(t, t["classes"].select("id", "group_id")).decisions
+
+
+def class_deletions(spark: SparkSession, source: str) -> DataFrame:
+    """Deletes every cancelled class with what hangs off it."""
+    t = _t(spark, source)
+    return deletions.delete_classes(t, t["classes"].where(F.col("status") == "cancelled")).decisions
+
+
+def group_deletions(spark: SparkSession, source: str) -> DataFrame:
+    """Deletes every archived group."""
+    t = _t(spark, source)
+    return deletions.delete_groups(t, t["dance_groups"].where(F.col("status") == "archived")).decisions
+
+
+def account_deletions(spark: SparkSession, source: str) -> DataFrame:
+    """Deletes every inactive account that nothing else still points at."""
+    t = _t(spark, source)
+    return deletions.delete_accounts(t, t["users"].where(F.col("is_active") == F.lit(False))).decisions

@@ -289,3 +289,50 @@ def events(users, announcements, requests):
                 regs[k]["payment_status"] = "COMPLETED"
         out[r["request_id"]] = d
     return out, regs
+
+
+def group_membership(users, groups, students, members, classes, enrollments, requests):
+    g = {x["id"]: [x["current_students"], x["max_students"]] for x in groups}
+    sids = {s["id"] for s in students}
+    state = {}
+    for m in members:
+        k = (m["group_id"], m["student_id"])
+        if m["status"] == "active" or state.get(k) == "active":
+            state[k] = "active"
+        else:
+            state[k] = "other"
+    open_cls = {c["id"]: c["group_id"] for c in classes
+                if c["status"] in ("scheduled", "ongoing") and c["group_id"] is not None}
+    dup = {(open_cls[e["class_id"]], e["student_id"]) for e in enrollments
+           if e["status"] != "active" and e["class_id"] in open_cls}
+    out = {}
+    for r in dedupe_sorted(requests, {"join_group", "leave_group"}):
+        d = actor(users, r["user_id"], {"ADMIN", "INSTRUCTOR"})
+        k = (r["group_id"], r["student_id"])
+        if d is None and r["kind"] == "join_group":
+            if r["group_id"] not in g:
+                d = "group_not_found"
+            elif r["student_id"] not in sids:
+                d = "student_not_found"
+            elif state.get(k) == "active":
+                d = "already_member"
+            elif g[r["group_id"]][0] is not None and g[r["group_id"]][1] is not None \
+                    and g[r["group_id"]][0] >= g[r["group_id"]][1]:
+                d = "full"
+            elif state.get(k) == "other" or k in dup:
+                d = "duplicate_key"
+            else:
+                d = "joined"
+                state[k] = "active"
+                if g[r["group_id"]][0] is not None:
+                    g[r["group_id"]][0] += 1
+        elif d is None:
+            if state.get(k) != "active":
+                d = "not_member"
+            else:
+                d = "left"
+                state[k] = "other"
+                if g[r["group_id"]][0] is not None:
+                    g[r["group_id"]][0] -= 1
+        out[r["request_id"]] = d
+    return out, g
