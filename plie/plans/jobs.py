@@ -17,6 +17,7 @@ from plie.operators import (accounts, clock, deletions, enrolment, events, group
                             payroll, quality, reports, settings)
 from plie.session import new_work_dir
 from plie.sources.snapshot import write_snapshot
+from plie.streaming import streams
 from plie.sources.snapshot import Tables
 
 AS_OF = dt.date(2026, 1, 5)
@@ -268,3 +269,18 @@ def account_deletions(spark: SparkSession, source: str) -> DataFrame:
     """Deletes every inactive account that nothing else still points at."""
     t = _t(spark, source)
     return deletions.delete_accounts(t, t["users"].where(F.col("is_active") == F.lit(False))).decisions
+
+
+# Streams ---------------------------------------------------------------------
+
+def attendance_mark_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Runs the mark stream over the request log into a fresh work folder."""
+    return streams.attendance_mark_stream(spark, source, new_work_dir(spark, "attendance-stream"))
+
+
+def tag_session_stream(spark: SparkSession, source: str) -> DataFrame:
+    return streams.tag_session_stream(spark, source, new_work_dir(spark, "tag-stream"))
+
+
+def enrolment_counter_stream(spark: SparkSession, source: str) -> DataFrame:
+    return streams.enrolment_counter_stream(spark, source, new_work_dir(spark, "enrolment-stream"))

@@ -74,11 +74,25 @@ class Tables(Mapping):
         return self["payments"].dropDuplicates(["id"])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    return _status(spark, path) is not None
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a dataset folder."""
+    st = _status(spark, path)
+    return st is not None and st.isFile()
+
+
+_exists = path_exists
 
 
 def write_snapshot(tables: Mapping[str, DataFrame], target: str,

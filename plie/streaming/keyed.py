@@ -1,0 +1,91 @@
+"""A restartable, exactly-once keyed stream over the request log.
+
+Each micro-batch (``foreachBatch``) does three things, all keyed by the
+micro-batch id so a replay after a failure rewrites the same folders instead
+of adding to them:
+
+1. appends its requests to an event log (``log/batch_id=N``);
+2. finds the keys it touched and re-decides them from their whole logged
+   history, in ``(ts, request_id)`` order, with the batch operator;
+3. writes those keys' results to ``out/<name>/batch_id=N``.
+
+A key's current result is the one from the latest batch that touched it.
+Because keys are re-decided from their full history, a request that arrives
+late still takes its place by event time, and a request delivered twice is
+counted once. The stream offsets live in ``checkpoint/``.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plie.sources.schemas import SCHEMAS
+from plie.sources.snapshot import is_file, path_exists
+
+Recompute = Callable[[DataFrame], dict[str, DataFrame]]
+
+
+def request_stream_path(spark: SparkSession, source: str) -> str:
+    """Stream path of a snapshot's request log (a glob when the log is a single file)."""
+    path = os.path.join(source, "requests.parquet")
+    if is_file(spark, path):
+        return os.path.join(source, "requests.parque[t]")
+    return path
+
+
+class KeyedStream:
+    """Runs ``recompute`` for the keys each micro-batch touches; see the module notes."""
+
+    def __init__(self, spark: SparkSession, work_dir: str, kinds: Sequence[str],
+                 keys: Sequence[str], recompute: Recompute):
+        self.spark = spark
+        self.work_dir = work_dir
+        self.kinds = list(kinds)
+        self.keys = list(keys)
+        self.recompute = recompute
+
+    @property
+    def log_dir(self) -> str:
+        return os.path.join(self.work_dir, "log")
+
+    def out_dir(self, name: str) -> str:
+        return os.path.join(self.work_dir, "out", name)
+
+    def _batch(self, batch: DataFrame, batch_id: int) -> None:
+        requests = batch.where(F.col("kind").isin(self.kinds))
+        (requests.write.mode("overwrite")
+         .parquet(os.path.join(self.log_dir, f"batch_id={batch_id}")))
+        present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in self.keys])
+        touched = requests.select(*self.keys).where(present).distinct()
+        history = (self.spark.read.schema(SCHEMAS["requests"]).parquet(self.log_dir + "/batch_id=*")
+                   .join(touched, self.keys, "left_semi"))
+        for name, df in self.recompute(history).items():
+            (df.join(touched, self.keys, "left_semi").write.mode("overwrite")
+             .parquet(os.path.join(self.out_dir(name), f"batch_id={batch_id}")))
+
+    def run(self, source_path: str, max_files_per_trigger: int | None = None) -> None:
+        """Processes everything available now, then stops; resumes from the checkpoint."""
+        reader = self.spark.readStream.schema(SCHEMAS["requests"])
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        query = (reader.parquet(source_path)
+                 .where(F.col("kind").isin(self.kinds))
+                 .writeStream.foreachBatch(self._batch)
+                 .option("checkpointLocation", os.path.join(self.work_dir, "checkpoint"))
+                 .trigger(availableNow=True)
+                 .start())
+        query.awaitTermination()
+
+    def current(self, name: str, schema) -> DataFrame:
+        """Each key's rows from the latest batch that touched it (empty before any batch)."""
+        path = self.out_dir(name)
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        out = self.spark.read.parquet(path)
+        latest = out.groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"))
+        return out.join(latest, self.keys + ["batch_id"], "left_semi").drop("batch_id")
