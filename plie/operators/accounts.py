@@ -91,9 +91,13 @@ def login_activity(t: Tables) -> ChangeResult:
     exactly; unmatched attempts and attempts on inactive accounts change nothing.
     """
     attempts = (distinct_requests(t, ["login"])
-                .select("ts_utc", F.col("form.email").alias("email"),
+                .select("request_id", "ts_utc", F.col("form.email").alias("email"),
                         F.col("form.outcome").alias("outcome")))
     users = t["users"]
+    accounts_by_email = users.groupBy("email").agg(F.max(bool_true("is_active")).alias("_active"))
+    decisions = (attempts.join(accounts_by_email, "email", "left")
+                 .select("request_id", F.when(F.col("_active").isNull(), "unknown_account")
+                         .when(~F.col("_active"), "inactive_account").otherwise("applied").alias("decision")))
     active = users.where(F.col("is_active") == F.lit(True)).select("id", "email")
     per_user = (attempts.join(active, "email")
                 .groupBy("id")
@@ -112,7 +116,7 @@ def login_activity(t: Tables) -> ChangeResult:
                 else F.col(c) for c in users.columns]
     summary = joined.select("id", last_login.alias("last_login"), last_failed.alias("last_failed_login"),
                             F.coalesce("attempts", F.lit(0)).alias("attempts"))
-    return ChangeResult(summary, {"users": joined.select(*out_cols)})
+    return ChangeResult(decisions, {"users": joined.select(*out_cols), "login_summary": summary})
 
 
 def account_admin_requests(t: Tables) -> ChangeResult:

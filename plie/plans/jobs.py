@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from plie.functions.columns import utc_to_instant
 from plie.operators import (accounts, clock, deletions, enrolment, events, groups, listings, marks,
-                            payroll, quality, reports, settings)
+                            monthly_reports, payroll, quality, reports, settings)
+from plie.plans import request_log
+from plie.sources.export import export_json
 from plie.session import new_work_dir
 from plie.sources.snapshot import write_snapshot
 from plie.streaming import streams
@@ -184,7 +186,7 @@ def user_signups(spark: SparkSession, source: str) -> DataFrame:
 
 
 def login_activity(spark: SparkSession, source: str) -> DataFrame:
-    return accounts.login_activity(_t(spark, source)).decisions.select(
+    return accounts.login_activity(_t(spark, source)).tables["login_summary"].select(
         "id", utc_to_instant("last_login").alias("last_login"),
         utc_to_instant("last_failed_login").alias("last_failed_login"), "attempts")
 
@@ -284,3 +286,20 @@ def tag_session_stream(spark: SparkSession, source: str) -> DataFrame:
 
 def enrolment_counter_stream(spark: SparkSession, source: str) -> DataFrame:
     return streams.enrolment_counter_stream(spark, source, new_work_dir(spark, "enrolment-stream"))
+
+
+# Documents and whole-log runs ------------------------------------------------
+
+def monthly_instructor_reports(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Builds every instructor-month report and exports them as JSON (nulls kept).
+
+    The export is read back with its schema, so the documents are computed once.
+    """
+    docs = monthly_reports.monthly_instructor_reports(_t(spark, source))
+    path = export_json(docs, target or new_work_dir(spark, "monthly-reports"))
+    return spark.read.schema(docs.schema).json(path)
+
+
+def request_log_apply(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Applies the whole request log stage by stage; returns every decision."""
+    return request_log.apply_request_log(spark, source, target or new_work_dir(spark, "request-log"))

@@ -100,7 +100,7 @@ def test_settings_last_valid_value_wins(spark):
 
 def test_login_activity_takes_latest_attempts(spark):
     t = _t(spark)
-    res = accounts.login_activity(t).decisions
+    res = accounts.login_activity(t).tables["login_summary"]
     users = _users(t)
     by_email = {u["email"]: u for u in users.values()}
     last = {}
