@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plie.functions.columns import bool_true, new_id
+from plie.functions.columns import bool_true, instant_to_utc, new_id
 from plie.functions.text import js_trim, normalized_email, utf16_length
 from plie.operators.enrolment import ChangeResult
 from plie.operators.ordering import order_struct
@@ -224,7 +224,7 @@ def profile_updates(t: Tables, edits: DataFrame) -> ChangeResult:
         elif c == "profile_complete":
             out.append((bool_true("_complete") | bool_true(c)).alias(c))
         elif c == "updated_at":
-            out.append(F.coalesce(F.col("_at").cast("timestamp_ntz"), F.col(c)).alias(c))
+            out.append(F.coalesce(instant_to_utc("_at"), F.col(c)).alias(c))
         else:
             out.append(F.col(c))
     instr = t["instructors"].join(per_user.select(F.col("id").alias("user_id"), F.col("bio").alias("_bio")),

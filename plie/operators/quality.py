@@ -54,7 +54,8 @@ def broken_rules(df: DataFrame, table: str) -> DataFrame:
     """``df`` with an ``_broken`` array of (rule, column) structs, empty when the row is valid."""
     tags = [F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name")))
             for rule, c, cond in rule_checks(table)]
-    return df.withColumn("_broken", F.array_compact(F.array(*tags)))
+    broken = F.array_compact(F.array(*tags)) if tags else F.array()
+    return df.withColumn("_broken", broken.cast("array<struct<rule:string,column_name:string>>"))
 
 
 def snapshot_violations(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
