@@ -303,3 +303,8 @@ def monthly_instructor_reports(spark: SparkSession, source: str, target: str | N
 def request_log_apply(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Applies the whole request log stage by stage; returns every decision."""
     return request_log.apply_request_log(spark, source, target or new_work_dir(spark, "request-log"))
+
+
+def monthly_payroll(spark: SparkSession, source: str, month: str | None = None) -> DataFrame:
+    """Payroll preview: per instructor and month, classes of any status times today's rate."""
+    return payroll.monthly_payroll(_t(spark, source), month)
