@@ -151,8 +151,9 @@ def account_admin_requests(t: Tables) -> ChangeResult:
              .agg(F.max_by("amount", order_struct()).alias("rate"), F.max("ts_utc").alias("at"))
              .withColumnRenamed("instructor_id", "id"))
     u = t["users"].join(flips, "id", "left")
-    flipped = F.col("flips").isNotNull() & (F.pmod(F.col("flips"), F.lit(2)) == 1)
-    users_out = u.select(*[F.when(flipped, ~bool_true("is_active")).otherwise(F.col("is_active"))
+    odd = F.pmod(F.col("flips"), F.lit(2)) == 1
+    toggled = F.when(odd, ~bool_true("is_active")).otherwise(bool_true("is_active"))
+    users_out = u.select(*[F.when(F.col("flips").isNotNull(), toggled).otherwise(F.col("is_active"))
                            .alias("is_active") if c == "is_active"
                            else F.when(F.col("flips").isNotNull(), F.col("at")).otherwise(F.col(c))
                            .alias(c) if c == "updated_at" else F.col(c) for c in t["users"].columns])

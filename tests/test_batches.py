@@ -1,5 +1,6 @@
 from decimal import Decimal
 
+import pytest
 from plie.operators import accounts, events, payroll, settings
 from plie.sources.snapshot import Tables
 from tests import models
@@ -10,16 +11,17 @@ def _plain(df):
     return [r.asDict(recursive=True) for r in df.collect()]
 
 
-def _t(spark):
-    return Tables(spark, data_dir("sf0.01"))
+def _t(spark, snapshot):
+    return Tables(spark, data_dir(snapshot))
 
 
 def _users(t):
     return {u["id"]: u for u in _plain(t["users"])}
 
 
-def test_payroll_matches_sequential_model(spark):
-    t = _t(spark)
+@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
+def test_payroll_matches_sequential_model(spark, snapshot):
+    t = _t(spark, snapshot)
     res = payroll.payroll_run(t)
     want, ledger = models.payroll(_users(t), _plain(t["instructors"]), _plain(t["classes"]),
                                   _plain(t["requests"].where("kind in ('payroll_run','payroll_paid','set_pay_rate')")))
@@ -34,8 +36,9 @@ def test_payroll_matches_sequential_model(spark):
     assert "paid" in {v["status"] for v in rows.values()}
 
 
-def test_signups_match_sequential_model(spark):
-    t = _t(spark)
+@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
+def test_signups_match_sequential_model(spark, snapshot):
+    t = _t(spark, snapshot)
     res = accounts.user_signups(t)
     got = {r.request_id: (list(r.errors), r.decision) for r in res.decisions.collect()}
     want = models.signups(_users(t), _plain(t["requests"].where("kind = 'signup'")))
@@ -46,8 +49,9 @@ def test_signups_match_sequential_model(spark):
     assert users.select("id").distinct().count() == users.count()
 
 
-def test_event_registrations_match_sequential_model(spark):
-    t = _t(spark)
+@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
+def test_event_registrations_match_sequential_model(spark, snapshot):
+    t = _t(spark, snapshot)
     res = events.event_registration_requests(t)
     want, regs = models.events(_users(t), _plain(t["announcements"]),
                                _plain(t["requests"].where("kind in ('event_signup','registration_complete')")))
@@ -59,8 +63,9 @@ def test_event_registrations_match_sequential_model(spark):
     assert table == regs and len(table) > 0
 
 
-def test_admin_toggles_flip_once_per_request(spark):
-    t = _t(spark)
+@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
+def test_admin_toggles_flip_once_per_request(spark, snapshot):
+    t = _t(spark, snapshot)
     res = accounts.account_admin_requests(t)
     users = _users(t)
     reqs = models.dedupe_sorted(_plain(t["requests"].where("kind in ('toggle_active','set_pay_rate')")),
@@ -78,14 +83,16 @@ def test_admin_toggles_flip_once_per_request(spark):
     final = res.tables["final"].collect()
     got_flags = {r.entity_id: r.value_flag for r in final if r.entity == "user"}
     got_rates = {r.entity_id: r.value_rate for r in final if r.entity == "instructor"}
-    changed = {k for k in got_flags if got_flags[k] != users[k]["is_active"]}
-    assert {k: v for k, v in got_flags.items() if k in changed} == {k: flags[k] for k in changed}
-    assert all(flags[k] == (got_flags[k] is True) or users[k]["is_active"] is None for k in flags)
+    toggled = {r["subject_user_id"] for r in reqs if r["kind"] == "toggle_active"
+               and models.actor(users, r["user_id"], {"ADMIN"}) is None}
+    assert all(got_flags[k] == flags[k] for k in flags if k in toggled)
+    assert all(got_flags[k] == users[k]["is_active"] for k in flags if k not in toggled)
     assert got_rates == rates
 
 
-def test_settings_last_valid_value_wins(spark):
-    t = _t(spark)
+@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
+def test_settings_last_valid_value_wins(spark, snapshot):
+    t = _t(spark, snapshot)
     row = settings.settings_requests(t).tables["academic_year"].collect()[0]
     users = _users(t)
     state = dict(settings.DEFAULT_SETTINGS)
@@ -98,8 +105,9 @@ def test_settings_last_valid_value_wins(spark):
     assert row.academic_year_start == (state["academic_year_start"] or "2026-01-01")
 
 
-def test_login_activity_takes_latest_attempts(spark):
-    t = _t(spark)
+@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
+def test_login_activity_takes_latest_attempts(spark, snapshot):
+    t = _t(spark, snapshot)
     res = accounts.login_activity(t).tables["login_summary"]
     users = _users(t)
     by_email = {u["email"]: u for u in users.values()}

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import Row
 
 from plie.operators.enrolment import enrolment_requests
@@ -21,8 +22,9 @@ def _request(rid, minute, kind="enrol", **kw):
     return Row(**base)
 
 
-def test_matches_sequential_model_on_real_requests(spark):
-    src = data_dir("sf0.01")
+@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
+def test_matches_sequential_model_on_real_requests(spark, snapshot):
+    src = data_dir(snapshot)
     t = Tables(spark, src)
     got = {r.request_id: r.decision for r in enrolment_requests(t).decisions.collect()}
     users = {u["id"]: u for u in _plain(t["users"])}
