@@ -15,6 +15,7 @@ from plie.functions.columns import bool_true, instant_to_utc, new_id
 from plie.functions.text import js_trim, normalized_email, utf16_length
 from plie.operators.enrolment import ChangeResult
 from plie.operators.ordering import order_struct
+from plie.session import materialize
 from plie.sources.requests import actor_label, distinct_requests
 from plie.sources.snapshot import Tables
 
@@ -40,8 +41,8 @@ def user_signups(t: Tables) -> ChangeResult:
         F.when(name.isNull() | (utf16_length(name) < 2), F.lit("name_too_short")),
         F.when(email.isNull() | ~email.contains("@"), F.lit("email_invalid")),
         F.when(~role.isin(*ROLES), F.lit("role_invalid"))))
-    r = reqs.select("request_id", "ts", "ts_utc", errors.alias("errors"), name.alias("name"),
-                    normalized_email(email).alias("email"), role.alias("role"))
+    r = materialize(reqs.select("request_id", "ts", "ts_utc", errors.alias("errors"), name.alias("name"),
+                                normalized_email(email).alias("email"), role.alias("role")))
     clean = r.where(F.size("errors") == 0)
     stored = t["users"].select(F.col("email")).distinct().withColumn("_stored", F.lit(True))
     first = (clean.join(stored, "email", "left_anti")
@@ -142,7 +143,7 @@ def account_admin_requests(t: Tables) -> ChangeResult:
                 .when(F.col("_i").isNull(), "not_found")
                 .when(F.col("amount").isNull() | (F.col("amount") < 0), "refused")
                 .otherwise("applied"))
-    decided = r.withColumn("decision", decision)
+    decided = materialize(r.withColumn("decision", decision))
     applied = decided.where(F.col("decision") == "applied")
     flips = (applied.where(toggle).groupBy("subject_user_id")
              .agg(F.count(F.lit(1)).alias("flips"), F.max("ts_utc").alias("at"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from plie.functions.columns import new_id
 from plie.operators.ordering import first_within_limit, order_struct
+from plie.session import materialize
 from plie.sources.requests import actor_label, distinct_requests
 from plie.sources.snapshot import Tables
 
@@ -53,7 +54,7 @@ def enrolment_requests(t: Tables) -> ChangeResult:
            .when(F.col("_class").isNull(), "class_not_found")
            .when(F.col("_student").isNull(), "student_not_found")
            .when(F.coalesce("stored_active", F.lit(False)), "already_enrolled"))
-    r = r.withColumn("pre", pre)
+    r = materialize(r.withColumn("pre", pre))
     seekers = r.where(F.col("pre").isNull())
     fresh = seekers.where(~F.coalesce("stored_other", F.lit(False)))
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from plie.functions.columns import new_id
 from plie.operators.enrolment import ChangeResult, add_to_counter
+from plie.session import materialize
 from plie.sources.requests import actor_label, distinct_requests
 from plie.sources.snapshot import Tables
 
@@ -81,16 +82,17 @@ def group_membership_requests(t: Tables) -> ChangeResult:
     pre = (F.when(F.col("actor_label") != "allowed", F.col("actor_label"))
            .when(join & F.col("_g").isNull(), "group_not_found")
            .when(join & F.col("_s").isNull(), "student_not_found"))
-    r = r.withColumn("pre", pre)
+    r = materialize(r.withColumn("pre", pre))
     # Leaves of unknown groups or students can only be not_member.
     seq = (r.where(F.col("pre").isNull() & F.col("group_id").isNotNull())
            .select("group_id", "request_id", "ts", "kind", "student_id", "current_students", "max_students",
                    F.coalesce("stored_state", F.lit("none")).alias("stored_state"),
                    F.coalesce("dup_enrolment", F.lit(False)).alias("dup_enrolment")))
     decided_seq = seq.groupBy("group_id").applyInPandas(_decide_group, DECISION_SCHEMA)
-    decisions = (r.join(decided_seq, "request_id", "left")
-                 .select("request_id", "kind", "group_id", "student_id",
-                         F.coalesce("pre", "decision", F.lit("not_member")).alias("decision"), "ts_utc"))
+    decisions = materialize(r.join(decided_seq, "request_id", "left")
+                            .select("request_id", "kind", "group_id", "student_id",
+                                    F.coalesce("pre", "decision", F.lit("not_member")).alias("decision"),
+                                    "ts_utc"))
 
     done = decisions.where(F.col("decision").isin("joined", "left"))
     pair = ["group_id", "student_id"]

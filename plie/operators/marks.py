@@ -20,6 +20,7 @@ from plie.functions.columns import new_id
 from plie.operators.clock import instructor_of_user
 from plie.operators.enrolment import ChangeResult, add_to_counter
 from plie.operators.ordering import order_struct
+from plie.session import materialize
 from plie.sources.requests import actor_label, distinct_requests
 from plie.sources.snapshot import Tables
 
@@ -107,7 +108,7 @@ def attendance_marks(t: Tables, clock_rows: DataFrame | None = None) -> ChangeRe
     """Apply mark requests; ``clock_rows`` defaults to the stored clock table."""
     if clock_rows is None:
         clock_rows = t["instructor_class_attendance"]
-    decided = decide_marks(t, clock_rows)
+    decided = materialize(decide_marks(t, clock_rows))
     accepted = decided.where(F.col("decision") == "marked")
     attendance = merge_marks(t, accepted)
     students = add_to_counter(t["students"], attended_increments(t, accepted), "student_id",

@@ -38,22 +38,35 @@ def build_session(master: str | None = None, app_name: str = "plie",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local run, a folder under the session's
-    warehouse location is used and registered as the checkpoint folder.
+    Taken from the context's checkpoint folder, else from the
+    ``spark.checkpoint.dir`` setting (which is then registered with the
+    context). Only when neither is set, as in a local run, a folder under the
+    session's warehouse location is used and registered.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir
-    ctx_dir = spark.sparkContext.getCheckpointDir()
-    if ctx_dir:
-        return ctx_dir
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    root = os.path.join(warehouse.replace("file:", ""), "_plie_checkpoints")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not conf_dir:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        conf_dir = os.path.join(warehouse.replace("file:", ""), "_plie_checkpoints")
+    sc.setCheckpointDir(conf_dir)
+    return sc.getCheckpointDir() or conf_dir
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Writes ``df`` once to the shared checkpoint folder and returns the stored copy.
+
+    Used where one intermediate result feeds several branches of a plan: the
+    branches then read it instead of each re-running its scans and shuffles, and
+    its lineage is cut, so a lost executor does not force a recompute from the
+    inputs. This is a reliable checkpoint, never an executor-local one.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
