@@ -165,3 +165,24 @@ def auto_enroll_groups(t: Tables, changed_classes: DataFrame) -> ChangeResult:
         "class_enrollments": t["class_enrollments"].unionByName(rows),
         "classes": add_to_counter(t["classes"], seat, "class_id", "current_students"),
         "students": add_to_counter(t["students"], stud, "student_id", "total_classes")})
+
+
+def delete_announcements(t: Tables, chosen: DataFrame, registrations: DataFrame) -> ChangeResult:
+    """Delete announcements with their registrations; an unknown id is a no-op."""
+    gone = chosen.select(F.col("id")).distinct()
+    found = t["announcements"].join(gone, "id", "left_semi").select("id")
+    decisions = (gone.join(found.withColumn("_f", F.lit(True)), "id", "left")
+                 .select("id", F.when(F.col("_f"), "deleted").otherwise("not_found").alias("decision")))
+    return ChangeResult(decisions, {
+        "announcements": t["announcements"].join(gone, "id", "left_anti"),
+        "announcement_registrations": registrations.join(gone.withColumnRenamed("id", "announcement_id"),
+                                                         "announcement_id", "left_anti")})
+
+
+def delete_posts(t: Tables, chosen: DataFrame) -> ChangeResult:
+    """Delete posts; an unknown id is a no-op."""
+    gone = chosen.select(F.col("id")).distinct()
+    found = t["posts"].join(gone, "id", "left_semi").select("id")
+    decisions = (gone.join(found.withColumn("_f", F.lit(True)), "id", "left")
+                 .select("id", F.when(F.col("_f"), "deleted").otherwise("not_found").alias("decision")))
+    return ChangeResult(decisions, {"posts": t["posts"].join(gone, "id", "left_anti")})

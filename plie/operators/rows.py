@@ -119,3 +119,35 @@ def patch_rows(t: Tables, table: str, patches: DataFrame) -> ChangeResult:
         enrolled = auto_enroll_groups(t.replace(classes=patched), changed)
         tables.update(enrolled.tables)
     return ChangeResult(decided.select("request_id", "id", "decision"), tables)
+
+
+# Single-column updates: (table, column) -> rule on the new value (None accepts any, null included).
+SETTABLE: dict[tuple[str, str], object] = {
+    ("instructors", "pay_per_class"): "non_negative",
+    ("classes", "song_link"): None,
+    ("users", "photo_url"): None,
+    ("announcements", "image_storage"): None,
+}
+
+
+def set_values(t: Tables, table: str, column: str, req: DataFrame) -> ChangeResult:
+    """Overwrite one column from ``req`` (request_id, ts, id, value); the last request per row wins.
+
+    Null is a valid value (it clears the column) except for pay rates, which
+    must be present and non-negative. Unknown rows give 'not_found'.
+    """
+    rule = SETTABLE[(table, column)]
+    base = t[table]
+    r = req.join(base.select("id").distinct().withColumn("_known", F.lit(True)), "id", "left")
+    bad = (F.col("value").isNull() | (F.col("value") < 0)) if rule == "non_negative" else F.lit(False)
+    decided = r.withColumn("decision", F.when(F.col("_known").isNull(), "not_found")
+                           .when(bad, "invalid_value").otherwise("applied"))
+    last = (decided.where(F.col("decision") == "applied")
+            .groupBy("id").agg(F.max_by(F.struct(F.col("value").alias("v")), order_struct()).alias("_new"),
+                               F.max(instant_to_utc("ts")).alias("_at")))
+    merged = base.join(last, "id", "left")
+    dtype = base.schema[column].dataType
+    out = [F.when(F.col("_new").isNotNull(), F.col("_new.v").cast(dtype)).otherwise(F.col(c)).alias(c)
+           if c == column else F.coalesce("_at", c).alias(c) if c == "updated_at" else F.col(c)
+           for c in base.columns]
+    return ChangeResult(decided.select("request_id", "id", "decision"), {table: merged.select(*out)})

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plie.functions.columns import utc_to_instant
-from plie.operators import (accounts, clock, deletions, enrolment, events, groups, listings, marks,
+from plie.operators import (accounts, clock, counters, deletions, enrolment, events, groups, listings, marks,
                             monthly_reports, payroll, quality, reports, settings)
 from plie.plans import request_log
 from plie.sources.export import export_json
@@ -308,3 +308,11 @@ def request_log_apply(spark: SparkSession, source: str, target: str | None = Non
 def monthly_payroll(spark: SparkSession, source: str, month: str | None = None) -> DataFrame:
     """Payroll preview: per instructor and month, classes of any status times today's rate."""
     return payroll.monthly_payroll(_t(spark, source), month)
+
+
+def enrolment_change_counters(spark: SparkSession, source: str) -> DataFrame:
+    """Class seat and student enrolment counters after the group join/leave batch,
+    recomputed from its enrolment change log with the stored triggers' arithmetic."""
+    t = _t(spark, source)
+    new_enrollments = groups.group_membership_requests(t).tables["class_enrollments"]
+    return counters.enrolment_change_counters(t, new_enrollments)
