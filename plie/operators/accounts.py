@@ -32,7 +32,7 @@ def user_signups(t: Tables) -> ChangeResult:
     'email_taken' when its lower-cased, trimmed email is stored or was
     accepted earlier; else 'accepted' (active only for ADMIN).
     """
-    reqs = distinct_requests(t, ["signup"]).select("request_id", "ts", "ts_utc", "form")
+    reqs = distinct_requests(t, ["signup"], ["request_id", "ts", "form"])
     raw_role = F.col("form.role")
     role = F.when(raw_role.isNull() | (raw_role == ""), F.lit("STUDENT")).otherwise(F.upper(raw_role))
     name = js_trim(F.col("form.name"))
@@ -91,9 +91,8 @@ def login_activity(t: Tables) -> ChangeResult:
     An attempt matches the account whose stored email equals the typed one
     exactly; unmatched attempts and attempts on inactive accounts change nothing.
     """
-    attempts = (distinct_requests(t, ["login"])
-                .select("request_id", "ts_utc", F.col("form.email").alias("email"),
-                        F.col("form.outcome").alias("outcome")))
+    attempts = distinct_requests(t, ["login"], ["request_id", F.col("form.email").alias("email"),
+                                                F.col("form.outcome").alias("outcome")])
     users = t["users"]
     accounts_by_email = users.groupBy("email").agg(F.max(bool_true("is_active")).alias("_active"))
     decisions = (attempts.join(accounts_by_email, "email", "left")
@@ -129,9 +128,8 @@ def account_admin_requests(t: Tables) -> ChangeResult:
     amount, or for an unknown instructor, is refused; the last counted one
     sets the rate.
     """
-    reqs = (distinct_requests(t, ["toggle_active", "set_pay_rate"])
-            .select("request_id", "ts", "ts_utc", "kind", "user_id", "subject_user_id",
-                    "instructor_id", "amount"))
+    reqs = distinct_requests(t, ["toggle_active", "set_pay_rate"],
+                             ["request_id", "ts", "kind", "user_id", "subject_user_id", "instructor_id", "amount"])
     r = actor_label(reqs, t, roles=["ADMIN"])
     users = t["users"].select(F.col("id").alias("subject_user_id"), F.lit(True).alias("_u"))
     instr = t["instructors"].select(F.col("id").alias("instructor_id"), F.lit(True).alias("_i")).distinct()

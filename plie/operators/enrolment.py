@@ -36,8 +36,7 @@ class ChangeResult:
 
 
 def enrolment_requests(t: Tables) -> ChangeResult:
-    reqs = (distinct_requests(t, ["enrol"])
-            .select("request_id", "ts", "ts_utc", "kind", "user_id", "class_id", "student_id"))
+    reqs = distinct_requests(t, ["enrol"], ["request_id", "ts", "kind", "user_id", "class_id", "student_id"])
     r = actor_label(reqs, t, roles=["ADMIN"]).drop("actor_role", "actor_active")
     classes = t["classes"].select(F.col("id").alias("class_id"), "current_students", "max_students",
                                   F.lit(True).alias("_class"))

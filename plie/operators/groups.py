@@ -62,8 +62,8 @@ def _decide_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def group_membership_requests(t: Tables) -> ChangeResult:
-    reqs = (distinct_requests(t, ["join_group", "leave_group"])
-            .select("request_id", "ts", "ts_utc", "kind", "user_id", "group_id", "student_id"))
+    reqs = distinct_requests(t, ["join_group", "leave_group"],
+                             ["request_id", "ts", "kind", "user_id", "group_id", "student_id"])
     r = actor_label(reqs, t, roles=["ADMIN", "INSTRUCTOR"])
     groups = t["dance_groups"].groupBy(F.col("id").alias("group_id")).agg(
         F.first("current_students").alias("current_students"), F.first("max_students").alias("max_students"),

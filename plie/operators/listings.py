@@ -451,9 +451,8 @@ def email_availability(t: Tables) -> DataFrame:
     The shape is checked on the raw value; a valid value is then lower-cased
     and trimmed and compared exactly with the stored emails.
     """
-    candidates = (distinct_requests(t, ["signup"])
-                  .select(F.col("form.email").alias("email")).where(F.col("email").isNotNull())
-                  .distinct())
+    candidates = (distinct_requests(t, ["signup"], [F.col("form.email").alias("email")])
+                  .select("email").where(F.col("email").isNotNull()).distinct())
     valid = F.col("email").rlike(AVAILABILITY_EMAIL_REGEX)
     cands = candidates.select("email", F.when(valid, normalized_email("email")).alias("normalized"))
     stored = t["users"].select(F.col("email").alias("normalized")).distinct() \

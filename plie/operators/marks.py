@@ -31,9 +31,8 @@ def decide_marks(t: Tables, clock_rows: DataFrame | None, gate: bool = True) ->
     ``clock_rows`` are the clock intervals in force (stored plus those a clock
     batch produced); with ``gate`` false, class-list marks are not gated.
     """
-    reqs = (distinct_requests(t, ["mark"])
-            .select("request_id", "ts", "ts_utc", "kind", "user_id", "class_id", "student_id",
-                    "is_present", "bulk"))
+    reqs = distinct_requests(t, ["mark"], ["request_id", "ts", "kind", "user_id", "class_id", "student_id",
+                                           "is_present", "bulk"])
     r = actor_label(reqs, t, roles=["INSTRUCTOR"]).drop("actor_role", "actor_active")
     if gate:
         bulk = (r.where(F.col("bulk") == F.lit(True)).select("request_id", "user_id", "class_id", "ts_utc")

@@ -56,9 +56,9 @@ def settings_requests(t: Tables, as_of: dt.date = dt.date(2026, 1, 5)) -> Change
     The key must be one of the two academic-year keys; a null or empty value
     is ignored; otherwise it replaces the value as given.
     """
-    reqs = (distinct_requests(t, ["set_setting"])
-            .select("request_id", "ts", "kind", "user_id",
-                    F.col("form.setting_key").alias("key"), F.col("form.setting_value").alias("value")))
+    reqs = distinct_requests(t, ["set_setting"], ["request_id", "ts", "kind", "user_id",
+                                                  F.col("form.setting_key").alias("key"),
+                                                  F.col("form.setting_value").alias("value")])
     r = actor_label(reqs, t, roles=["ADMIN"])
     decision = (F.when(F.col("actor_label") != "allowed", F.col("actor_label"))
                 .when(~F.coalesce(F.col("key").isin(*YEAR_KEYS), F.lit(False)), "unknown_key")

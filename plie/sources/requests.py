@@ -7,24 +7,33 @@ request that arrives late still takes its place by ``ts``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plie.functions.columns import instant_to_utc
 from plie.sources.snapshot import Tables
 
 
-def distinct_requests(t: Tables, kinds: Iterable[str] | None = None) -> DataFrame:
+def distinct_requests(t: Tables, kinds: Iterable[str] | None = None,
+                      columns: Sequence[str | Column] | None = None) -> DataFrame:
     """Requests of the given kinds, one row per ``request_id``, with ``ts_utc``.
 
-    The kind filter sits below the de-duplication so it reaches the Parquet
-    scan; ``ts_utc`` is the event time as UTC wall-clock ``timestamp_ntz``.
+    The kind filter and the projection to ``columns`` (names or expressions,
+    such as one field of ``form``) sit below the de-duplication, so they reach
+    the Parquet scan and only the needed fields are shuffled; copies of a
+    request are identical, so projecting first keeps the same rows. ``ts_utc``
+    is the event time as UTC wall-clock ``timestamp_ntz``.
     """
     r = t["requests"]
     if kinds is not None:
         r = r.where(F.col("kind").isin(list(kinds)))
+    if columns is not None:
+        wanted = [c for c in columns if not (isinstance(c, str) and c == "ts_utc")]
+        names = {c for c in wanted if isinstance(c, str)}
+        keys = [F.col(k) for k in ("request_id", "ts") if k not in names]
+        r = r.select(*keys, *[F.col(c) if isinstance(c, str) else c for c in wanted])
     return r.dropDuplicates(["request_id"]).withColumn("ts_utc", instant_to_utc("ts"))
 
 
