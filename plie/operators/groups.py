@@ -7,9 +7,12 @@ membership row, or a non-active enrolment of the student in a scheduled or
 ongoing class of the group); else 'joined'. A leave needs an active
 membership ('not_member'), else 'left'.
 
-A group's seat counter couples its requests, so decisions are made per group
-in request order by a small pandas state machine (``applyInPandas``) over
-narrow rows whose flags were computed by joins beforehand. The effects
+A group's seat counter couples its requests only when the group can fill:
+when its stored count plus the number of distinct new joiners stays below
+capacity (or either is null), every join succeeds on the pair's own history,
+and decisions come from per-pair aggregates. Only groups that can fill are
+decided in request order, by a small pandas state machine (``applyInPandas``)
+over narrow rows whose flags were computed by joins beforehand. The effects
 (memberships, enrolments, counters) are then applied as set operations.
 """
 
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from plie.functions.columns import new_id
 from plie.operators.enrolment import ChangeResult, add_to_counter
 from plie.session import materialize
+from plie.operators.ordering import order_struct
 from plie.sources.requests import actor_label, distinct_requests
 from plie.sources.snapshot import Tables
 
@@ -61,6 +65,35 @@ def _decide_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["request_id", "decision"])
 
 
+def _decide_without_capacity(seq: DataFrame) -> DataFrame:
+    """Decisions for groups that can never fill within the batch, from per-pair aggregates.
+
+    A fresh pair joins at its first join and leaves at its first leave after
+    that; a stored member leaves at its first leave; a stored non-member (or a
+    student with a non-active enrolment in the group's open classes) can only
+    be refused. Counts never reach capacity here, so no request waits on another
+    pair's outcome.
+    """
+    pair = ["group_id", "student_id"]
+    join = F.col("kind") == "join_group"
+    active_pair = F.col("stored_state") == "active"
+    fresh_pair = (F.col("stored_state") == "none") & ~F.col("dup_enrolment")
+    firsts = seq.groupBy(*pair).agg(F.min(F.when(join, F.col("o"))).alias("j"))
+    with_j = seq.join(firsts, pair)
+    leaves = (with_j.where(~join & (active_pair
+                                    | (fresh_pair & F.col("j").isNotNull() & (F.col("o") > F.col("j")))))
+              .groupBy(*pair).agg(F.min("o").alias("l")))
+    d = with_j.join(leaves, pair, "left")
+    o, j, lv = F.col("o"), F.col("j"), F.col("l")
+    left_before = lv.isNotNull() & (o > lv)
+    join_decision = (F.when(active_pair, F.when(left_before, "duplicate_key").otherwise("already_member"))
+                     .when(fresh_pair, F.when(o == j, "joined").when(left_before, "duplicate_key")
+                           .otherwise("already_member"))
+                     .otherwise("duplicate_key"))
+    leave_decision = F.when(lv.isNotNull() & (o == lv), "left").otherwise("not_member")
+    return d.select("request_id", F.when(join, join_decision).otherwise(leave_decision).alias("decision"))
+
+
 def group_membership_requests(t: Tables) -> ChangeResult:
     reqs = distinct_requests(t, ["join_group", "leave_group"],
                              ["request_id", "ts", "kind", "user_id", "group_id", "student_id"])
@@ -87,8 +120,22 @@ def group_membership_requests(t: Tables) -> ChangeResult:
     seq = (r.where(F.col("pre").isNull() & F.col("group_id").isNotNull())
            .select("group_id", "request_id", "ts", "kind", "student_id", "current_students", "max_students",
                    F.coalesce("stored_state", F.lit("none")).alias("stored_state"),
-                   F.coalesce("dup_enrolment", F.lit(False)).alias("dup_enrolment")))
-    decided_seq = seq.groupBy("group_id").applyInPandas(_decide_group, DECISION_SCHEMA)
+                   F.coalesce("dup_enrolment", F.lit(False)).alias("dup_enrolment"),
+                   order_struct().alias("o")))
+    fresh = (F.col("stored_state") == "none") & ~F.col("dup_enrolment")
+    joiners = (seq.where(fresh & (F.col("kind") == "join_group")).groupBy("group_id")
+               .agg(F.count_distinct("student_id").alias("n_fresh")))
+    binding = (seq.select("group_id", "current_students", "max_students").dropDuplicates(["group_id"])
+               .join(joiners, "group_id", "left")
+               .select("group_id", (F.col("current_students").isNotNull() & F.col("max_students").isNotNull()
+                                    & (F.col("current_students") + F.coalesce("n_fresh", F.lit(0))
+                                       >= F.col("max_students"))).alias("binding")))
+    seq = seq.join(binding, "group_id")
+    # Groups whose capacity can bind are decided in order, one group at a time.
+    decided_seq = (seq.where(F.col("binding")).drop("o", "binding")
+                   .groupBy("group_id").applyInPandas(_decide_group, DECISION_SCHEMA))
+    decided_free = _decide_without_capacity(seq.where(~F.col("binding")))
+    decided_seq = decided_seq.unionByName(decided_free)
     decisions = materialize(r.join(decided_seq, "request_id", "left")
                             .select("request_id", "kind", "group_id", "student_id",
                                     F.coalesce("pre", "decision", F.lit("not_member")).alias("decision"),
