@@ -4,15 +4,18 @@ Each micro-batch (``foreachBatch``) does three things, all keyed by the
 micro-batch id so a replay after a failure rewrites the same folders instead
 of adding to them:
 
-1. appends its requests to an event log (``log/batch_id=N``);
-2. finds the keys it touched and re-decides them from their whole logged
-   history, in ``(ts, request_id)`` order, with the batch operator;
+1. appends its requests to an event log (``log/bucket=B/batch_id=N``, the
+   bucket a hash of the key);
+2. finds the keys it touched and re-decides them with the batch operator:
+   from their whole logged history in ``(ts, request_id)`` order, reading only
+   the touched buckets, or, for an order-free result, from the batch alone;
 3. writes those keys' results to ``out/<name>/batch_id=N``.
 
-A key's current result is the one from the latest batch that touched it.
-Because keys are re-decided from their full history, a request that arrives
-late still takes its place by event time, and a request delivered twice is
-counted once. The stream offsets live in ``checkpoint/``.
+A key's current result is the one from the latest batch that touched it, or,
+for an order-free result, the row with the greatest order across batches.
+Either way a request that arrives late still takes its place by event time,
+and a request delivered twice is counted once. The stream offsets live in
+``checkpoint/``.
 """
 
 from __future__ import annotations
@@ -23,11 +26,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plie.sources.schemas import SCHEMAS
 from plie.sources.snapshot import is_file, path_exists
 
 Recompute = Callable[[DataFrame], dict[str, DataFrame]]
+LOG_SCHEMA = T.StructType(SCHEMAS["requests"].fields + [T.StructField("batch_id", T.LongType()),
+                                                         T.StructField("bucket", T.IntegerType())])
 
 
 def request_stream_path(spark: SparkSession, source: str) -> str:
@@ -42,12 +48,18 @@ class KeyedStream:
     """Runs ``recompute`` for the keys each micro-batch touches; see the module notes."""
 
     def __init__(self, spark: SparkSession, work_dir: str, kinds: Sequence[str],
-                 keys: Sequence[str], recompute: Recompute):
+                 keys: Sequence[str], recompute: Recompute, needs_history: bool = True,
+                 buckets: int = 64):
         self.spark = spark
         self.work_dir = work_dir
         self.kinds = list(kinds)
         self.keys = list(keys)
         self.recompute = recompute
+        self.needs_history = needs_history
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     @property
     def log_dir(self) -> str:
@@ -58,12 +70,19 @@ class KeyedStream:
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         requests = batch.where(F.col("kind").isin(self.kinds))
-        (requests.write.mode("overwrite")
-         .parquet(os.path.join(self.log_dir, f"batch_id={batch_id}")))
         present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in self.keys])
         touched = requests.select(*self.keys).where(present).distinct()
-        history = (self.spark.read.schema(SCHEMAS["requests"]).parquet(self.log_dir + "/batch_id=*")
-                   .join(touched, self.keys, "left_semi"))
+        if self.needs_history:
+            (requests.withColumn("bucket", self._bucket()).write.mode("overwrite")
+             .partitionBy("bucket").parquet(os.path.join(self.log_dir, f"batch_id={batch_id}")))
+            # A semi-join on the partition column: dynamic partition pruning reads only
+            # the touched buckets, without collecting them to the driver.
+            touched_buckets = touched.select(self._bucket().alias("bucket")).distinct()
+            history = (self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir)
+                       .join(touched_buckets, "bucket", "left_semi").drop("bucket", "batch_id")
+                       .join(touched, self.keys, "left_semi"))
+        else:
+            history = requests
         for name, df in self.recompute(history).items():
             (df.join(touched, self.keys, "left_semi").write.mode("overwrite")
              .parquet(os.path.join(self.out_dir(name), f"batch_id={batch_id}")))
@@ -81,11 +100,19 @@ class KeyedStream:
                  .start())
         query.awaitTermination()
 
-    def current(self, name: str, schema) -> DataFrame:
-        """Each key's rows from the latest batch that touched it (empty before any batch)."""
+    def current(self, name: str, schema, order: Sequence[str] | None = None) -> DataFrame:
+        """Each key's current rows (empty before any batch).
+
+        Without ``order``: the rows from the latest batch that touched the key.
+        With ``order``: the single row with the greatest ``order`` across batches.
+        """
         path = self.out_dir(name)
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         out = self.spark.read.parquet(path)
+        if order:
+            cols = [c for c in out.columns if c not in self.keys and c != "batch_id"]
+            best = F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in order]))
+            return out.groupBy(*self.keys).agg(best.alias("_b")).select(*self.keys, "_b.*")
         latest = out.groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"))
         return out.join(latest, self.keys + ["batch_id"], "left_semi").drop("batch_id")

@@ -32,7 +32,7 @@ def attendance_stream(t: Tables, work_dir: str) -> KeyedStream:
                   .select("class_id", "student_id", "m.*"))
         return {"latest": latest, "decisions": decided.select("request_id", "class_id", "student_id",
                                                               "decision")}
-    return KeyedStream(t.spark, work_dir, ["mark"], ["class_id", "student_id"], recompute)
+    return KeyedStream(t.spark, work_dir, ["mark"], ["class_id", "student_id"], recompute, needs_history=False)
 
 
 def attendance_mark_stream(spark: SparkSession, source: str, work_dir: str,
@@ -41,7 +41,7 @@ def attendance_mark_stream(spark: SparkSession, source: str, work_dir: str,
     t = Tables(spark, source)
     s = attendance_stream(t, work_dir)
     s.run(stream_path or request_stream_path(spark, source), max_files_per_trigger)
-    table = merge_marks(t, s.current("latest", LATEST_MARK))
+    table = merge_marks(t, s.current("latest", LATEST_MARK, order=["ts", "request_id"]))
     return table.select("class_id", "student_id", "is_present", "check_in_time", "marked_by")
 
 
