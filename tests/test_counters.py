@@ -10,6 +10,8 @@ from plie.sources.schemas import SCHEMAS
 from plie.sources.snapshot import Tables
 from tests.conftest import data_dir
 
+# Accounts, names, emails and files below are made up for the tests.
+
 UTC = dt.timezone.utc
 
 

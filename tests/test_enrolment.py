@@ -9,6 +9,8 @@ from plie.sources.snapshot import Tables
 from tests import models
 from tests.conftest import data_dir
 
+# Accounts, names, emails and files below are made up for the tests.
+
 
 def _plain(df):
     return [r.asDict() for r in df.collect()]

@@ -9,6 +9,8 @@ from plie.sources.schemas import SCHEMAS
 from plie.sources.snapshot import Tables
 from tests.conftest import duck_rows, rows_of
 
+# Accounts, names, emails and files below are made up for the tests.
+
 CASES = [
     ("instructor_stats", reports.INSTRUCTOR_STATS_SQL, ["instructor_id"]),
     ("student_stats", reports.STUDENT_STATS_SQL, ["student_id"]),

@@ -7,6 +7,8 @@ from plie.operators import accounts, media, rows
 from plie.sources.schemas import SCHEMAS
 from plie.sources.snapshot import Tables
 
+# Accounts, names, emails and files below are made up for the tests.
+
 UTC = dt.timezone.utc
 
 

@@ -73,3 +73,16 @@ def test_enrolment_counter_stream_equals_batch_after_restart(spark, tmp_path):
     want = ({("class", r.id): r.current_students or 0 for r in res.tables["classes"].collect()}
             | {("student", r.id): r.total_classes or 0 for r in res.tables["students"].collect()})
     assert {(r.entity, r.entity_id): r.counter for r in got.collect()} == want
+
+
+def test_rerun_without_new_files_changes_nothing(spark, tmp_path):
+    source = data_dir("sf0.001")
+    inbox = tmp_path / "inbox"
+    parts = _split_log(spark, source, str(tmp_path / "parts"), parts=2)
+    inbox.mkdir()
+    for i, p in enumerate(parts):
+        os.link(_files(p)[0], inbox / f"{i}.parquet")
+    work = str(tmp_path / "work")
+    first = _rows(enrolment_counter_stream(spark, source, work, str(inbox), 1), ["entity", "entity_id"])
+    again = _rows(enrolment_counter_stream(spark, source, work, str(inbox), 1), ["entity", "entity_id"])
+    assert first == again
