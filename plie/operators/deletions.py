@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from plie.functions.columns import new_id
 from plie.operators.enrolment import ChangeResult, add_to_counter
+from plie.session import materialize
 from plie.sources.snapshot import Tables
 
 
@@ -97,13 +98,13 @@ def delete_accounts(t: Tables, chosen: DataFrame) -> ChangeResult:
             .unionByName(_ids(t["payments"], "paid_by", "user_id"))
             .unionByName(_ids(t["announcements"], "created_by", "user_id")).distinct()
             .withColumn("_blocked", F.lit(True)))
-    judged = cand.join(refs, "user_id", "left")
+    judged = materialize(cand.join(refs, "user_id", "left"))
     go = judged.where(F.col("_blocked").isNull()).select("user_id")
 
-    students = t["students"].join(go, "user_id").select("user_id", F.col("id").alias("student_id"))
-    instrs = t["instructors"].join(go, "user_id").select("user_id", F.col("id").alias("instructor_id"))
-    classes = (t["classes"].select(F.col("id").alias("class_id"), "instructor_id")
-               .join(instrs, "instructor_id").select("user_id", "class_id"))
+    students = materialize(t["students"].join(go, "user_id").select("user_id", F.col("id").alias("student_id")))
+    instrs = materialize(t["instructors"].join(go, "user_id").select("user_id", F.col("id").alias("instructor_id")))
+    classes = materialize(t["classes"].select(F.col("id").alias("class_id"), "instructor_id")
+                          .join(instrs, "instructor_id").select("user_id", "class_id"))
     removed = [
         go.select("user_id", F.lit("users").alias("t"), F.col("user_id").alias("row")),
         students.select("user_id", F.lit("students").alias("t"), F.col("student_id").alias("row")),
@@ -119,7 +120,7 @@ def delete_accounts(t: Tables, chosen: DataFrame) -> ChangeResult:
     for name in ("attendance", "class_enrollments", "instructor_class_attendance"):
         removed.append(t[name].join(classes, "class_id")
                        .select("user_id", F.lit(name).alias("t"), F.col("id").alias("row")))
-    rows = reduce(lambda a, b: a.unionByName(b), removed).distinct()
+    rows = materialize(reduce(lambda a, b: a.unionByName(b), removed).distinct())
     per_user = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows_removed"))
     decisions = (judged.join(per_user, "user_id", "left")
                  .select("user_id",

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from plie.functions.columns import bool_true, month_year
 from plie.functions.text import AVAILABILITY_EMAIL_REGEX, normalized_email
+from plie.operators.ordering import spread_product
+from plie.session import materialize
 from plie.sources.requests import actor_label, distinct_requests
 from plie.sources.snapshot import Tables
 
@@ -141,20 +143,21 @@ def visible_classes(t: Tables) -> DataFrame:
     """For every active account, the classes it may see by role, with distinct present students.
 
     Admins see every class: their rows are the product of admins and classes
-    by definition, expressed as an equi-join on the viewer role so adaptive
-    execution can broadcast the (measured) admin side or split the partition.
+    by definition, produced by a salted equi-join (``spread_product``) so no
+    single task builds it.
     """
     info = (t["classes"].select(F.col("id").alias("class_id"), "class_name", "class_date",
                                 "class_time", "status", "instructor_id")
             .join(instructor_contacts(t).drop("instructor_email"), "instructor_id", "left")
             .join(_present_counts(t), "class_id", "left")
             .withColumn("attendance_count", F.coalesce("attendance_count", F.lit(0))))
+    info = materialize(info)
     viewers = t["users"].where(F.col("is_active") == F.lit(True)) \
         .select(F.col("id").alias("viewer_user_id"), "role")
     cols = ["viewer_user_id", "class_id", "class_name", "class_date", "class_time", "status",
             "instructor_name", "attendance_count"]
-    admins = viewers.where(F.col("role") == "ADMIN")
-    admin_rows = admins.join(info.withColumn("role", F.lit("ADMIN")), "role").select(*cols)
+    admins = viewers.where(F.col("role") == "ADMIN").drop("role")
+    admin_rows = spread_product(info, admins, "class_id").select(*cols)
     instr = (viewers.where(F.col("role") == "INSTRUCTOR")
              .join(t["instructors"].select(F.col("user_id").alias("viewer_user_id"),
                                            F.col("id").alias("instructor_id")), "viewer_user_id")

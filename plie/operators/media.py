@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plie.session import materialize
 from plie.sources.snapshot import Tables
 
 MAX_UPLOAD_BYTES = 5 * 1024 * 1024
@@ -57,7 +58,7 @@ def references(t: Tables) -> DataFrame:
 
 def media_audit(t: Tables, files: DataFrame) -> DataFrame:
     """One row per finding: path, finding, referenced_by (null for orphans), size, content_type."""
-    refs = references(t)
+    refs = materialize(references(t))
     ref_paths = refs.select("path").distinct().withColumn("_ref", F.lit(True))
     f = files.select("path", "size", "content_type").join(ref_paths, "path", "left")
     orphans = f.where(F.col("_ref").isNull()).select(

@@ -37,3 +37,17 @@ def first_within_limit(df: DataFrame, key: str, order: list[str | Column], limit
 def order_struct(ts: str = "ts", request_id: str = "request_id") -> Column:
     """(ts, request_id) as a comparable struct; requests apply in this order."""
     return F.struct(F.col(ts).alias("ts"), F.col(request_id).alias("request_id"))
+
+
+def spread_product(left: DataFrame, right: DataFrame, left_key: str, buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+    """Every row of ``left`` paired with every row of ``right``, as an equi-join on salts.
+
+    For results that are a product by definition (every viewer sees every
+    item). ``right`` is replicated once per salt and ``left`` is hashed on
+    ``left_key`` into a salt, so the pairs are produced by ``buckets`` keys of
+    an ordinary equi-join: adaptive execution broadcasts the measured-small side
+    or shuffles both, and no single task produces the whole product.
+    """
+    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(F.col(left_key)), F.lit(buckets)).cast("int"))
+    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_left.join(salted_right, "_salt").drop("_salt")

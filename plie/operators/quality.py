@@ -80,32 +80,46 @@ def _key_text(cols: tuple[str, ...]) -> F.Column:
 
 
 def unique_violations(t: Tables) -> DataFrame:
-    """Key values held by more than one row; a key with a null part never collides."""
-    out = []
+    """Key values held by more than one row; a key with a null part never collides.
+
+    Every table is scanned once: its keys become (key_columns, key_value)
+    entries, and one aggregation over the union of all tables counts them.
+    """
+    entries = []
     for table, keys in UNIQUE_KEYS.items():
-        for cols in keys:
-            df = t[table]
-            nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-            out.append(df.where(nonnull).groupBy(*cols).agg(F.count(F.lit(1)).alias("row_count"))
-                       .where(F.col("row_count") > 1)
-                       .select(F.lit("duplicate").alias("check"), F.lit(table).alias("table_name"),
-                               F.lit(",".join(cols)).alias("key_columns"),
-                               _key_text(cols).alias("key_value"), "row_count"))
-    return _union(out)
+        tagged = [F.when(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]),
+                         F.struct(F.lit(",".join(cols)).alias("key_columns"), _key_text(cols).alias("key_value")))
+                  for cols in keys]
+        entries.append(t[table].select(F.lit(table).alias("table_name"),
+                                       F.explode(F.array_compact(F.array(*tagged))).alias("k"))
+                       .select("table_name", "k.key_columns", "k.key_value"))
+    return (_union(entries).groupBy("table_name", "key_columns", "key_value")
+            .agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
+            .select(F.lit("duplicate").alias("check"), "table_name", "key_columns", "key_value", "row_count"))
 
 
 def orphan_keys(t: Tables) -> DataFrame:
-    """Distinct non-null child key values with no parent row, with their child row counts."""
-    out = []
-    for child, col, parent in FOREIGN_KEYS:
-        parents = t[parent].select(F.col("id").alias(col))
-        out.append(t[child].where(F.col(col).isNotNull())
-                   .join(parents, col, "left_anti")
-                   .groupBy(col).agg(F.count(F.lit(1)).alias("row_count"))
-                   .select(F.lit("orphan").alias("check"), F.lit(child).alias("table_name"),
-                           F.lit(col).alias("key_columns"), F.col(col).cast("string").alias("key_value"),
-                           "row_count"))
-    return _union(out)
+    """Distinct non-null child key values with no parent row, with their child row counts.
+
+    All foreign keys are checked by one anti-join: child references (one scan
+    per child table) tagged with their parent table, against the union of
+    parent ids.
+    """
+    children = []
+    for child in sorted({fk[0] for fk in FOREIGN_KEYS}):
+        refs = [F.when(F.col(col).isNotNull(),
+                       F.struct(F.lit(parent).alias("parent"), F.col(col).alias("value"),
+                                F.lit(col).alias("key_columns")))
+                for c, col, parent in FOREIGN_KEYS if c == child]
+        children.append(t[child].select(F.lit(child).alias("table_name"),
+                                        F.explode(F.array_compact(F.array(*refs))).alias("r"))
+                        .select("r.parent", "r.value", "table_name", "r.key_columns"))
+    parents = _union([t[p].select(F.lit(p).alias("parent"), F.col("id").alias("value"))
+                      for p in sorted({fk[2] for fk in FOREIGN_KEYS})]).distinct()
+    return (_union(children).join(parents, ["parent", "value"], "left_anti")
+            .groupBy("table_name", "key_columns", "value").agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit("orphan").alias("check"), "table_name", "key_columns",
+                    F.col("value").cast("string").alias("key_value"), "row_count"))
 
 
 def integrity_audit(t: Tables) -> DataFrame:

@@ -128,3 +128,16 @@ def test_login_activity_takes_latest_attempts(spark, snapshot):
         assert r.attempts == e["n"]
         assert r.last_login == e.get("last_login", users[r.id]["last_login"])
         assert r.last_failed_login == e.get("last_failed_login", users[r.id]["last_failed_login"])
+
+
+def test_announcement_feed_is_every_viewer_by_every_announcement(spark):
+    t = _t(spark, "sf0.01")
+    regs = events.registrations(t)
+    feed = events.announcement_feed(t, regs)
+    viewers = t["users"].where("is_active").count()
+    assert feed.count() == viewers * t["announcements"].count()
+    mine = {(r.announcement_id, r.user_id) for r in regs.collect()}
+    admins = {r.id for r in t["users"].where("role = 'ADMIN'").collect()}
+    for r in feed.collect():
+        assert r.user_registered == ((r.announcement_id, r.viewer_user_id) in mine)
+        assert (r.registrations_count is not None) == (r.viewer_user_id in admins)
