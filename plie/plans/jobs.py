@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plie.functions.columns import utc_to_instant
-from plie.operators import (accounts, clock, counters, deletions, enrolment, events, groups, listings, marks,
-                            monthly_reports, payroll, quality, reports, settings)
+from plie.operators import (accounts, clock, counters, deletions, enrolment, events, groups, insights, listings,
+                            marks, monthly_reports, payroll, quality, reports, settings)
 from plie.plans import request_log
 from plie.sources.export import export_json
 from plie.session import new_work_dir
@@ -316,3 +316,11 @@ def enrolment_change_counters(spark: SparkSession, source: str) -> DataFrame:
     t = _t(spark, source)
     new_enrollments = groups.group_membership_requests(t).tables["class_enrollments"]
     return counters.enrolment_change_counters(t, new_enrollments)
+
+
+def instructor_punctuality(spark: SparkSession, source: str) -> DataFrame:
+    return insights.instructor_punctuality(_t(spark, source))
+
+
+def class_fill_rates(spark: SparkSession, source: str) -> DataFrame:
+    return insights.class_fill_rates(_t(spark, source))
