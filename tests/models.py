@@ -223,7 +223,7 @@ def payroll(users, instructors, classes, requests):
 
 
 def signups(users, requests):
-    ws = "\t\n\x0b\f\r                  　﻿"
+    ws = "\t\n\x0b\f\r \u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200b)) + "\u2028\u2029\u202f\u205f\u3000\ufeff"
     taken = {u["email"] for u in users.values()}
     out = {}
     for r in dedupe_sorted(requests, {"signup"}):
