@@ -138,8 +138,7 @@ def account_admin_requests(t: Tables) -> ChangeResult:
     decision = (F.when(F.col("actor_label") != "allowed", F.col("actor_label"))
                 .when(toggle & F.col("_u").isNull(), "not_found")
                 .when(toggle, "applied")
-                .when(F.col("_i").isNull(), "not_found")
-                .when(F.col("amount").isNull() | (F.col("amount") < 0), "refused")
+                .when(F.col("_i").isNull() | F.col("amount").isNull() | (F.col("amount") < 0), "refused")
                 .otherwise("applied"))
     decided = materialize(r.withColumn("decision", decision))
     applied = decided.where(F.col("decision") == "applied")
