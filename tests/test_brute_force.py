@@ -115,3 +115,69 @@ def test_counter_drift(spark, snapshot):
             want.add(("dance_groups.current_students", g["id"], g["current_students"] or 0, len(gm[g["id"]])))
     got = {tuple(r) for r in quality.counter_drift(t).collect()}
     assert got == want and len(got) > 0
+
+
+@pytest.mark.parametrize("snapshot", SNAPSHOTS)
+def test_account_deletions(spark, snapshot):
+    from plie.operators import deletions
+    t = Tables(spark, data_dir(snapshot))
+    P = {n: _plain(t[n]) for n in ("users", "students", "instructors", "classes", "attendance",
+                                   "class_enrollments", "group_members", "payments", "instructor_class_attendance",
+                                   "announcements")}
+    refs = ({r["marked_by"] for r in P["attendance"]} | {r["paid_by"] for r in P["payments"]}
+            | {r["created_by"] for r in P["announcements"]})
+    want = {}
+    for u in P["users"]:
+        if u["is_active"] is not False:
+            continue
+        if u["id"] in refs:
+            want[u["id"]] = ("blocked", 0)
+            continue
+        gone = {("users", u["id"])}
+        sids = {s["id"] for s in P["students"] if s["user_id"] == u["id"]}
+        iids = {i["id"] for i in P["instructors"] if i["user_id"] == u["id"]}
+        cids = {c["id"] for c in P["classes"] if c["instructor_id"] in iids}
+        gone |= {("students", s) for s in sids} | {("instructors", i) for i in iids} | {("classes", c) for c in cids}
+        for name in ("attendance", "class_enrollments", "group_members", "payments"):
+            gone |= {(name, r["id"]) for r in P[name] if r["student_id"] in sids}
+        for name in ("attendance", "class_enrollments", "instructor_class_attendance"):
+            gone |= {(name, r["id"]) for r in P[name] if r["class_id"] in cids}
+        gone |= {("instructor_class_attendance", r["id"]) for r in P["instructor_class_attendance"]
+                 if r["instructor_id"] in iids}
+        want[u["id"]] = ("deleted", len(gone))
+    got = {r.user_id: (r.decision, r.rows_removed) for r in
+           deletions.delete_accounts(t, t["users"].where("is_active = false")).decisions.collect()}
+    assert got == want and {d for d, _ in want.values()} == {"blocked", "deleted"}
+
+
+@pytest.mark.parametrize("snapshot", SNAPSHOTS)
+def test_snapshot_rule_violations(spark, snapshot):
+    from plie.sources.schemas import ENUMS, MAX_LENGTHS, NOT_NULL, SNAPSHOT_TABLES
+    t = Tables(spark, data_dir(snapshot))
+    email = re.compile(r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\Z", re.I)
+    want = set()
+    for name in SNAPSHOT_TABLES:
+        for r in _plain(t[name]):
+            def add(rule, col):
+                want.add((name, r["id"], rule, col))
+            for c in NOT_NULL[name]:
+                if r[c] is None:
+                    add("not_null", c)
+            for (tab, c), allowed in ENUMS.items():
+                if tab == name and r[c] is not None and r[c] not in allowed:
+                    add("enum", c)
+            for (tab, c), n in MAX_LENGTHS.items():
+                if tab == name and r[c] is not None and len(r[c]) > n:
+                    add("too_long", c)
+            if name == "users" and r["email"] is not None and not email.match(r["email"]):
+                add("email_format", "email")
+            if name == "instructors" and r["rating"] is not None and not (0 <= r["rating"] <= 5):
+                add("rating_range", "rating")
+            if name == "classes" and r["duration_minutes"] is not None and not (1 <= r["duration_minutes"] <= 240):
+                add("duration_range", "duration_minutes")
+            if name == "payments" and r["amount"] is not None and r["amount"] <= 0:
+                add("amount_positive", "amount")
+            if name == "announcements" and r["price"] is not None and r["price"] < 0:
+                add("price_nonnegative", "price")
+    got = {tuple(r) for r in quality.snapshot_violations(t)[0].collect()}
+    assert got == want and len(got) > 0
