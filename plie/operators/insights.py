@@ -5,6 +5,7 @@
   the clock-in rule allows.
 * ``class_fill_rates``: per class, active enrolments against seats, flagging
   classes over capacity (the seat counter is not a recount).
+* ``monthly_revenue``: per payment month, payment counts and totals by status.
 """
 
 from __future__ import annotations
@@ -69,3 +70,38 @@ SELECT c.id AS class_id, c.instructor_id, c.class_date, c.status, c.max_students
        coalesce(a.n, 0) > c.max_students AS over_capacity
 FROM classes c LEFT JOIN a ON a.class_id = c.id
 """
+
+
+def monthly_revenue(t: Tables) -> DataFrame:
+    """Per payment month: counts and sums of completed, pending, failed and refunded payments.
+
+    Re-sent copies of a payment (rows equal in id) count once; payments with no
+    date fall under a null month.
+    """
+    p = t.payments().select(month_year("payment_date").alias("month_year"), "status", "amount")
+    zero = F.lit(0).cast("decimal(20,2)")
+
+    def total(status):
+        return F.coalesce(F.sum(F.when(F.col("status") == status, F.col("amount"))), zero).cast("decimal(20,2)")
+
+    return (p.groupBy("month_year")
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 F.count_if(F.col("status") == "completed").alias("completed"),
+                 total("completed").alias("completed_amount"),
+                 total("pending").alias("pending_amount"),
+                 total("failed").alias("failed_amount"),
+                 total("refunded").alias("refunded_amount"),
+                 F.count_if(F.col("amount") <= 0).alias("non_positive_amounts")))
+
+
+MONTHLY_REVENUE_SQL = """
+SELECT strftime(payment_date, '%Y-%m') AS month_year, count(*) AS payments,
+       count(*) FILTER (WHERE status = 'completed') AS completed,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'completed'), 0) AS DECIMAL(20,2)) AS completed_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'pending'), 0) AS DECIMAL(20,2)) AS pending_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'failed'), 0) AS DECIMAL(20,2)) AS failed_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'refunded'), 0) AS DECIMAL(20,2)) AS refunded_amount,
+       count(*) FILTER (WHERE amount <= 0) AS non_positive_amounts
+FROM (SELECT DISTINCT ON (id) * FROM payments)
+GROUP BY strftime(payment_date, '%Y-%m')
+"""

@@ -324,3 +324,7 @@ def instructor_punctuality(spark: SparkSession, source: str) -> DataFrame:
 
 def class_fill_rates(spark: SparkSession, source: str) -> DataFrame:
     return insights.class_fill_rates(_t(spark, source))
+
+
+def monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
+    return insights.monthly_revenue(_t(spark, source))

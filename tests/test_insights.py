@@ -33,3 +33,8 @@ def test_punctuality_counts_match_brute_force(spark):
         mins.sort()
         exact = mins[max(0, math.ceil(0.5 * n) - 1)]
         assert abs(r.median_minutes - exact) < 0.01 or r.median_minutes in [round(m, 2) for m in mins]
+
+
+def test_monthly_revenue_matches_sql(spark, sf001, duck):
+    df = insights.monthly_revenue(Tables(spark, sf001))
+    assert rows_of(df, ["month_year"]) == duck_rows(duck, insights.MONTHLY_REVENUE_SQL, df.columns, ["month_year"])
