@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes: adaptive execution (runtime broadcast choice by
 # measured size, skew-join splitting, partition coalescing), UTC session zone,
-# Arrow transfer for the few pandas steps, and no web UI.
+# Arrow transfer for the few pandas steps, no web UI, and removal of the
+# checkpoint files a run wrote once nothing refers to them.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
