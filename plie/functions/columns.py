@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 # Time zone of class start times (wall-clock, as typed by the academy).
 ACADEMY_TZ = "Europe/Dublin"
 
-# Sign-up and availability-check email shape (whitespace-free local part, '@', dotted domain).
-SIGNUP_EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
-
 
 def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -84,11 +81,6 @@ def html_escape(text: Column | str) -> Column:
     return F.replace(c, F.lit(">"), F.lit("&gt;"))
 
 
-def order_key(ts: str = "ts", request_id: str = "request_id") -> Column:
-    """Sortable (ts, request_id) struct: the order requests are applied in."""
-    return F.struct(F.col(ts).alias("ts"), F.col(request_id).alias("request_id"))
-
-
 def new_id(table: str, *parts: Column | str) -> Column:
     """Repeatable positive 64-bit id for a row created from ``parts`` (a request id, ...).
 
