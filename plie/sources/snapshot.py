@@ -25,7 +25,8 @@ def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """
     schema = SCHEMAS[name]
     path = os.path.join(source, f"{name}.parquet")
-    return spark.read.schema(schema).parquet(path)
+    # Partition folders (such as the month of a classes version) add no columns.
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
