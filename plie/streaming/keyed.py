@@ -49,7 +49,7 @@ class KeyedStream:
 
     def __init__(self, spark: SparkSession, work_dir: str, kinds: Sequence[str],
                  keys: Sequence[str], recompute: Recompute, needs_history: bool = True,
-                 buckets: int = 64, dedupe_window: str = "7 days"):
+                 buckets: int = 64):
         self.spark = spark
         self.work_dir = work_dir
         self.kinds = list(kinds)
@@ -57,7 +57,6 @@ class KeyedStream:
         self.recompute = recompute
         self.needs_history = needs_history
         self.buckets = buckets
-        self.dedupe_window = dedupe_window
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
@@ -74,7 +73,7 @@ class KeyedStream:
         present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in self.keys])
         touched = requests.select(*self.keys).where(present).distinct()
         if self.needs_history:
-            (requests.withColumn("bucket", self._bucket()).write.mode("overwrite")
+            (requests.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("overwrite")
              .partitionBy("bucket").parquet(os.path.join(self.log_dir, f"batch_id={batch_id}")))
             # A semi-join on the partition column: dynamic partition pruning reads only
             # the touched buckets, without collecting them to the driver.
@@ -93,14 +92,8 @@ class KeyedStream:
         reader = self.spark.readStream.schema(SCHEMAS["requests"])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        # Re-deliveries arrive close together, so duplicates are dropped in the stream
-        # within a bounded arrival-time window (bounded state); a later repeat is
-        # still counted once, because keys are re-decided from de-duplicated history
-        # and the order-free result is a maximum.
         query = (reader.parquet(source_path)
                  .where(F.col("kind").isin(self.kinds))
-                 .withWatermark("received_at", self.dedupe_window)
-                 .dropDuplicatesWithinWatermark(["request_id"])
                  .writeStream.foreachBatch(self._batch)
                  .option("checkpointLocation", os.path.join(self.work_dir, "checkpoint"))
                  .trigger(availableNow=True)
