@@ -49,7 +49,7 @@ class KeyedStream:
 
     def __init__(self, spark: SparkSession, work_dir: str, kinds: Sequence[str],
                  keys: Sequence[str], recompute: Recompute, needs_history: bool = True,
-                 buckets: int = 64):
+                 buckets: int = 16):
         self.spark = spark
         self.work_dir = work_dir
         self.kinds = list(kinds)
