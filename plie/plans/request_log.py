@@ -1,13 +1,15 @@
 """Apply a whole request log (or one day of it) across all kinds, resumably.
 
 The kinds run as stages in a fixed order; each stage reads the tables the
-previous stages wrote, so later stages see earlier effects (a group join's
-enrolments count against class seats, clock rows gate class-list marks). Every
-stage writes its changed tables and its decisions under the target folder and
-then a ``_STAGE_DONE`` marker; a rerun with the same target skips finished
-stages and reads their output back, which also cuts the lineage between
-stages. Within a stage, requests apply in (ts, request_id) order. Accounts
-are judged as stored in the input snapshot.
+previous stages wrote, so later stages see earlier effects: new accounts and
+toggled flags, a group join's enrolments counting against class seats, clock
+rows gating class-list marks. A stage that applies its own history of a table
+reads that table from the input snapshot instead (payroll applies the rate
+changes itself, so it starts from the stored rates). Every stage writes its
+changed tables and its decisions under the target folder and then a
+``_STAGE_DONE`` marker; a rerun with the same target skips finished stages and
+reads their output back, which also cuts the lineage between stages. Within a
+stage, requests apply in (ts, request_id) order.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ from plie.sources.snapshot import Tables, path_exists
 
 Stage = tuple[str, Callable[[Tables], ChangeResult]]
 
+# Tables a stage reads from the input snapshot rather than from earlier stages.
+FROM_INPUT: dict[str, tuple[str, ...]] = {"payroll": ("instructors",)}
+
 STAGES: list[Stage] = [
     ("signups", accounts.user_signups),
     ("admin", accounts.account_admin_requests),
@@ -56,10 +61,12 @@ def apply_request_log(spark: SparkSession, source: str, target: str,
     t = Tables(spark, source)
     if day is not None:
         t = t.replace(requests=t["requests"].where(F.to_date(instant_to_utc("ts")) == F.lit(day)))
+    original = t
     for stage, run in STAGES:
         stage_dir = os.path.join(target, "stages", stage)
         if not path_exists(spark, os.path.join(stage_dir, "_STAGE_DONE")):
-            result = run(t)
+            inputs = t.replace(**{name: original[name] for name in FROM_INPUT.get(stage, ())})
+            result = run(inputs)
             _decisions(stage, result).write.mode("overwrite").parquet(os.path.join(stage_dir, "decisions"))
             for name, df in result.tables.items():
                 if name in SCHEMAS:

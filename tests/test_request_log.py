@@ -16,3 +16,13 @@ def test_log_apply_resumes_without_redoing_finished_stages(spark, tmp_path):
     again = sorted(tuple(r) for r in apply_request_log(spark, data_dir("sf0.001"), target).collect())
     assert again == rows
     assert os.path.getmtime(marker) == stamp
+
+
+def test_log_payroll_matches_the_standalone_ledger(spark, tmp_path):
+    from plie.operators.payroll import payroll_run
+    from plie.sources.snapshot import Tables
+    target = str(tmp_path / "run")
+    apply_request_log(spark, data_dir("sf0.01"), target)
+    ledger = spark.read.parquet(os.path.join(target, "stages", "payroll", "tables", "instructor_payments.parquet"))
+    want = payroll_run(Tables(spark, data_dir("sf0.01"))).tables["instructor_payments"]
+    assert sorted(map(tuple, ledger.collect())) == sorted(map(tuple, want.collect()))
