@@ -58,27 +58,32 @@ def broken_rules(df: DataFrame, table: str) -> DataFrame:
     return df.withColumn("_broken", broken.cast("array<struct<rule:string,column_name:string>>"))
 
 
-def checked_tables(t: Tables) -> dict[str, DataFrame]:
-    """Every stored table with exact repeats dropped and its broken rules attached."""
-    return {name: broken_rules(t[name].dropDuplicates(), name) for name in SNAPSHOT_TABLES}
-
-
-def split_checked(checked: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """(violations, valid) from checked tables: one violation row per (table, row id,
-    rule, column), and per table the rows that break no rule."""
-    violations, valid = [], {}
-    for name, df in checked.items():
-        valid[name] = df.where(F.size("_broken") == 0).drop("_broken")
-        violations.append(df.where(F.size("_broken") > 0)
+def valid_tables(t: Tables) -> dict[str, DataFrame]:
+    """Every stored table with exact repeats dropped and rule-breaking rows removed."""
+    return {name: broken_rules(t[name].dropDuplicates(), name).where(F.size("_broken") == 0).drop("_broken")
+            for name in SNAPSHOT_TABLES}
+
+
+def rule_violations(t: Tables) -> DataFrame:
+    """One row per (table, row id, broken rule, column) over all stored tables.
+
+    Exact repeats give identical violation rows, which the final ``distinct``
+    folds, so this pass needs no full-row de-duplication and reads only the id
+    and rule columns of each table.
+    """
+    violations = []
+    for name in SNAPSHOT_TABLES:
+        checked = broken_rules(t[name], name)
+        violations.append(checked.where(F.size("_broken") > 0)
                           .select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"),
                                   F.explode("_broken").alias("b"))
                           .select("table_name", "row_id", "b.rule", "b.column_name"))
-    return _union(violations).distinct(), valid
+    return _union(violations).distinct()
 
 
 def snapshot_violations(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Rule violations of every stored table (after dropping exact repeats), and the valid rows."""
-    return split_checked(checked_tables(t))
+    """Rule violations of every stored table, and the valid rows after dropping exact repeats."""
+    return rule_violations(t), valid_tables(t)
 
 
 def _key_text(cols: tuple[str, ...]) -> F.Column:

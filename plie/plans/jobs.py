@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -244,21 +243,14 @@ def snapshot_ingest(spark: SparkSession, source: str, target: str | None = None)
     """Quarantine rule-breaking rows and write the valid tables as a new snapshot version.
 
     ``target`` defaults to a fresh folder under the session's checkpoint root;
-    the input version is never overwritten. The checked tables are kept for the
-    two writes (valid tables, then the quarantine with the rule per row) and
-    released after; the quarantine is returned as read back.
+    the input version is never overwritten. The valid tables are written first,
+    then the quarantine (one row per broken rule), which is returned as read back.
     """
-    checked = {name: df.persist(StorageLevel.MEMORY_AND_DISK)
-               for name, df in quality.checked_tables(_t(spark, source)).items()}
-    try:
-        violations, valid = quality.split_checked(checked)
-        out = target or new_work_dir(spark, "snapshot")
-        write_snapshot(valid, out)
-        quarantine = os.path.join(out, "_quarantine.parquet")
-        violations.write.mode("errorifexists").parquet(quarantine)
-    finally:
-        for df in checked.values():
-            df.unpersist()
+    violations, valid = quality.snapshot_violations(_t(spark, source))
+    out = target or new_work_dir(spark, "snapshot")
+    write_snapshot(valid, out)
+    quarantine = os.path.join(out, "_quarantine.parquet")
+    violations.write.mode("errorifexists").parquet(quarantine)
     return spark.read.parquet(quarantine)
 
 
