@@ -86,7 +86,7 @@ def delete_accounts(t: Tables, chosen: DataFrame) -> ChangeResult:
     """Delete accounts along the cascade rules; accounts still referenced are 'blocked'.
 
     A candidate is blocked when an attendance mark's ``marked_by``, a payment's
-    ``paid_by`` or an announcement's ``created_by`` names it. Deleting removes
+    ``paid_by``, or an announcement's or post's ``created_by`` names it. Deleting removes
     the account, its student and instructor profiles, the student's marks,
     enrolments, memberships and payments, and the instructor's classes and
     clock rows with the marks, enrolments and clock rows of those classes; the
@@ -96,7 +96,8 @@ def delete_accounts(t: Tables, chosen: DataFrame) -> ChangeResult:
     cand = chosen.select(F.col("id").alias("user_id")).distinct()
     refs = (_ids(t["attendance"], "marked_by", "user_id")
             .unionByName(_ids(t["payments"], "paid_by", "user_id"))
-            .unionByName(_ids(t["announcements"], "created_by", "user_id")).distinct()
+            .unionByName(_ids(t["announcements"], "created_by", "user_id"))
+            .unionByName(_ids(t["posts"], "created_by", "user_id")).distinct()
             .withColumn("_blocked", F.lit(True)))
     judged = materialize(cand.join(refs, "user_id", "left"))
     go = judged.where(F.col("_blocked").isNull()).select("user_id")

@@ -143,3 +143,31 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
         exact_rank = math.ceil(p * n)
         ranks = [i + 1 for i, v in enumerate(vals) if v == q[name]]
         assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_payroll_pays_cancelled_classes_but_performance_does_not(spark):
+    from plie.operators.payroll import monthly_payroll
+    t = _t(spark, instructors=[_instr(1, 1, "30.00")],
+           classes=[_class(1, 1, "completed"), _class(2, 1, "cancelled")])
+    assert monthly_payroll(t).collect()[0].total_amount == Decimal("60.00")
+    assert reports.instructor_monthly_performance(t).collect()[0].earnings == Decimal("30.00")
+
+
+def test_profile_rate_is_a_double_rounded_whole_percent(spark):
+    from plie.operators.listings import user_profiles
+    t = _t(spark, users=[_user(1, "STUDENT")],
+           students=[Row(id=1, user_id=1, attended_classes=29, total_classes=200,
+                         membership_status=None, emergency_contact=None, medical_notes=None,
+                         created_at=None, updated_at=None)])
+    data = user_profiles(t).collect()[0].student_data
+    assert (data.attendance_rate, data.membership_status) == (14, "active")
+
+
+def test_author_of_a_post_cannot_be_deleted(spark):
+    from plie.operators.deletions import delete_accounts
+    posts = [Row(id=1, title="t", description=None, video_url="v", thumbnail_url=None, created_by=1,
+                 created_at=None, updated_at=None)]
+    t = _t(spark, users=[_user(1, "STUDENT", active=False)], posts=posts)
+    res = delete_accounts(t, t["users"])
+    assert [tuple(r) for r in res.decisions.collect()] == [(1, "blocked", 0)]
+    assert res.tables["users"].count() == 1
