@@ -84,3 +84,44 @@ def test_random_group_batches(spark, events, caps, members):
                                       [s.asDict() for s in STUDENTS], [m.asDict() for m in gm], [], [],
                                       [r.asDict() for r in reqs])
     assert got == want
+
+
+@SETTINGS
+@given(events=st.lists(st.tuples(st.sampled_from(["tag_in", "tag_out"]), st.sampled_from([7, 8, 9]),
+                                 st.integers(1, 2), st.integers(-40, 150)), min_size=1, max_size=20),
+       statuses=st.lists(st.sampled_from(["scheduled", "ongoing", "completed", "cancelled", None]),
+                         min_size=2, max_size=2),
+       stored=st.lists(st.sampled_from(["none", "open", "closed", "other_open"]), min_size=2, max_size=2))
+def test_random_clock_batches(spark, events, statuses, stored):
+    from plie.operators.clock import clock_requests
+    start = dt.datetime(2026, 1, 10, 18, 0)  # 18:00 in Dublin in January is 18:00 UTC
+    users = [_row("users", id=u, name="i", email=f"i{u}@x.io", role="INSTRUCTOR", is_active=True) for u in (7, 8)] + \
+        [_row("users", id=9, name="s", email="s@x.io", role="STUDENT", is_active=True)]
+    instructors = [_row("instructors", id=3, user_id=7), _row("instructors", id=4, user_id=8)]
+    classes = [_row("classes", id=c, class_name="c", instructor_id=3, class_date=start.date(),
+                    class_time="18:00:00", status=statuses[c - 1]) for c in (1, 2)]
+    ica, n = [], 0
+    for c, kind in zip((1, 2), stored):
+        n += 1
+        if kind == "open":
+            ica.append(_row("instructor_class_attendance", id=n, instructor_id=3, class_id=c,
+                            tag_in_time=start - dt.timedelta(minutes=5)))
+        elif kind == "closed":
+            ica.append(_row("instructor_class_attendance", id=n, instructor_id=3, class_id=c,
+                            tag_in_time=start, tag_out_time=start + dt.timedelta(minutes=60)))
+        elif kind == "other_open":
+            ica.append(_row("instructor_class_attendance", id=n, instructor_id=4, class_id=c,
+                            tag_in_time=start - dt.timedelta(minutes=10)))
+    reqs = []
+    for i, (kind, actor, c, minute) in enumerate(events, start=1):
+        ts = (start + dt.timedelta(minutes=minute, seconds=i)).replace(tzinfo=UTC)
+        reqs.append(_row("requests", request_id=i, kind=kind, user_id=actor, class_id=c, ts=ts, received_at=ts))
+    t = _tables(spark, users=users, instructors=instructors, classes=classes,
+                instructor_class_attendance=ica or [], requests=reqs)
+    res = clock_requests(t)
+    got = {r.request_id: (r.decision, r.minutes_left) for r in res.decisions.collect()}
+    want, _, cls = models.clock({u["id"]: u.asDict() for u in users}, [i.asDict() for i in instructors],
+                                [c.asDict() for c in classes], [x.asDict() for x in ica],
+                                [r.asDict() for r in reqs])
+    assert got == want
+    assert {r.id: r.status for r in res.tables["classes"].collect()} == {k: v["status"] for k, v in cls.items()}
