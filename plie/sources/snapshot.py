@@ -29,6 +29,28 @@ def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def load_jdbc_table(spark: SparkSession, url: str, name: str, properties: Mapping[str, str],
+                    bounds: tuple[int, int] | None = None, num_partitions: int | None = None,
+                    source_table: str | None = None) -> DataFrame:
+    """Typed read of one table from a live relational database.
+
+    With ``bounds`` (lowest and highest ``id``) and ``num_partitions``, the read
+    is split into that many parallel range queries on ``id``; without them it is
+    a single query. Columns are cast to the declared schema, and a column the
+    database lacks reads as null, as with Parquet snapshots.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", source_table or name)
+    for k, v in properties.items():
+        reader = reader.option(k, v)
+    if bounds is not None and num_partitions:
+        reader = (reader.option("partitionColumn", "id").option("lowerBound", str(bounds[0]))
+                  .option("upperBound", str(bounds[1])).option("numPartitions", str(num_partitions)))
+    df = reader.load()
+    present = {c.lower(): c for c in df.columns}
+    return df.select(*[(F.col(present[f.name.lower()]) if f.name.lower() in present else F.lit(None))
+                       .cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An empty DataFrame with the declared schema of ``name``."""
     return spark.createDataFrame([], SCHEMAS[name])
