@@ -125,3 +125,41 @@ def test_random_clock_batches(spark, events, statuses, stored):
                                 [r.asDict() for r in reqs])
     assert got == want
     assert {r.id: r.status for r in res.tables["classes"].collect()} == {k: v["status"] for k, v in cls.items()}
+
+
+@SETTINGS
+@given(events=st.lists(st.tuples(st.sampled_from(["event_signup", "registration_complete"]),
+                                 st.sampled_from([1, 2, 4, 9]), st.integers(1, 3), st.sampled_from([2, 4]),
+                                 st.booleans(), st.integers(0, 30)), min_size=1, max_size=20),
+       kinds=st.lists(st.tuples(st.sampled_from([True, False, None]), st.sampled_from(["PAID", "FREE", None])),
+                      min_size=2, max_size=2))
+def test_random_event_batches(spark, events, kinds):
+    from decimal import Decimal
+
+    from plie.operators.events import event_registration_requests
+    users = USERS + [_row("users", id=4, name="d", email="d@x.io", role="INSTRUCTOR", is_active=True)]
+    anns = [_row("announcements", id=a, title="t", description="d", category="EVENTS", media_type="IMAGE",
+                 media_url="u", created_by=1, registration_enabled=kinds[a - 1][0],
+                 registration_type=kinds[a - 1][1], price=Decimal("12.50")) for a in (1, 2)]
+    reqs = []
+    for i, (kind, actor, ann, subject, paid_form, minute) in enumerate(events, start=1):
+        ts = dt.datetime(2026, 2, 1, 10, 0, tzinfo=UTC) + dt.timedelta(minutes=minute)
+        form = None
+        if kind == "event_signup":
+            form = Row(name=None, email=None, role=None, phone=None, address=None, outcome=None,
+                       transaction_id="tx" if paid_form else "", payment_date=dt.date(2026, 2, 1),
+                       payment_time="10:00:00", payment_type="card", setting_key=None, setting_value=None)
+        reqs.append(_row("requests", request_id=i, kind=kind, user_id=actor, announcement_id=ann,
+                         subject_user_id=subject if kind == "registration_complete" else None,
+                         ts=ts, received_at=ts, form=form))
+    t = _tables(spark, users=users, announcements=anns, requests=reqs)
+    res = event_registration_requests(t)
+    got = {r.request_id: r.decision for r in res.decisions.collect()}
+    plain = []
+    for r in reqs:
+        d = r.asDict(recursive=True)
+        plain.append(d)
+    want, regs = models.events({u["id"]: u.asDict() for u in users}, [a.asDict() for a in anns], plain)
+    assert got == want
+    table = {(r.announcement_id, r.user_id): r.payment_status for r in res.tables["announcement_registrations"].collect()}
+    assert table == {k: v["payment_status"] for k, v in regs.items()}
