@@ -163,3 +163,46 @@ def test_random_event_batches(spark, events, kinds):
     assert got == want
     table = {(r.announcement_id, r.user_id): r.payment_status for r in res.tables["announcement_registrations"].collect()}
     assert table == {k: v["payment_status"] for k, v in regs.items()}
+
+
+@SETTINGS
+@given(events=st.lists(st.tuples(st.sampled_from([7, 9, 11]), st.integers(1, 3), st.integers(1, 4),
+                                 st.sampled_from([True, False, None]), st.booleans(), st.integers(0, 120)),
+                       min_size=1, max_size=20),
+       stored=st.dictionaries(st.tuples(st.integers(1, 2), st.integers(1, 3)), st.sampled_from([True, False, None]),
+                              max_size=3),
+       clock_minutes=st.lists(st.tuples(st.integers(0, 60), st.one_of(st.none(), st.integers(61, 130))),
+                              min_size=2, max_size=2))
+def test_random_mark_batches(spark, events, stored, clock_minutes):
+    from plie.operators.marks import attendance_marks
+    start = dt.datetime(2026, 1, 10, 18, 0)
+    users = [_row("users", id=7, name="i", email="i@x.io", role="INSTRUCTOR", is_active=True),
+             _row("users", id=9, name="s", email="s@x.io", role="STUDENT", is_active=True)]
+    instructors = [_row("instructors", id=3, user_id=7)]
+    classes = [_row("classes", id=c, class_name="c", instructor_id=3, class_date=start.date(), class_time="18:00:00",
+                    status="ongoing") for c in (1, 2)]
+    students = [_row("students", id=s, user_id=100 + s, attended_classes=0) for s in (1, 2, 3)]
+    attendance = [_row("attendance", id=50 + i, class_id=c, student_id=s, is_present=p, marked_by=7)
+                  for i, ((c, s), p) in enumerate(sorted(stored.items()))]
+    clock_rows = [_row("instructor_class_attendance", id=c, instructor_id=3, class_id=c,
+                       tag_in_time=start + dt.timedelta(minutes=a),
+                       tag_out_time=None if b is None else start + dt.timedelta(minutes=b))
+                  for c, (a, b) in zip((1, 2), clock_minutes)]
+    reqs = []
+    for i, (actor, c, s, present, bulk, minute) in enumerate(events, start=1):
+        ts = (start + dt.timedelta(minutes=minute, seconds=i)).replace(tzinfo=UTC)
+        reqs.append(_row("requests", request_id=i, kind="mark", user_id=actor, class_id=c, student_id=s,
+                         is_present=present, bulk=bulk, ts=ts, received_at=ts))
+    t = _tables(spark, users=users, instructors=instructors, classes=classes, students=students,
+                attendance=attendance or [], instructor_class_attendance=clock_rows, requests=reqs)
+    res = attendance_marks(t)
+    got = {r.request_id: r.decision for r in res.decisions.collect()}
+    want, state, inc = models.marks({u["id"]: u.asDict() for u in users}, [i.asDict() for i in instructors],
+                                    [c.asDict() for c in classes], [s.asDict() for s in students],
+                                    [a.asDict() for a in attendance], [x.asDict() for x in clock_rows],
+                                    [r.asDict() for r in reqs])
+    assert got == want
+    table = {(r.class_id, r.student_id): (r.is_present, r.check_in_time) for r in res.tables["attendance"].collect()}
+    assert table == state
+    after = {r.id: r.attended_classes for r in res.tables["students"].collect()}
+    assert {k: v for k, v in after.items() if v} == inc
