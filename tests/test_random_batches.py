@@ -206,3 +206,36 @@ def test_random_mark_batches(spark, events, stored, clock_minutes):
     assert table == state
     after = {r.id: r.attended_classes for r in res.tables["students"].collect()}
     assert {k: v for k, v in after.items() if v} == inc
+
+
+@SETTINGS
+@given(events=st.lists(st.tuples(st.sampled_from(["payroll_run", "payroll_paid", "set_pay_rate"]),
+                                 st.sampled_from([1, 1, 2, 3]), st.sampled_from([3, 4, 5]),
+                                 st.sampled_from(["2026-01", "2026-02", "2026-13", "26-01", None]),
+                                 st.sampled_from([None, "-1.00", "0.00", "42.50"]), st.integers(0, 300)),
+                       min_size=1, max_size=20),
+       rates=st.lists(st.sampled_from([None, "30.00", "50.00"]), min_size=2, max_size=2))
+def test_random_payroll_batches(spark, events, rates):
+    from decimal import Decimal
+
+    from plie.operators.payroll import payroll_run
+    instructors = [_row("instructors", id=i, user_id=50 + i, pay_per_class=None if r is None else Decimal(r))
+                   for i, r in zip((3, 4), rates)]
+    classes = [_row("classes", id=10 + k, class_name="c", instructor_id=i, class_date=d, class_time="18:00:00",
+                    status=s)
+               for k, (i, d, s) in enumerate([(3, dt.date(2026, 1, 5), "completed"), (3, dt.date(2026, 1, 9), "cancelled"),
+                                              (4, dt.date(2026, 2, 2), "scheduled"), (5, dt.date(2026, 1, 3), "completed")])]
+    reqs = []
+    for i, (kind, actor, instr, month, amount, minute) in enumerate(events, start=1):
+        ts = dt.datetime(2026, 2, 1, 23, 0, tzinfo=UTC) + dt.timedelta(minutes=minute)
+        reqs.append(_row("requests", request_id=i, kind=kind, user_id=actor, instructor_id=instr, month_year=month,
+                         amount=None if amount is None else Decimal(amount), ts=ts, received_at=ts))
+    t = _tables(spark, users=USERS, instructors=instructors, classes=classes, requests=reqs)
+    res = payroll_run(t)
+    got = {r.request_id: r.decision for r in res.decisions.collect()}
+    want, ledger = models.payroll({u["id"]: u.asDict() for u in USERS}, [i.asDict() for i in instructors],
+                                  [c.asDict() for c in classes], [r.asDict() for r in reqs])
+    assert got == want
+    rows = {(r.instructor_id, r.month_year): (r.total_classes, r.total_amount, r.status, r.paid_date)
+            for r in res.tables["instructor_payments"].collect()}
+    assert rows == {k: (v["total_classes"], v["total_amount"], v["status"], v["paid_date"]) for k, v in ledger.items()}
