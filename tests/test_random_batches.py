@@ -239,3 +239,22 @@ def test_random_payroll_batches(spark, events, rates):
     rows = {(r.instructor_id, r.month_year): (r.total_classes, r.total_amount, r.status, r.paid_date)
             for r in res.tables["instructor_payments"].collect()}
     assert rows == {k: (v["total_classes"], v["total_amount"], v["status"], v["paid_date"]) for k, v in ledger.items()}
+
+
+@SETTINGS
+@given(forms=st.lists(st.tuples(st.sampled_from([None, "", " A", "Al", " Bo ", " Z ", "\U0001F600"]),
+                                st.sampled_from([None, "x", "a@x.io", " A@X.io ", "b@x.io\t", "a@x.io"]),
+                                st.sampled_from([None, "", "student", "ADMIN", "instructor", "boss"]),
+                                st.integers(0, 30)), min_size=1, max_size=15))
+def test_random_signup_batches(spark, forms):
+    from plie.operators.accounts import user_signups
+    reqs = []
+    for i, (name, email, role, minute) in enumerate(forms, start=1):
+        ts = dt.datetime(2026, 2, 1, 10, 0, tzinfo=UTC) + dt.timedelta(minutes=minute)
+        form = Row(name=name, email=email, role=role, phone=None, address=None, outcome=None, transaction_id=None,
+                   payment_date=None, payment_time=None, payment_type=None, setting_key=None, setting_value=None)
+        reqs.append(_row("requests", request_id=i, kind="signup", ts=ts, received_at=ts, form=form))
+    t = _tables(spark, users=USERS, requests=reqs)
+    got = {r.request_id: (list(r.errors), r.decision) for r in user_signups(t).decisions.collect()}
+    want = models.signups({u["id"]: u.asDict() for u in USERS}, [r.asDict(recursive=True) for r in reqs])
+    assert got == want
