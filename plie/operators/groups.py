@@ -18,7 +18,10 @@ over narrow rows whose flags were computed by joins beforehand. The effects
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,10 @@ from plie.operators.ordering import order_struct
 from plie.sources.requests import actor_label, distinct_requests
 from plie.sources.snapshot import Tables
 
+# The per-group state machine is shipped with the job by value, so executors
+# need neither this package installed nor it on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DECISION_SCHEMA = "request_id long, decision string"
 OPEN_STATUSES = ("scheduled", "ongoing")
 
