@@ -33,135 +33,170 @@ def _t(spark: SparkSession, source: str) -> Tables:
 # Reports -------------------------------------------------------------------
 
 def instructor_stats(spark: SparkSession, source: str) -> DataFrame:
+    """Per instructor with an active account: classes, distinct students marked, mark rate."""
     return reports.instructor_stats(_t(spark, source))
 
 
 def student_stats(spark: SparkSession, source: str) -> DataFrame:
+    """Per student with an active account: stored counters and the counter-based rate."""
     return reports.student_stats(_t(spark, source))
 
 
 def instructor_monthly_performance(spark: SparkSession, source: str,
                                    instructor_id: int | None = None) -> DataFrame:
+    """Per instructor and month: completed classes, active students, earnings at today's rate."""
     return reports.instructor_monthly_performance(_t(spark, source), instructor_id)
 
 
 def instructor_tag_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Per instructor with an account: assigned, completed, clocked-in and clocked-out classes."""
     return reports.instructor_tag_summary(_t(spark, source))
 
 
 def platform_statistics(spark: SparkSession, source: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """One row of platform-wide measures as of a day, with whole-percent rates."""
     return reports.platform_statistics(_t(spark, source), as_of)
 
 
 def table_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Row counts of users, students, instructors and classes, in one row."""
     return reports.table_counts(_t(spark, source))
 
 
 def attendance_rate(spark: SparkSession, source: str) -> DataFrame:
+    """Per student: present marks over all marks (of existing classes), in percent to 2 places."""
     return reports.attendance_rate(_t(spark, source))
 
 
 def student_dashboard(spark: SparkSession, source: str) -> DataFrame:
+    """Per student with an active account: counters, mark rate, active groups, amount paid."""
     return reports.student_dashboard(_t(spark, source))
 
 
 def instructor_dashboard(spark: SparkSession, source: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per instructor with an active account: upcoming classes, active groups and the stored view's
+    completed count (completed classes dated on or after ``as_of``, times the number of active groups,
+    at least one).
+    """
     return reports.instructor_dashboard(_t(spark, source), as_of)
 
 
 def student_attendance_stats(spark: SparkSession, source: str) -> DataFrame:
+    """For every student: distinct classes actively enrolled in, and distinct classes attended."""
     return reports.student_attendance_stats(_t(spark, source))
 
 
 def approx_monthly_distinct_students(spark: SparkSession, source: str) -> DataFrame:
+    """Per instructor and month: estimated distinct students marked present."""
     return reports.approx_monthly_distinct_students(_t(spark, source))
 
 
 def approx_attendance_rate_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate p25, p50, p75, p90 and p99 of per-student mark-based rates."""
     return reports.approx_attendance_rate_quantiles(_t(spark, source))
 
 
 # Listings ------------------------------------------------------------------
 
 def user_directory(spark: SparkSession, source: str) -> DataFrame:
+    """Every account with its instructor id and pay rate and its student id, newest first."""
     return listings.user_directory(_t(spark, source))
 
 
 def user_profiles(spark: SparkSession, source: str) -> DataFrame:
+    """Every account with a role-specific nested part, defaults filled in."""
     return listings.user_profiles(_t(spark, source))
 
 
 def admin_class_list(spark: SparkSession, source: str) -> DataFrame:
+    """Every class with instructor, group name, its instructor's clock times and a mark flag."""
     return listings.admin_class_list(_t(spark, source))
 
 
 def visible_classes(spark: SparkSession, source: str) -> DataFrame:
+    """For every active account, the classes it may see by role, with distinct present students."""
     return listings.visible_classes(_t(spark, source))
 
 
 def upcoming_classes(spark: SparkSession, source: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per student, enrolled classes (any enrolment status) dated on or after ``as_of``."""
     return listings.upcoming_classes(_t(spark, source), as_of)
 
 
 def class_rosters(spark: SparkSession, source: str) -> DataFrame:
+    """Active enrolments with the student's account, and a constant not-present flag."""
     return listings.class_rosters(_t(spark, source))
 
 
 def active_instructors(spark: SparkSession, source: str) -> DataFrame:
+    """Instructors whose account is active and has the instructor role, by name."""
     return listings.active_instructors(_t(spark, source))
 
 
 def active_students(spark: SparkSession, source: str) -> DataFrame:
+    """Students whose account is active with the student role; membership shown, not filtered."""
     return listings.active_students(_t(spark, source))
 
 
 def active_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Groups with status 'active', by name."""
     return listings.active_groups(_t(spark, source))
 
 
 def group_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Every group with its instructor's name and distinct active members, newest first."""
     return listings.group_summary(_t(spark, source))
 
 
 def group_details(spark: SparkSession, source: str) -> DataFrame:
+    """Every group with its instructor and a name-sorted list of its active members."""
     return listings.group_details(_t(spark, source))
 
 
 def class_attendance(spark: SparkSession, source: str) -> DataFrame:
+    """Every mark with the student's name (marks of unknown students drop out)."""
     return listings.class_attendance(_t(spark, source))
 
 
 def student_attendance_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every mark with its class and instructor, latest class first."""
     return listings.student_attendance_history(_t(spark, source))
 
 
 def tag_status(spark: SparkSession, source: str) -> DataFrame:
+    """For every class: has its assigned instructor clocked in and out (latest clock row)."""
     return listings.tag_status(_t(spark, source))
 
 
 def monthly_class_log(spark: SparkSession, source: str, month: str | None = None) -> DataFrame:
+    """Per instructor and month: every class, any status, with song link and clock times."""
     return listings.monthly_class_log(_t(spark, source), month)
 
 
 def post_feed(spark: SparkSession, source: str) -> DataFrame:
+    """Feed posts with their author names, newest first."""
     return listings.post_feed(_t(spark, source))
 
 
 def email_availability(spark: SparkSession, source: str) -> DataFrame:
+    """Every email typed into a sign-up form: 'invalid', 'taken' or 'available'."""
     return listings.email_availability(_t(spark, source))
 
 
 def authorize_requests(spark: SparkSession, source: str) -> DataFrame:
+    """Label every distinct request: unknown_user, inactive_user, role_not_allowed or allowed."""
     return listings.authorize_requests(_t(spark, source))
 
 
 # Change batches --------------------------------------------------------------
 
 def enrolment_requests(spark: SparkSession, source: str) -> DataFrame:
+    """First-come-first-served enrolment requests: one decision per request."""
     return enrolment.enrolment_requests(_t(spark, source)).decisions
 
 
 def instructor_clock_requests(spark: SparkSession, source: str) -> DataFrame:
+    """Clock-in and clock-out requests: one decision per request, with minutes left when too early."""
     return clock.clock_requests(_t(spark, source)).decisions
 
 
@@ -174,68 +209,82 @@ def attendance_marks(spark: SparkSession, source: str) -> DataFrame:
 
 
 def payroll_run(spark: SparkSession, source: str) -> DataFrame:
+    """The payroll ledger after the calculation, mark-paid and pay-rate requests."""
     return payroll.payroll_run(_t(spark, source)).tables["instructor_payments"]
 
 
 def payroll_statement(spark: SparkSession, source: str, month: str | None = None) -> DataFrame:
+    """Ledger lines (optionally of one month) with the instructor's name."""
     t = _t(spark, source)
     return payroll.payroll_statement(t, payroll.payroll_run(t).tables["instructor_payments"], month)
 
 
 def user_signups(spark: SparkSession, source: str) -> DataFrame:
+    """Validate and apply sign-up forms in order."""
     return accounts.user_signups(_t(spark, source)).decisions
 
 
 def login_activity(spark: SparkSession, source: str) -> DataFrame:
+    """Last successful and last failed login per account from the login attempts."""
     return accounts.login_activity(_t(spark, source)).tables["login_summary"].select(
         "id", utc_to_instant("last_login").alias("last_login"),
         utc_to_instant("last_failed_login").alias("last_failed_login"), "attempts")
 
 
 def account_admin_requests(spark: SparkSession, source: str) -> DataFrame:
+    """Admin toggles of ``is_active`` and instructor pay-rate changes."""
     return accounts.account_admin_requests(_t(spark, source)).tables["final"]
 
 
 def settings_requests(spark: SparkSession, source: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Fold academic-year setting requests from active admins into the settings."""
     return settings.settings_requests(_t(spark, source), as_of).tables["academic_year"]
 
 
 def event_registration_requests(spark: SparkSession, source: str) -> DataFrame:
+    """The registration table the request log produces (no registrations are stored)."""
     regs = events.registrations(_t(spark, source))
     return regs.drop("id")
 
 
 def announcement_registration_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Every announcement with its creator and its number of registrations."""
     t = _t(spark, source)
     return events.announcement_registration_counts(t, events.registrations(t))
 
 
 def announcement_feed(spark: SparkSession, source: str, category: str | None = None) -> DataFrame:
+    """Per active viewer and announcement: creator, own registration, and counts for admins."""
     t = _t(spark, source)
     return events.announcement_feed(t, events.registrations(t), category)
 
 
 def announcement_registrants(spark: SparkSession, source: str) -> DataFrame:
+    """Every registration with the registrant's name and email, latest first."""
     t = _t(spark, source)
     return events.announcement_registrants(t, events.registrations(t))
 
 
 def user_registrations(spark: SparkSession, source: str) -> DataFrame:
+    """Per user, the announcements registered for, with payment status and amount."""
     t = _t(spark, source)
     return events.user_registrations(t, events.registrations(t))
 
 
 def group_membership_requests(spark: SparkSession, source: str) -> DataFrame:
+    """Group join and leave requests: one decision per request."""
     return groups.group_membership_requests(_t(spark, source)).decisions
 
 
 # Integrity and deletes -------------------------------------------------------
 
 def integrity_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Duplicate primary and unique keys, and child keys without a parent."""
     return quality.integrity_audit(_t(spark, source))
 
 
 def counter_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Stored counters that differ from a recount of the facts (null stored counts as 0)."""
     return quality.counter_drift(_t(spark, source))
 
 
@@ -286,10 +335,12 @@ def attendance_mark_stream(spark: SparkSession, source: str) -> DataFrame:
 
 
 def tag_session_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Runs (or resumes) the clock stream and returns the current clock table."""
     return streams.tag_session_stream(spark, source, new_work_dir(spark, "tag-stream"))
 
 
 def enrolment_counter_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Runs (or resumes) the enrolment stream and returns current seat and enrolment counters."""
     return streams.enrolment_counter_stream(spark, source, new_work_dir(spark, "enrolment-stream"))
 
 
@@ -324,12 +375,19 @@ def enrolment_change_counters(spark: SparkSession, source: str) -> DataFrame:
 
 
 def instructor_punctuality(spark: SparkSession, source: str) -> DataFrame:
+    """Per instructor and month: clock-ins on their own classes, how many fell early, on time or late
+    against the 15-minute window, and approximate median and 90th-percentile minutes from the start
+    (negative is early). The percentiles are mergeable summaries (``percentile_approx``), so a busy
+    instructor needs no single task.
+    """
     return insights.instructor_punctuality(_t(spark, source))
 
 
 def class_fill_rates(spark: SparkSession, source: str) -> DataFrame:
+    """Per class: active enrolments, seats, fill percentage (2 places) and an over-capacity flag."""
     return insights.class_fill_rates(_t(spark, source))
 
 
 def monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Per payment month: counts and sums of completed, pending, failed and refunded payments."""
     return insights.monthly_revenue(_t(spark, source))
