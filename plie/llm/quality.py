@@ -1,6 +1,6 @@
 """Quality classifier: a linear support vector machine on n-gram indicators scaled by naive Bayes.
 
-A text is the set of its hashed byte n-grams. Each indicator is scaled by the log ratio of
+A text is the set of its hashed byte n-grams, and of word pairs "x x" by how common they are. Each indicator is scaled by the log ratio of
 its (smoothed) shares in the two classes, and the vector is brought to length one. The
 weights minimise the squared hinge loss by dual coordinate descent.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FEATURES = 1 << 18
 NGRAMS = (1, 2, 3, 4)
+# A text has a mark for each of these shares that its repeats of the word before exceed. A mark
+# is this many indicators, or it would be lost among a thousand n-grams.
+REPEAT_SHARES = (0.02, 0.1, 0.3)
+INDICATORS_PER_MARK = 64
 # Texts are hashed in pieces, so that a very long one needs no more memory.
 PIECE = 1 << 20
 
@@ -31,8 +36,11 @@ PIECE = 1 << 20
 def ngram_set(text: str | None) -> np.ndarray:
     """The distinct hashed byte n-grams of a whole text, ascending."""
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-    found = []
+    found, words, repeats = [], 0, 0
     for at in range(0, len(data), PIECE):
+        spoken = data[at:at + PIECE].tobytes().split()
+        words += len(spoken)
+        repeats += sum(map(eq, spoken, spoken[1:]))
         part = data[at:at + PIECE + NGRAMS[-1] - 1].astype(np.uint32)
         code = np.zeros(len(part), np.uint32)
         for n in range(1, NGRAMS[-1] + 1):
@@ -45,6 +53,9 @@ def ngram_set(text: str | None) -> np.ndarray:
             found = [np.unique(np.concatenate(found))]
     if not found:
         return np.zeros(0, np.uint32)
+    for level, share in enumerate(REPEAT_SHARES):
+        if repeats > share * words:
+            found.append(np.arange(INDICATORS_PER_MARK, dtype=np.uint32) + np.uint32(level * INDICATORS_PER_MARK))
     # Marking is linear; sorting pays only for short texts.
     codes = np.concatenate(found)
     if len(codes) < 20_000:
