@@ -320,7 +320,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
             sets = [ranks(t, width, common) for t in batch["text"]]
             yield pd.DataFrame({"key": batch["key"], "text": batch["text"], "n": list(map(len, sets)), "bits": list(map(signature, sets))})
 
-    texts = materialize(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(known, "doc_id").dropDuplicates(["key"]).select("key", "text")
+    texts = materialize(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(known, "doc_id").select("key", "text")
                         .mapInPandas(signed, "key long, text string, n long, bits binary"))
 
     members = groups.join(texts.select("key", "n", "bits"), "key")
