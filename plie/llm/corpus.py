@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plie.session import new_work_dir
+
 # A word is a run of bytes other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -21,3 +23,10 @@ def word_count(text: Column) -> Column:
 def packed_size(frame: DataFrame, minimum: int = 1) -> int:
     """Partitions for a keyed shuffle: the session's setting, never under ``minimum``."""
     return max(minimum, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Writes a wide intermediate result as Parquet to the shared work folder and reads it from there."""
+    path = new_work_dir(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
