@@ -33,7 +33,7 @@ def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG2_REGISTERS))).alias("sites"), F.min("doc_id").alias("first_doc"))
         .where(F.col("sites") >= min_sites - doubt))
     sure, near = spread.where(F.col("sites") > min_sites + doubt), spread.where(F.col("sites") <= min_sites + doubt)
-    counted = (lines.join(near.select("line", "first_doc"), "line").groupBy("line", "site").agg(F.min("first_doc").alias("first_doc"))
+    counted = (lines.select("line", "site").distinct().join(near.select("line", "first_doc"), "line")
                .groupBy("line").agg(F.count(F.lit(1)).alias("sites"), F.min("first_doc").alias("first_doc"))
                .where(F.col("sites") >= min_sites))
     return sure.select("line", "first_doc").unionByName(counted.select("line", "first_doc"))
