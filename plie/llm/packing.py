@@ -49,11 +49,19 @@ class WordTokenizer:
         if len(self.memo) + len(new) > MEMO_WORDS:
             self.memo = {"": b""}
             new = list(set(chain.from_iterable(split)).difference(self.memo))
-        for at in range(0, len(new), 10_000):
-            words = new[at:at + 10_000]
-            self.memo.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)))
+        for at in range(0, len(new), 50_000):
+            self._learn(new[at:at + 50_000])
         return [b"".join(map(self.memo.__getitem__, words)) for words in split]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encodes words in lines of many; a token belongs to the word in which it starts."""
+        lines = [words[at:at + 500] for at in range(0, len(words), 500)]
+        for line, encoding in zip(lines, self.tokenizer.encode_batch([" ".join(line) for line in lines], add_special_tokens=False)):
+            starts = np.cumsum([0] + [len(w) + 1 for w in line[:-1]])
+            owner = np.searchsorted(starts, [start for start, _ in encoding.offsets], "right")
+            ids, ends = np.array(encoding.ids, "<u4"), np.cumsum(np.bincount(owner, minlength=len(line) + 1))
+            self.memo.update((w, ids[a:b].tobytes()) for w, a, b in zip(line, ends, ends[1:]))
+
 
 class Index:
     """BM25 inverted index of a shard's documents."""

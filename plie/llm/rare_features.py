@@ -65,37 +65,61 @@ def entropy_levels(data: np.ndarray) -> np.ndarray:
     return np.clip(np.rint((1 - total / _COUNT_TERMS[-1]) * (LEVELS - 1)), 0, LEVELS - 1).astype(np.int64)
 
 
-def features(data: bytes, rarity: np.ndarray) -> np.ndarray:
+def text_levels(texts: list[bytes]) -> Iterator[np.ndarray]:
+    """The entropy levels of each text's windows. Short texts are counted together, long ones in pieces."""
+    held: list[bytes] = []
+
+    def together() -> Iterator[np.ndarray]:
+        levels = entropy_levels(np.frombuffer(b"".join([*held, bytes(WINDOW)]), np.uint8))
+        at = 0
+        for text in held:
+            yield levels[at:at + max(0, len(text) - WINDOW + 1)]
+            at += len(text)
+
+    for text in texts:
+        if len(text) < PIECE:
+            held.append(text)
+        if held and (len(text) >= PIECE or sum(map(len, held)) >= PIECE):
+            yield from together()
+            held = []
+        if len(text) >= PIECE:
+            data = np.frombuffer(text, np.uint8)
+            yield np.concatenate([entropy_levels(data[at:at + PIECE + WINDOW - 1]) for at in range(0, len(data) - WINDOW + 1, PIECE)])
+    if held:
+        yield from together()
+
+
+def features(data: bytes, levels: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """Hashes of the chosen features in order of their places; a text shorter than a window is one feature."""
-    if len(data) < WINDOW:
+    if not len(levels):
         return np.array([xxh3_64_intdigest(data)] if data else [], np.uint64)
-    found = []
-    for at in range(0, len(data) - WINDOW + 1, PIECE):
-        part = np.frombuffer(data[at:at + PIECE + WINDOW - 1], np.uint8)
-        least = (rarity[entropy_levels(part)] << 32) | np.arange(len(part) - WINDOW + 1)
-        reach = 1
-        while reach < min(NEIGHBOURS, len(part) - WINDOW + 1):
-            step = min(reach, NEIGHBOURS - reach, len(least) - 1)
-            least = np.minimum(least[:-step], least[step:])
-            reach += step
-        wins = np.bincount(least & 0xFFFFFFFF)
-        chosen = np.flatnonzero(wins >= min(POPULARITY, wins.max()))
-        windows = np.lib.stride_tricks.sliding_window_view(part, WINDOW)[chosen]
-        keys = np.zeros(len(chosen), np.uint64)
-        for word in np.ascontiguousarray(windows).view(np.uint64).T:
-            keys = mix(keys * np.uint64(3) + word)
-        found.append(keys)
-    keys = np.concatenate(found)
+    least, reach = (rarity[levels] << 40) | np.arange(len(levels)), 1
+    while reach < min(NEIGHBOURS, len(levels)):
+        step = min(reach, NEIGHBOURS - reach, len(least) - 1)
+        least = np.minimum(least[:-step], least[step:])
+        reach += step
+    # Equal winners stand together, for each is the rarest of neighbourhoods in a row.
+    least &= (1 << 40) - 1
+    first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    wins = np.diff(np.append(first, len(least)))
+    chosen = least[first[wins >= min(POPULARITY, wins.max())]]
+    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), WINDOW)[chosen]
+    keys = np.zeros(len(chosen), np.uint64)
+    for word in np.ascontiguousarray(windows).view(np.uint64).T:
+        keys = mix(keys * np.uint64(3) + word)
     return keys[np.sort(np.unique(keys, return_index=True)[1])]
 
 
-def filters(data: bytes, rarity: np.ndarray) -> np.ndarray:
-    """The chain of Bloom filters as rows of 64-bit words; none for an empty text."""
-    keys = features(data, rarity)
-    bits = np.zeros((-(-len(keys) // FILTER_FEATURES), FILTER_BITS), np.uint8)
-    for k in range(HASHES):
-        bits[np.arange(len(keys)) // FILTER_FEATURES, (keys >> np.uint64(11 * k)).astype(np.int64) % FILTER_BITS] = 1
-    return np.packbits(bits, axis=1).view(np.uint64).reshape(len(bits), FILTER_BITS // 64)
+def filters(texts: list[bytes], rarity: np.ndarray) -> list[np.ndarray]:
+    """Each text's chain of Bloom filters as rows of 64-bit words; none for an empty text."""
+    chains = []
+    for data, levels in zip(texts, text_levels(texts)):
+        keys = features(data, levels, rarity)
+        bits = np.zeros((-(-len(keys) // FILTER_FEATURES), FILTER_BITS), np.uint8)
+        places = (keys[:, None] >> (11 * np.arange(HASHES, dtype=np.uint64))).astype(np.int64) % FILTER_BITS
+        bits[(np.arange(len(keys)) // FILTER_FEATURES)[:, None], places] = 1
+        chains.append(np.packbits(bits, axis=1).view(np.uint64).reshape(len(bits), FILTER_BITS // 64))
+    return chains
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -118,10 +142,8 @@ def entropy_rarity(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(LEVELS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                data = text.encode("utf-8")
-                for at in range(0, len(data) - WINDOW + 1, PIECE):
-                    counts += np.bincount(entropy_levels(np.frombuffer(data[at:at + PIECE + WINDOW - 1], np.uint8)), minlength=LEVELS)
+            for levels in text_levels([t.encode("utf-8") for t in batch["text"]]):
+                counts += np.bincount(levels, minlength=LEVELS)
         yield pd.DataFrame({"level": range(LEVELS), "windows": counts})
 
     total = np.zeros(LEVELS, np.int64)
@@ -175,20 +197,18 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack, name = ZstdDecompressor(), lambda f: base64.b64encode(f.tobytes()).decode()
-        held = None
+        held: list[tuple] = []
         for batch in batches:
-            rows = []
-            for part, last, doc_id, packed in zip(batch["part"], batch["last"], batch["doc_id"], batch["packed"]):
-                data = unpack.decompress(packed)
-                text, own = data.decode("utf-8"), filters(data, rarity)
-                if held and held[0] == part and not held[1]:
-                    _, _, previous, before, theirs = held
-                    half = len(before) // 2
-                    edited = before[:len(before) - half] + text[:half]
-                    changed = filters(edited.encode("utf-8"), rarity)
-                    rows.append((previous, len(before), edited, name(theirs), name(changed), likeness(theirs, changed), likeness(theirs, own)))
-                held = (part, last, doc_id, text, own)
-            yield pd.DataFrame(rows, columns=["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+            for at in range(0, len(batch), 500):
+                rows = batch.iloc[at:at + 500]
+                data = list(map(unpack.decompress, rows["packed"]))
+                held += zip(rows["part"], rows["last"], rows["doc_id"], [d.decode("utf-8") for d in data], filters(data, rarity))
+                pairs = [(a, b) for a, b in zip(held, held[1:]) if a[0] == b[0] and not a[1]]
+                edited = [a[3][:len(a[3]) - len(a[3]) // 2] + b[3][:len(a[3]) // 2] for a, b in pairs]
+                changed = filters([e.encode("utf-8") for e in edited], rarity)
+                yield pd.DataFrame([(a[2], len(a[3]), e, name(a[4]), name(c), likeness(a[4], c), likeness(a[4], b[4])) for (a, b), e, c in zip(pairs, edited, changed)],
+                                   columns=["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+                held = held[-1:]
 
     size = packed_size(docs)
     return (with_next(docs, 4 * size).repartition(size, "part").sortWithinPartitions("part", "last", "doc_id", "packed")
