@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-MEMO_WORDS = 300_000
+MEMO_WORDS = 1_000_000
 
 
 class WordTokenizer:
