@@ -178,11 +178,16 @@ def profile_updates(t: Tables, edits: DataFrame) -> ChangeResult:
     ('partial' or 'full'), name, email, phone, address, bio. In a partial
     edit a null field is left alone and '' clears phone or address;
     ``profile_complete`` turns true when name, phone and address all come;
-    bio changes only for instructors. A full edit needs name and email, and
-    is refused ('email_in_use') when another account already holds the email.
-    The last accepted edit per account and field wins.
+    bio changes only for instructors. A full edit needs name and email, and clears phone
+    and address unless they come. It is refused ('email_in_use') when another account holds the email
+    or claimed it in an earlier edit. An empty name or email counts as not sent; a partial edit
+    never changes the email. The last accepted edit per account and field wins.
     """
     users = t["users"]
+    full = F.col("mode") == "full"
+    edits = edits.withColumns({
+        "name": F.nullif("name", F.lit("")), "email": F.when(full, F.nullif("email", F.lit(""))),
+        **{c: F.when(full, F.coalesce(c, F.lit(""))).otherwise(F.col(c)) for c in ("phone", "address")}})
     e = edits.join(users.select(F.col("id").alias("user_id"), F.col("role").alias("_role"),
                                 F.lit(True).alias("_known")), "user_id", "left")
     others = users.select(F.col("email").alias("_email"), F.col("id").alias("_holder"))
@@ -190,7 +195,10 @@ def profile_updates(t: Tables, edits: DataFrame) -> ChangeResult:
              .where(F.col("_holder") != F.col("user_id")).select("request_id").distinct()
              .withColumn("_clash", F.lit(True)))
     e = e.join(clash, "request_id", "left")
-    full = F.col("mode") == "full"
+    first_claim = (e.where(full & F.col("_known") & F.col("_clash").isNull() & F.col("name").isNotNull() & F.col("email").isNotNull())
+                   .groupBy("email").agg(F.min_by("user_id", order_struct()).alias("_claimant")))
+    e = (e.join(first_claim, "email", "left")
+         .withColumn("_clash", F.col("_clash") | (F.col("_claimant") != F.col("user_id")).eqNullSafe(True)))
     decision = (F.when(F.col("_known").isNull(), "not_found")
                 .when(full & (F.col("name").isNull() | F.col("email").isNull()), "missing_fields")
                 .when(full & F.coalesce("_clash", F.lit(False)), "email_in_use")

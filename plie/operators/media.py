@@ -42,6 +42,16 @@ def upload_manifest(spark: SparkSession, upload_dir: str) -> DataFrame:
                         F.col("length").alias("size"), content_type(name).alias("content_type"))
 
 
+def stored_files(t: Tables) -> DataFrame:
+    """The exported list of upload files as (path, size, content_type).
+
+    A path listed more than once is one file: the one uploaded last, then the one with the larger id.
+    """
+    last = F.max_by(F.struct("size_bytes", "content_type"), F.struct("uploaded_at", "file_id")).alias("file")
+    return t["uploads"].groupBy("path").agg(last).select(
+        "path", F.col("file.size_bytes").alias("size"), F.lower("file.content_type").alias("content_type"))
+
+
 def references(t: Tables) -> DataFrame:
     """Every upload-folder reference: (path, referenced_by)."""
     users = t["users"].select(F.col("photo_url").alias("path"),
@@ -68,7 +78,7 @@ def media_audit(t: Tables, files: DataFrame) -> DataFrame:
     missing = referenced.where(F.col("size").isNull()).select(
         "path", F.lit("missing").alias("finding"), "referenced_by", "size", "content_type")
     present = referenced.where(F.col("size").isNotNull())
-    wrong = present.where(~F.col("content_type").startswith("image/")).select(
+    wrong = present.where(~F.coalesce(F.col("content_type").startswith("image/"), F.lit(False))).select(
         "path", F.lit("wrong_type").alias("finding"), "referenced_by", "size", "content_type")
     large = present.where(F.col("size") > MAX_UPLOAD_BYTES).select(
         "path", F.lit("too_large").alias("finding"), "referenced_by", "size", "content_type")

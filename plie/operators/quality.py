@@ -64,6 +64,12 @@ def valid_tables(t: Tables) -> dict[str, DataFrame]:
             for name in SNAPSHOT_TABLES}
 
 
+def quarantined_tables(t: Tables) -> dict[str, DataFrame]:
+    """The rows that ``valid_tables`` leaves out, whole, with their rules in ``broken_rules``."""
+    return {name: broken_rules(t[name].dropDuplicates(), name).where(F.size("_broken") > 0).withColumnRenamed("_broken", "broken_rules")
+            for name in SNAPSHOT_TABLES}
+
+
 def rule_violations(t: Tables) -> DataFrame:
     """One row per (table, row id, broken rule, column) over all stored tables.
 

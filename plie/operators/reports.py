@@ -137,18 +137,6 @@ def instructor_monthly_performance(t: Tables, instructor_id: int | None = None)
             .orderBy(F.col("month_year").desc(), "instructor_id"))
 
 
-INSTRUCTOR_MONTHLY_PERFORMANCE_SQL = """
-SELECT c.instructor_id, strftime(c.class_date, '%Y-%m') AS month_year,
-       count(DISTINCT c.id) AS total_classes,
-       count(DISTINCT e.student_id) AS total_students,
-       CAST(count(DISTINCT c.id) * any_value(i.pay_per_class) AS DECIMAL(20,2)) AS earnings
-FROM classes c JOIN instructors i ON i.id = c.instructor_id
-LEFT JOIN class_enrollments e ON e.class_id = c.id AND e.status = 'active'
-WHERE c.status = 'completed'
-GROUP BY c.instructor_id, strftime(c.class_date, '%Y-%m')
-"""
-
-
 def instructor_tag_summary(t: Tables) -> DataFrame:
     """Per instructor with an account: assigned, completed, clocked-in and clocked-out classes."""
     classes = (t["classes"].groupBy("instructor_id")
@@ -470,12 +458,12 @@ FROM students s
 """
 
 
-def approx_monthly_distinct_students(t: Tables, relative_sd: float = 0.01) -> DataFrame:
+def approx_monthly_distinct_students(t: Tables, log2_registers: int = 14) -> DataFrame:
     """Per instructor and month: estimated distinct students marked present.
 
-    A HyperLogLog++ sketch per group (``approx_count_distinct``) merges
-    map-side, so a busy instructor never concentrates raw student ids in one
-    task. At ``relative_sd`` 0.01 small counts come out exact.
+    A HyperLogLog sketch per group merges map-side, so a busy instructor never
+    concentrates raw student ids in one task. With 2^14 registers the sketch holds
+    small groups as plain lists of hashes, so counts up to 100 come out exact.
     """
     marks = (t["attendance"].where(F.col("is_present") == F.lit(True))
              .select("class_id", "student_id"))
@@ -483,7 +471,7 @@ def approx_monthly_distinct_students(t: Tables, relative_sd: float = 0.01) -> Da
                                   month_year("class_date").alias("month_year"))
     return (marks.join(classes, "class_id")
             .groupBy("instructor_id", "month_year")
-            .agg(F.approx_count_distinct("student_id", rsd=relative_sd).alias("students_est")))
+            .agg(F.round(F.hll_sketch_estimate(F.hll_sketch_agg("student_id", F.lit(log2_registers)))).cast("long").alias("students_est")))
 
 
 def approx_attendance_rate_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from plie.functions.columns import utc_to_instant
 from plie.operators import (accounts, clock, counters, deletions, enrolment, events, groups, insights, listings,
-                            marks, monthly_reports, payroll, quality, reports, settings)
+                            marks, media, monthly_reports, payroll, quality, reports, settings)
+from plie.operators.enrolment import ChangeResult
 from plie.plans import request_log
 from plie.sources.export import export_json
 from plie.session import new_work_dir
@@ -30,6 +31,14 @@ def _t(spark: SparkSession, source: str) -> Tables:
     return Tables(spark, source)
 
 
+def write_changes(spark: SparkSession, purpose: str, change: ChangeResult, returned: str = "decisions") -> DataFrame:
+    """Writes the tables that a change batch made, and its decisions, as a new version in the
+    shared work folder, and returns one of them as read back. The input version stays as it is."""
+    version = new_work_dir(spark, purpose)
+    write_snapshot({"decisions": change.decisions, **change.tables}, version)
+    return spark.read.parquet(os.path.join(version, f"{returned}.parquet"))
+
+
 # Reports -------------------------------------------------------------------
 
 def instructor_stats(spark: SparkSession, source: str) -> DataFrame:
@@ -192,25 +201,25 @@ def authorize_requests(spark: SparkSession, source: str) -> DataFrame:
 
 def enrolment_requests(spark: SparkSession, source: str) -> DataFrame:
     """First-come-first-served enrolment requests: one decision per request."""
-    return enrolment.enrolment_requests(_t(spark, source)).decisions
+    return write_changes(spark, "enrolments", enrolment.enrolment_requests(_t(spark, source)))
 
 
 def instructor_clock_requests(spark: SparkSession, source: str) -> DataFrame:
     """Clock-in and clock-out requests: one decision per request, with minutes left when too early."""
-    return clock.clock_requests(_t(spark, source)).decisions
+    return write_changes(spark, "clock", clock.clock_requests(_t(spark, source)))
 
 
 def attendance_marks(spark: SparkSession, source: str) -> DataFrame:
     """Final attendance table after the mark requests, gated on the clock rows in force."""
     t = _t(spark, source)
     clock_rows = clock.clock_requests(t).tables["instructor_class_attendance"]
-    table = marks.attendance_marks(t, clock_rows).tables["attendance"]
+    table = write_changes(spark, "marks", marks.attendance_marks(t, clock_rows), "attendance")
     return table.select("class_id", "student_id", "is_present", "check_in_time", "marked_by")
 
 
 def payroll_run(spark: SparkSession, source: str) -> DataFrame:
     """The payroll ledger after the calculation, mark-paid and pay-rate requests."""
-    return payroll.payroll_run(_t(spark, source)).tables["instructor_payments"]
+    return write_changes(spark, "payroll", payroll.payroll_run(_t(spark, source)), "instructor_payments")
 
 
 def payroll_statement(spark: SparkSession, source: str, month: str | None = None) -> DataFrame:
@@ -221,30 +230,30 @@ def payroll_statement(spark: SparkSession, source: str, month: str | None = None
 
 def user_signups(spark: SparkSession, source: str) -> DataFrame:
     """Validate and apply sign-up forms in order."""
-    return accounts.user_signups(_t(spark, source)).decisions
+    return write_changes(spark, "signups", accounts.user_signups(_t(spark, source)))
 
 
 def login_activity(spark: SparkSession, source: str) -> DataFrame:
     """Last successful and last failed login per account from the login attempts."""
-    return accounts.login_activity(_t(spark, source)).tables["login_summary"].select(
+    return write_changes(spark, "logins", accounts.login_activity(_t(spark, source)), "login_summary").select(
         "id", utc_to_instant("last_login").alias("last_login"),
         utc_to_instant("last_failed_login").alias("last_failed_login"), "attempts")
 
 
 def account_admin_requests(spark: SparkSession, source: str) -> DataFrame:
     """Admin toggles of ``is_active`` and instructor pay-rate changes."""
-    return accounts.account_admin_requests(_t(spark, source)).tables["final"]
+    return write_changes(spark, "account-admin", accounts.account_admin_requests(_t(spark, source)), "final")
 
 
 def settings_requests(spark: SparkSession, source: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Fold academic-year setting requests from active admins into the settings."""
-    return settings.settings_requests(_t(spark, source), as_of).tables["academic_year"]
+    return write_changes(spark, "settings", settings.settings_requests(_t(spark, source), as_of), "academic_year")
 
 
 def event_registration_requests(spark: SparkSession, source: str) -> DataFrame:
     """The registration table the request log produces (no registrations are stored)."""
-    regs = events.registrations(_t(spark, source))
-    return regs.drop("id")
+    change = events.event_registration_requests(_t(spark, source))
+    return write_changes(spark, "registrations", change, "announcement_registrations").drop("id")
 
 
 def announcement_registration_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -273,7 +282,7 @@ def user_registrations(spark: SparkSession, source: str) -> DataFrame:
 
 def group_membership_requests(spark: SparkSession, source: str) -> DataFrame:
     """Group join and leave requests: one decision per request."""
-    return groups.group_membership_requests(_t(spark, source)).decisions
+    return write_changes(spark, "memberships", groups.group_membership_requests(_t(spark, source)))
 
 
 # Integrity and deletes -------------------------------------------------------
@@ -293,11 +302,14 @@ def snapshot_ingest(spark: SparkSession, source: str, target: str | None = None)
 
     ``target`` defaults to a fresh folder under the session's checkpoint root;
     the input version is never overwritten. The valid tables are written first,
-    then the quarantine (one row per broken rule), which is returned as read back.
+    then every rule-breaking row in full with its rules (``_quarantined_rows/<table>.parquet``), then
+    one row per broken rule, which is returned as read back.
     """
-    violations, valid = quality.snapshot_violations(_t(spark, source))
+    t = _t(spark, source)
+    violations, valid = quality.snapshot_violations(t)
     out = target or new_work_dir(spark, "snapshot")
     write_snapshot(valid, out)
+    write_snapshot(quality.quarantined_tables(t), os.path.join(out, "_quarantined_rows"))
     quarantine = os.path.join(out, "_quarantine.parquet")
     violations.write.mode("errorifexists").parquet(quarantine)
     return spark.read.parquet(quarantine)
@@ -306,25 +318,25 @@ def snapshot_ingest(spark: SparkSession, source: str, target: str | None = None)
 def group_auto_enrolment(spark: SparkSession, source: str) -> DataFrame:
     """Every class with a group counts as just linked to it."""
     t = _t(spark, source)
-    return deletions.auto_enroll_groups(t, t["classes"].select("id", "group_id")).decisions
+    return write_changes(spark, "group-enrolments", deletions.auto_enroll_groups(t, t["classes"].select("id", "group_id")))
 
 
 def class_deletions(spark: SparkSession, source: str) -> DataFrame:
     """Deletes every cancelled class with what hangs off it."""
     t = _t(spark, source)
-    return deletions.delete_classes(t, t["classes"].where(F.col("status") == "cancelled")).decisions
+    return write_changes(spark, "class-deletions", deletions.delete_classes(t, t["classes"].where(F.col("status") == "cancelled")))
 
 
 def group_deletions(spark: SparkSession, source: str) -> DataFrame:
     """Deletes every archived group."""
     t = _t(spark, source)
-    return deletions.delete_groups(t, t["dance_groups"].where(F.col("status") == "archived")).decisions
+    return write_changes(spark, "group-deletions", deletions.delete_groups(t, t["dance_groups"].where(F.col("status") == "archived")))
 
 
 def account_deletions(spark: SparkSession, source: str) -> DataFrame:
     """Deletes every inactive account that nothing else still points at."""
     t = _t(spark, source)
-    return deletions.delete_accounts(t, t["users"].where(F.col("is_active") == F.lit(False))).decisions
+    return write_changes(spark, "account-deletions", deletions.delete_accounts(t, t["users"].where(F.col("is_active") == F.lit(False))))
 
 
 # Streams ---------------------------------------------------------------------
@@ -344,6 +356,12 @@ def enrolment_counter_stream(spark: SparkSession, source: str) -> DataFrame:
     return streams.enrolment_counter_stream(spark, source, new_work_dir(spark, "enrolment-stream"))
 
 
+def media_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Stored upload files against the photo and image references: orphaned, missing, wrong type, too large."""
+    t = _t(spark, source)
+    return media.media_audit(t, media.stored_files(t))
+
+
 # Documents and whole-log runs ------------------------------------------------
 
 def monthly_instructor_reports(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

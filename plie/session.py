@@ -42,7 +42,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from the context's checkpoint folder, else from the
     ``spark.checkpoint.dir`` setting (which is then registered with the
-    context). Only when neither is set, as in a local run, a folder under the
+    context). Only in a local run may neither be set; then a folder under the
     session's warehouse location is used and registered.
     """
     sc = spark.sparkContext
@@ -50,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not conf_dir and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not conf_dir:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         conf_dir = os.path.join(warehouse.replace("file:", ""), "_plie_checkpoints")

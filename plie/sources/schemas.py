@@ -105,6 +105,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", LONG), ("title", STR), ("description", STR), ("video_url", STR),
         ("thumbnail_url", STR), ("created_by", LONG), ("created_at", TS), ("updated_at", TS),
     ),
+    "uploads": _schema(
+        ("file_id", LONG), ("path", STR), ("size_bytes", LONG), ("content_type", STR), ("uploaded_at", TS),
+    ),
     "app_settings": _schema(("key", STR), ("value", STR)),
 }
 

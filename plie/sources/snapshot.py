@@ -124,16 +124,14 @@ def write_snapshot(tables: Mapping[str, DataFrame], target: str,
 
     Each table goes to ``<target>/<name>.parquet``. Writing fails if a table
     already exists there, so an input version is never replaced in place.
-    Classes are partitioned by month so month filters prune files.
+    Classes are laid out by date, so date filters skip files.
     """
     written = []
     for name in (names if names is not None else list(tables.keys())):
         df = tables[name]
         path = os.path.join(target, f"{name}.parquet")
-        writer = df.write.mode("errorifexists")
         if name == "classes" and "class_date" in df.columns:
-            df = df.withColumn("class_month", F.date_format("class_date", "yyyy-MM"))
-            writer = df.write.mode("errorifexists").partitionBy("class_month")
-        writer.parquet(path)
+            df = df.repartitionByRange("class_date").sortWithinPartitions("class_date")
+        df.write.mode("errorifexists").parquet(path)
         written.append(path)
     return written

@@ -14,8 +14,6 @@ from tests.conftest import duck_rows, rows_of
 CASES = [
     ("instructor_stats", reports.INSTRUCTOR_STATS_SQL, ["instructor_id"]),
     ("student_stats", reports.STUDENT_STATS_SQL, ["student_id"]),
-    ("instructor_monthly_performance", reports.INSTRUCTOR_MONTHLY_PERFORMANCE_SQL,
-     ["instructor_id", "month_year"]),
     ("instructor_tag_summary", reports.INSTRUCTOR_TAG_SUMMARY_SQL, ["instructor_id"]),
     ("platform_statistics", reports.PLATFORM_STATISTICS_SQL, []),
     ("table_counts", reports.TABLE_COUNTS_SQL, []),
@@ -171,3 +169,28 @@ def test_author_of_a_post_cannot_be_deleted(spark):
     res = delete_accounts(t, t["users"])
     assert [tuple(r) for r in res.decisions.collect()] == [(1, "blocked", 0)]
     assert res.tables["users"].count() == 1
+
+
+def test_monthly_performance_equals_a_loop_over_classes(spark, sf001):
+    t = Tables(spark, sf001)
+    rate = {r.id: r.pay_per_class for r in t["instructors"].collect()}
+    enrolled = {}
+    for r in t["class_enrollments"].where("status = 'active'").collect():
+        enrolled.setdefault(r.class_id, set()).add(r.student_id)
+    classes, students = {}, {}
+    for r in t["classes"].where("status = 'completed'").collect():
+        if r.instructor_id in rate:
+            key = (r.instructor_id, r.class_date.strftime("%Y-%m"))
+            classes[key] = classes.get(key, 0) + 1
+            students.setdefault(key, set()).update(enrolled.get(r.id, ()))
+    got = {(r.instructor_id, r.month_year): (r.total_classes, r.total_students, r.earnings)
+           for r in reports.instructor_monthly_performance(t).collect()}
+    assert got == {k: (n, len(students[k]), None if rate[k[0]] is None else n * rate[k[0]]) for k, n in classes.items()}
+
+
+def test_distinct_counts_up_to_a_hundred_are_exact(spark):
+    marks = [(g * 1000 + s, g, g * 7919 + s * 104729, True) for g in range(300) for s in range(100)]
+    t = Tables(spark, None, {
+        "attendance": spark.createDataFrame(marks, "id long, class_id long, student_id long, is_present boolean"),
+        "classes": spark.range(300).selectExpr("id", "id AS instructor_id", "DATE'2025-03-01' AS class_date")})
+    assert {r.students_est for r in reports.approx_monthly_distinct_students(t).collect()} == {100}

@@ -95,3 +95,20 @@ def test_media_audit_findings(spark):
     got = {(r.path, r.finding) for r in media.media_audit(t, files).collect()}
     assert got == {("/uploads/p1.jpg", "too_large"), ("/uploads/p2.jpg", "missing"),
                    ("/uploads/e1.pdf", "wrong_type"), ("/uploads/stray.png", "orphaned")}
+
+
+def test_one_email_goes_to_one_account_and_full_edits_clear(spark):
+    import datetime as dt
+
+    from plie.operators.accounts import profile_updates
+    # Accounts and edits are made up for the test.
+    users = [_row("users", id=i, name=f"n{i}", email=f"u{i}@x.io", role="STUDENT", phone="1", address="a") for i in (1, 2, 3)]
+    at = dt.datetime(2026, 1, 6, tzinfo=dt.timezone.utc)
+    edits = [(1, at, 1, "full", "A", "free@x.io", None, "new", None), (2, at, 2, "full", "B", "free@x.io", "2", None, None),
+             (3, at, 3, "partial", "", "stolen@x.io", None, "", None), (4, at, 3, "full", "", "ok@x.io", None, None, None)]
+    t = Tables(spark, None, {"users": spark.createDataFrame(users, SCHEMAS["users"])})
+    change = profile_updates(t, spark.createDataFrame(
+        edits, "request_id long, ts timestamp, user_id long, mode string, name string, email string, phone string, address string, bio string"))
+    assert {r.request_id: r.decision for r in change.decisions.collect()} == {1: "updated", 2: "email_in_use", 3: "updated", 4: "missing_fields"}
+    assert {r.id: (r.name, r.email, r.phone, r.address) for r in change.tables["users"].collect()} == {
+        1: ("A", "free@x.io", None, "new"), 2: ("n2", "u2@x.io", "1", "a"), 3: ("n3", "u3@x.io", "1", None)}
