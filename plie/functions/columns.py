@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Time zone of class start times (wall-clock, as typed by the academy).
 ACADEMY_TZ = "Europe/Dublin"
+# A valid start time, HH:mm:ss.
+CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def col(c: Column | str) -> Column:

@@ -20,7 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plie.operators.enrolment import add_to_counter
+from plie.operators import clock, groups, marks
+from plie.operators.enrolment import ChangeResult, add_to_counter
+from plie.session import materialize
 from plie.sources.snapshot import Tables
 
 
@@ -113,3 +115,40 @@ def enrolment_change_counters(t: Tables, new_enrollments: DataFrame) -> DataFram
         F.lit("student").alias("entity"), F.col("id").alias("entity_id"),
         F.coalesce("total_classes", F.lit(0)).cast("long").alias("counter"))
     return classes.unionByName(students)
+
+
+def activity_counters(t: Tables) -> ChangeResult:
+    """Attended-class counters of students and member counters of groups after the request log.
+
+    A mark counts when it turns a (class, student) pair present, so present, absent, present counts
+    twice; a join adds a member and a leave removes one. ``decisions`` is one row per student and group;
+    ``change_log`` has each accepted mark, join and leave with the state before and after it.
+    """
+    decided = marks.decide_marks(t, clock.clock_requests(t).tables["instructor_class_attendance"])
+    marked = materialize(marks.mark_changes(t, decided.where(F.col("decision") == "marked")))
+    membership = groups.group_membership_requests(t)
+    moved = membership.decisions.where(F.col("decision").isin("joined", "left"))
+
+    def label(flag: str) -> F.Column:
+        return F.when(F.col(flag), "present").when(~F.col(flag), "absent")
+
+    joined = F.col("decision") == "joined"
+    log = marked.select("request_id", F.lit("attendance").alias("table_name"), F.col("class_id").alias("parent_id"), "student_id",
+                        label("was_present").alias("old"), label("is_present").alias("new")).unionByName(
+        moved.select("request_id", F.lit("group_members").alias("table_name"), F.col("group_id").alias("parent_id"), "student_id",
+                     F.when(~joined, "active").alias("old"), F.when(joined, "active").otherwise("inactive").alias("new")))
+    turned = F.col("is_present") & ~F.coalesce("was_present", F.lit(False))
+    attended = marked.where(turned).groupBy("student_id").agg(F.count(F.lit(1)).alias("n"), F.max("ts_utc").alias("at"))
+    members = moved.groupBy(F.col("group_id").alias("id")).agg(F.count_if(joined).alias("added"), F.count_if(~joined).alias("removed"))
+
+    def counted(table: str, entity: str, column: str, changes: DataFrame) -> DataFrame:
+        stored, added, removed = (F.coalesce(c, F.lit(0)).cast("long") for c in (column, "added", "removed"))
+        return t[table].select("id", column).join(changes, "id", "left").select(
+            F.lit(entity).alias("entity"), F.col("id").alias("entity_id"), stored.alias("stored"), added.alias("added"),
+            removed.alias("removed"), (stored + added - removed).alias("counter"))
+
+    students = attended.select(F.col("student_id").alias("id"), F.col("n").alias("added"), F.lit(0).alias("removed"))
+    return ChangeResult(
+        counted("students", "student", "attended_classes", students).unionByName(counted("dance_groups", "group", "current_students", members)),
+        {"change_log": log, "students": add_to_counter(t["students"], attended, "student_id", "attended_classes"),
+         "dance_groups": membership.tables["dance_groups"]})

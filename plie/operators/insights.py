@@ -6,6 +6,8 @@
 * ``class_fill_rates``: per class, active enrolments against seats, flagging
   classes over capacity (the seat counter is not a recount).
 * ``monthly_revenue``: per payment month, payment counts and totals by status.
+* ``retention_cohorts``: by month of first attended class, the share of students still coming.
+* ``schedule_conflicts``: double bookings of instructors and students.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plie.functions.columns import local_start_utc, month_year, pct_hundredths
+from plie.functions.columns import CLOCK_TIME, local_start_utc, month_year, pct_hundredths
 from plie.operators.clock import WINDOW_US, micros_between
 from plie.sources.snapshot import Tables
 
@@ -105,3 +107,75 @@ SELECT strftime(payment_date, '%Y-%m') AS month_year, count(*) AS payments,
 FROM (SELECT DISTINCT ON (id) * FROM payments)
 GROUP BY strftime(payment_date, '%Y-%m')
 """
+
+
+def retention_cohorts(t: Tables) -> DataFrame:
+    """Per month of first attended class and month since: how many of its students attended, and their share.
+
+    Only present marks of stored classes count. Months in which none of the cohort came have no row.
+    """
+    month = (F.year("class_date") * 12 + F.month("class_date") - 1).alias("month")
+    dates = t["classes"].select(F.col("id").alias("class_id"), month)
+    visits = t["attendance"].where("is_present").join(dates, "class_id").select("student_id", "month").distinct()
+    cohorts = visits.groupBy("student_id").agg(F.min("month").alias("first"))
+    active = (visits.join(cohorts, "student_id").groupBy("first", (F.col("month") - F.col("first")).alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_students")))
+    sizes = cohorts.groupBy("first").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return active.join(sizes, "first").select(
+        month_year(F.make_date(F.floor(F.col("first") / 12).cast("int"), F.pmod("first", F.lit(12)) + 1, F.lit(1))).alias("cohort_month"),
+        "months_since", "cohort_size", "active_students", pct_hundredths("active_students", "cohort_size").alias("retention_pct"))
+
+
+RETENTION_COHORTS_SQL = """
+WITH visits AS (SELECT DISTINCT student_id, date_trunc('month', class_date)::DATE AS m
+                FROM attendance a JOIN classes c ON c.id = a.class_id WHERE is_present),
+     firsts AS (SELECT student_id, min(m) AS f FROM visits GROUP BY 1),
+     sizes AS (SELECT f, count(*) AS n FROM firsts GROUP BY 1)
+SELECT strftime(f, '%Y-%m') AS cohort_month, CAST(date_diff('month', f, m) AS INTEGER) AS months_since,
+       any_value(n) AS cohort_size, count(*) AS active_students,
+       CAST(floor((20000 * count(*) + any_value(n)) / (2 * any_value(n))) / 100 AS DECIMAL(5,2)) AS retention_pct
+FROM visits JOIN firsts USING (student_id) JOIN sizes USING (f)
+GROUP BY f, m
+"""
+
+
+def schedule_conflicts(t: Tables) -> DataFrame:
+    """Overlapping classes that share an instructor or an actively enrolled student, with the seconds of overlap.
+
+    Two classes meet only in the hour in which the later one starts, so a busy person's classes
+    spread over many small groups, and each pair is found once.
+    """
+    time = F.split("class_time", ":")
+    start = (F.unix_date("class_date").cast("long") * 86400 + time[0].cast("int") * 3600 + time[1].cast("int") * 60 + time[2].cast("int"))
+    classes = (t["classes"].where(F.coalesce("status", F.lit("")) != "cancelled").where(F.col("class_time").rlike(CLOCK_TIME))
+               .withColumn("minutes", F.coalesce("duration_minutes", F.lit(60)).cast("long")).where("minutes > 0 and class_date is not null")
+               .select(F.col("id").alias("class_id"), "instructor_id", start.alias("start"), (start + F.col("minutes") * 60).alias("end")))
+    enrolled = t["class_enrollments"].where(F.col("status") == "active").select("class_id", "student_id").distinct()
+    held = (classes.select(F.lit("instructor").alias("entity"), F.col("instructor_id").alias("entity_id"), "class_id", "start", "end")
+            .unionByName(classes.join(enrolled, "class_id").select(F.lit("student").alias("entity"), F.col("student_id").alias("entity_id"),
+                                                                   "class_id", "start", "end")))
+
+    def hour(second: str) -> F.Column:
+        return F.expr(f"({second}) div 3600")
+
+    later = held.withColumn("hour", hour("start"))
+    running = held.select("entity", "entity_id", F.explode(F.sequence(hour("start"), hour("end - 1"))).alias("hour"),
+                          F.col("class_id").alias("other"), F.col("start").alias("other_start"), F.col("end").alias("other_end"))
+    before = (F.col("other_start") < F.col("start")) | ((F.col("other_start") == F.col("start")) & (F.col("other") < F.col("class_id")))
+    return (later.join(running, ["entity", "entity_id", "hour"]).where(before & (F.col("start") < F.col("other_end")))
+            .select("entity", "entity_id", F.least("class_id", "other").alias("class_id_a"), F.greatest("class_id", "other").alias("class_id_b"),
+                    (F.least("end", "other_end") - F.col("start")).alias("overlap_seconds")))
+
+
+SCHEDULE_CONFLICTS_SQL = r"""
+WITH c AS (SELECT id, instructor_id, class_date + class_time::TIME AS s,
+                  class_date + class_time::TIME + to_minutes(coalesce(duration_minutes, 60)) AS e
+           FROM classes WHERE status IS DISTINCT FROM 'cancelled' AND coalesce(duration_minutes, 60) > 0
+             AND regexp_full_match(class_time, '([01]\d|2[0-3]):[0-5]\d:[0-5]\d')),
+     held AS (SELECT 'instructor' AS entity, instructor_id AS entity_id, id, s, e FROM c
+              UNION SELECT 'student', student_id, c.id, s, e FROM c JOIN class_enrollments n ON n.class_id = c.id AND n.status = 'active')
+SELECT entity, entity_id, a.id AS class_id_a, b.id AS class_id_b,
+       CAST(epoch(least(a.e, b.e)) - epoch(greatest(a.s, b.s)) AS BIGINT) AS overlap_seconds
+FROM held a JOIN held b USING (entity, entity_id)
+WHERE a.id < b.id AND a.s < b.e AND b.s < a.e
+"""

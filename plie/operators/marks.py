@@ -88,18 +88,21 @@ def merge_marks(t: Tables, accepted: DataFrame) -> DataFrame:
     return merged.select(*out)
 
 
-def attended_increments(t: Tables, accepted: DataFrame) -> DataFrame:
-    """student_id -> number of accepted marks that turned a pair present."""
+def mark_changes(t: Tables, accepted: DataFrame) -> DataFrame:
+    """Each accepted mark with ``was_present``, the pair's mark just before it (null: none)."""
     stored = stored_marks(t).select("class_id", "student_id",
                                     F.col("is_present").alias("stored_present"))
     w = Window.partitionBy("class_id", "student_id").orderBy("ts", "request_id")
     seq = (accepted.select("class_id", "student_id", "ts", "ts_utc", "request_id", "is_present")
-           .join(stored, ["class_id", "student_id"], "left")
-           .withColumn("prev", F.lag("is_present").over(w))
-           .withColumn("first", F.row_number().over(w) == 1))
-    prev_present = F.when(F.col("first"), F.col("stored_present")).otherwise(F.col("prev"))
-    turned = (F.col("is_present") == F.lit(True)) & ~F.coalesce(prev_present, F.lit(False))
-    return (seq.where(turned).groupBy("student_id")
+           .join(stored, ["class_id", "student_id"], "left"))
+    before = F.when(F.row_number().over(w) == 1, F.col("stored_present")).otherwise(F.lag("is_present").over(w))
+    return seq.withColumn("was_present", before).drop("stored_present")
+
+
+def attended_increments(t: Tables, accepted: DataFrame) -> DataFrame:
+    """student_id -> number of accepted marks that turned a pair present."""
+    turned = (F.col("is_present") == F.lit(True)) & ~F.coalesce("was_present", F.lit(False))
+    return (mark_changes(t, accepted).where(turned).groupBy("student_id")
             .agg(F.count(F.lit(1)).alias("n"), F.max("ts_utc").alias("at")))
 
 

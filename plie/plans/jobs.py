@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plie.functions.columns import utc_to_instant
-from plie.operators import (accounts, clock, counters, deletions, enrolment, events, groups, insights, listings,
+from plie.operators import (accounts, clock, counters, deletions, edits, enrolment, events, groups, insights, listings,
                             marks, media, monthly_reports, payroll, quality, reports, settings)
 from plie.operators.enrolment import ChangeResult
 from plie.plans import request_log
@@ -339,6 +340,68 @@ def account_deletions(spark: SparkSession, source: str) -> DataFrame:
     return write_changes(spark, "account-deletions", deletions.delete_accounts(t, t["users"].where(F.col("is_active") == F.lit(False))))
 
 
+# The edit log ----------------------------------------------------------------
+
+def media_updates(spark: SparkSession, source: str) -> DataFrame:
+    """The final song link or photo of each class and account that the edits touch."""
+    return write_changes(spark, "media", edits.media_updates(_t(spark, source)), "final")
+
+
+def content_removals(spark: SparkSession, source: str) -> DataFrame:
+    """Announcements and posts deleted by admins, with their registrations and image files to remove."""
+    return write_changes(spark, "removals", edits.content_removals(_t(spark, source)))
+
+
+def class_openings(spark: SparkSession, source: str) -> DataFrame:
+    """Creates classes from the admins' forms and enrols their groups: one decision per form."""
+    return write_changes(spark, "openings", edits.class_openings(_t(spark, source)))
+
+
+def audit_trail(spark: SparkSession, source: str) -> DataFrame:
+    """Writes who changed which values of classes, groups, announcements and posts, before and after."""
+    path = os.path.join(new_work_dir(spark, "audit"), "audit_logs.parquet")
+    edits.audit_trail(_t(spark, source)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def activity_counters(spark: SparkSession, source: str) -> DataFrame:
+    """Students' attended-class and groups' member counters after all marks, joins and leaves."""
+    return write_changes(spark, "activity", counters.activity_counters(_t(spark, source)))
+
+
+def profile_updates(spark: SparkSession, source: str) -> DataFrame:
+    """Applies partial and full profile edits: one decision per edit."""
+    return write_changes(spark, "profiles", edits.profile_updates(_t(spark, source)))
+
+
+def row_inserts(spark: SparkSession, source: str) -> DataFrame:
+    """Inserts new classes, groups, announcements and posts from the forms: one decision per form."""
+    t = _t(spark, source)
+    openings = write_changes(spark, "new-classes", edits.class_openings(t)).select(
+        F.lit("classes").alias("table_name"), "edit_id", "decision")
+    others = [write_changes(spark, f"new-{table}", edits.row_inserts(t, table)).select(F.lit(table).alias("table_name"), "edit_id", "decision")
+              for table in ("dance_groups", "announcements", "posts")]
+    return reduce(DataFrame.unionByName, others, openings)
+
+
+def row_patches(spark: SparkSession, source: str) -> DataFrame:
+    """Patches classes, groups, announcements and posts from the forms: one decision per patch."""
+    t = _t(spark, source)
+    return reduce(DataFrame.unionByName, [
+        write_changes(spark, f"changed-{table}", edits.row_patches(t, table)).select(F.lit(table).alias("table_name"), "*")
+        for table in edits.ROW_KEYS])
+
+
+def retention_cohorts(spark: SparkSession, source: str) -> DataFrame:
+    """By month of first attended class, the share of students still attending each month after."""
+    return insights.retention_cohorts(_t(spark, source))
+
+
+def schedule_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Overlapping classes that share an instructor or an actively enrolled student."""
+    return insights.schedule_conflicts(_t(spark, source))
+
+
 # Streams ---------------------------------------------------------------------
 
 def attendance_mark_stream(spark: SparkSession, source: str) -> DataFrame:

@@ -90,6 +90,17 @@ SCHEMAS: dict[str, T.StructType] = {
             ("payment_type", STR), ("setting_key", STR), ("setting_value", STR),
         )),
     ),
+    "edits": _schema(
+        ("edit_id", LONG), ("ts", INSTANT), ("received_at", INSTANT), ("kind", STR), ("user_id", LONG),
+        ("class_id", LONG), ("group_id", LONG), ("announcement_id", LONG), ("post_id", LONG), ("instructor_id", LONG),
+        ("form", _schema(
+            ("name", STR), ("email", STR), ("phone", STR), ("address", STR), ("bio", STR), ("title", STR),
+            ("description", STR), ("media_url", STR), ("thumbnail_url", STR), ("category", STR), ("media_type", STR),
+            ("registration_enabled", BOOL), ("registration_type", STR), ("price", MONEY), ("start_date", DATE),
+            ("end_date", DATE), ("start_time", STR), ("duration_minutes", INT), ("max_students", INT),
+            ("location", STR), ("schedule", STR), ("status", STR),
+        )),
+    ),
     # Tables the change batches create; the export carries none of them.
     "instructor_payments": _schema(
         ("id", LONG), ("instructor_id", LONG), ("month_year", STR), ("total_classes", INT),
