@@ -103,7 +103,11 @@ def find_runs(docs: DataFrame, length: int) -> DataFrame:
             parts = [anchored_runs(np.frombuffer(text.encode("utf-8"), np.uint8), length, hasher) for text in batch["text"]]
             start, count, anchor, body = (np.concatenate(x) for x in zip(*parts))
             doc, place = np.repeat(batch["doc_id"].to_numpy(), [len(p[0]) for p in parts]), start * RUN_LIMIT + count
-            copies = _later(np.lexsort((place, doc, body, anchor)), anchor, body)
+            order = np.lexsort((place, doc, body, anchor))
+            # Equal places of one document are rows given twice; one of them stays.
+            order = order[~_later(order, anchor, body, doc, place)[order]]
+            anchor, body, doc, place = (x[order] for x in (anchor, body, doc, place))
+            copies = _later(np.arange(len(order)), anchor, body)
             anchor[copies] = body[copies] + doc[copies].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             place[copies] *= -1
             yield pd.DataFrame({"anchor": anchor.view(np.int64), "body": body.view(np.int64), "doc_id": doc, "place": place})

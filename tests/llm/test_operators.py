@@ -95,6 +95,10 @@ def test_repeats_equal_a_scan_of_all_strings(docs, rows, empty):
     # A row given twice doesn't remove itself.
     twice = repeats.remove_repeats(docs.where("doc_id = 0").unionByName(docs.where("doc_id = 0"))).collect()
     assert [r.n_removed for r in twice] == [0, 0]
+    # Nor does it where both rows lie in one partition.
+    long = docs.where("doc_id < 30 AND length(text) >= 100")
+    twice = repeats.remove_repeats(long.unionByName(long).coalesce(1)).collect()
+    assert len(twice) == 2 * long.count() > 0 and all(r.n_removed == 0 for r in twice)
 
 
 def test_mix_meets_targets_and_repeats_itself(docs, rows, empty):
