@@ -117,6 +117,14 @@ def test_mix_meets_targets_and_repeats_itself(docs, rows, empty):
     assert source_mixing.mix_sources(empty).count() == source_mixing.mixed_documents(empty).count() == 0
 
 
+def test_mix_keeps_rows_with_null_and_shared_ids(spark):
+    # Every source may give each of its words once, so each text comes back whole.
+    data = [(None if i % 3 else i // 6, " ".join(f"w{i}x{k}" for k in range(20 + i % 2 * 9)), "a", str(i)) for i in range(60)]
+    data += [(7, "same text", "a", "copy")] * 2
+    mixed = source_mixing.mixed_documents(spark.createDataFrame(data, SCHEMA).repartition(3), share=1.0, repeats=1).collect()
+    assert sorted(map(tuple, mixed), key=str) == sorted(data, key=str)
+
+
 def test_apportionment_equals_highest_quotients(spark):
     g = random.Random(8)
     parties = [(1, i, float(g.randint(0, 1000)), 37) for i in range(9)] + [(2, i, 1.0, 5) for i in range(3)]
