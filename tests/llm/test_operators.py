@@ -4,6 +4,7 @@ import math
 import os
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -219,6 +220,22 @@ def test_licences_come_from_the_nearest_folder(spark):
                    "top.py": (None, None), "ab/w.py": (None, None), None: (None, None)}
 
 
+def test_licence_texts_headers_and_tags_are_found(spark):
+    whole = {p.stem: p.read_text() for p in (Path(licenses.__file__).parent / "licence_texts").glob("*.txt")}
+    files = [(f"{name}/LICENSE", "Copyright (c) 2020 Some One\n\n" + text, name) for name, text in whole.items()]
+    commented = lambda text, mark: "\n".join(f"{mark} {line}" for line in text.splitlines()) + "\ncode = 1\n"
+    files += [("h/bsd.py", commented("Copyright 2021 Some One\n" + whole["BSD-3-Clause"], "#"), "BSD-3-Clause"),
+              ("h/mit.c", "/*\n" + commented(whole["MIT"], " *").replace("\ncode", "\n */\ncode"), "MIT"),
+              ("h/mpl.js", commented("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\n"
+                                     "file, You can obtain one at http://mozilla.org/MPL/2.0/.", "//"), "MPL-2.0"),
+              ("h/gpl.py", commented(whole["GPL-3.0"].split("<name of author>\n")[1].split("Also add")[0], "#"), "GPL-3.0")]
+    files += [(f"t/{i}.c", f"/* SPDX-License-Identifier: {tag} */\nint x;", name) for i, (tag, name) in enumerate(
+        [("MIT", "MIT"), ("Apache-2.0", "Apache-2.0"), ("GPL-2.0-or-later", "GPL-2.0")])]
+    files += [("p/LICENSE", "The history of the town and of the people who came to it by the river, and of the rights they had. " * 30, None)]
+    got = {r.path: r.licence for r in licenses.scan_licences(spark.createDataFrame(files, "path string, text string, name string")).collect()}
+    assert got == {path: name for path, _, name in files}
+
+
 def test_web_records_refer_to_their_response(spark):
     page = b'<html lang="en"><title>T &amp; U</title><script>no()</script><p>One<br>two &lt;3</p><a href="/x">link</a>'
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + page
