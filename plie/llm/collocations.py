@@ -14,11 +14,13 @@ import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import repeat
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,7 +40,7 @@ PIECE, WORDS, PAIRS = 1 << 22, 1 << 20, 1 << 22
 # Largest tile that gets a dense array, in cells.
 DENSE = 1 << 22
 # Bits that tell phrases beyond the ranked ones from rare ones; a wrong hit costs time only.
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 26
 BLOCKS = "lang string, tile int, cells binary, counts binary"
 
 
@@ -65,16 +67,20 @@ def word_lists(texts: list[str | None], overlap: int = 0) -> Iterator[list[bytes
 
 @dataclass
 class Ranked:
-    """The commonest phrases of one length and language, by rank, and the ranks at which bands begin.
+    """The commonest phrases of one length and language, one a line, by rank, and the ranks at which bands begin.
 
     ``codes`` are the ascending (rank of the phrase less its last word, rank of that word) of phrases of several words; ``ranks`` are theirs.
     """
 
-    names: list[bytes]
+    text: bytes
     edges: np.ndarray
     codes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     ranks: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
+    @cached_property
+    def names(self) -> list[bytes]:
+        return self.text.split(b"\n")
+
 
 @dataclass
 class Level:
@@ -189,16 +195,15 @@ def ranked_level(phrases: DataFrame, size: int, most: int, bands: int) -> Level:
             least = r.step + 1
             break
     head = coded & (step >= least)
-    top = phrases.where(head).select("lang", F.col("phrase").cast("binary").alias("phrase"), "a", "row", "col").toPandas()
+    top = phrases.where(head).select("lang", F.col("phrase").cast("binary").alias("phrase"), "a", "row", "col").toArrow()
     ranked = {}
-    for lang, own in top.groupby("lang", sort=False):
-        own = own.iloc[np.lexsort((own["phrase"].to_numpy(), -own["a"].to_numpy()))]
-        weight = np.cumsum(own["a"].to_numpy(np.float64))
+    for lang in pc.unique(top["lang"]).to_pylist():
+        own = top.filter(pc.equal(top["lang"], lang)).sort_by([("a", "descending")])
+        weight = np.cumsum(own["a"].to_numpy().astype(np.float64))
         cuts = np.searchsorted(weight, weight[-1] * np.arange(1, bands) / bands) + 1
-        edges = np.unique(np.r_[0, cuts, len(own)])
-        entry = Ranked([bytes(w) for w in own["phrase"]], edges)
+        entry = Ranked(b"\n".join(own["phrase"].to_pylist()), np.unique(np.r_[0, cuts, len(own)]))
         if size > 1:
-            codes = own["row"].to_numpy(np.int64) << 32 | own["col"].to_numpy(np.int64)
+            codes = own["row"].to_numpy() << 32 | own["col"].to_numpy()
             entry.ranks = np.argsort(codes)
             entry.codes = codes[entry.ranks]
         ranked[lang] = entry
@@ -306,16 +311,17 @@ def longer_phrases(texts: DataFrame, levels: list[Level], least: int, bands: int
             table = pd.DataFrame(found, columns=["lang", "phrase", "a", "row", "col"])
             yield table.astype({"row": "Int64", "col": "Int64"})
 
-    parts = packed_size(texts)
-    return (texts.mapInPandas(gather, BLOCKS).repartition(parts, "lang", "tile").sortWithinPartitions("lang", "tile")
-            .mapInPandas(count, "lang string, phrase string, a long, row long, col long"))
+    dealt = texts.mapInPandas(gather, BLOCKS).repartition(packed_size(texts), "lang", "tile").sortWithinPartitions("lang", "tile")
+    found = store(dealt.mapInPandas(count, "lang string, phrase string, a long, row long, col long"), "phrases")
+    shared.destroy()
+    return found
 
 
 def part_of(phrase: str, start: Column | int, length: Column) -> Column:
     return F.array_join(F.slice(F.split(phrase, " "), F.lit(start) if isinstance(start, int) else start, length), " ")
 
 
-def collocations(docs: DataFrame, max_words: int = 3, least: int = 10, covered_percent: int = 50, top: int = 2000, ranked: int = 1 << 19) -> DataFrame:
+def collocations(docs: DataFrame, max_words: int = 3, least: int = 10, covered_percent: int = 50, top: int = 2000, ranked: int = 1 << 18) -> DataFrame:
     """The ``top`` phrases of 2 to ``max_words`` words of each language whose words occur together far more often than apart.
 
     ``docs`` has text and lang. A-Z count as lower case; phrases don't cross ``. , ; : ! ?`` or line ends. A null or empty text has no words, a null
@@ -337,7 +343,7 @@ def collocations(docs: DataFrame, max_words: int = 3, least: int = 10, covered_p
     known, levels = [words], []
     for size in range(1, max_words):
         levels.append(ranked_level(known[-1], size, ranked, bands))
-        known.append(store(longer_phrases(texts, levels, least, bands), "phrases"))
+        known.append(longer_phrases(texts, levels, least, bands))
 
     counts = known[0].select("lang", "phrase", "a")
     for more in known[1:]:
