@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
@@ -92,7 +92,7 @@ def _later(order: np.ndarray, *classes: np.ndarray) -> np.ndarray:
 
 
 def find_runs(docs: DataFrame, length: int) -> DataFrame:
-    """(anchor, body, doc_id, place) of every run of the corpus; ``place`` packs start and count.
+    """(anchor, body, doc_id, place) of every run of the corpus; ``place`` packs start and count. Starts count from the text's ``base``.
 
     A run that repeats one of the same batch is settled there. It goes on with a
     negative place under a scattered anchor, so that thousands of copies burden no task.
@@ -102,7 +102,8 @@ def find_runs(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             parts = [anchored_runs(np.frombuffer(text.encode("utf-8"), np.uint8), length, hasher) for text in batch["text"]]
             start, count, anchor, body = (np.concatenate(x) for x in zip(*parts))
-            doc, place = np.repeat(batch["doc_id"].to_numpy(), [len(p[0]) for p in parts]), start * RUN_LIMIT + count
+            doc, base = (np.repeat(batch[c].to_numpy(), [len(p[0]) for p in parts]) for c in ("doc_id", "base"))
+            place = (start + base) * RUN_LIMIT + count
             order = np.lexsort((place, doc, body, anchor))
             # Equal places of one document are rows given twice; one of them stays.
             order = order[~_later(order, anchor, body, doc, place)[order]]
@@ -170,9 +171,10 @@ def compare_runs(texts: DataFrame, open_runs: DataFrame, length: int) -> DataFra
         unpack = ZstdDecompressor()
         for batch in batches:
             rows = []
-            for doc, data, runs_of_doc in zip(batch["doc_id"], batch["packed"], batch["runs"]):
+            for doc, base, data, runs_of_doc in zip(batch["doc_id"], batch["base"], batch["packed"], batch["runs"]):
                 data = unpack.decompress(data)
-                rows += [(r["anchor"], doc, r["start"], data[r["start"]:r["start"] + r["count"] + length - 1]) for r in runs_of_doc]
+                rows += [(r["anchor"], doc, r["start"], data[r["start"] - base:r["start"] - base + r["count"] + length - 1])
+                         for r in runs_of_doc if base <= r["start"] < base + len(data)]
             yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "piece"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,11 +210,23 @@ def compare_runs(texts: DataFrame, open_runs: DataFrame, length: int) -> DataFra
             yield repeats()
 
     by_doc = open_runs.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
-    return (texts.join(by_doc, "doc_id").select("doc_id", "packed", "runs").mapInPandas(pieces, "anchor long, doc_id long, start long, piece binary")
+    return (texts.join(by_doc, "doc_id").select("doc_id", "base", "packed", "runs").mapInPandas(pieces, "anchor long, doc_id long, start long, piece binary")
             .repartition(packed_size(texts), "anchor").sortWithinPartitions("anchor", "doc_id", "start").dropDuplicates(["anchor", "doc_id", "start"])
             .sortWithinPartitions("anchor").mapInPandas(compare, "doc_id long, start long, count long"))
 
 
+def with_bases(docs: DataFrame) -> DataFrame:
+    """``docs`` plus ``base``: the bytes of other texts with the same doc_id that count as standing before this one.
+
+    So different texts of one id have places of their own. There are few of them as a rule; they are joined by id and checksum.
+    """
+    key = {"_digest": F.xxhash64("text"), "_size": F.octet_length("text")}
+    before = Window.partitionBy("doc_id").orderBy("_digest", "_size").rowsBetween(Window.unboundedPreceding, -1)
+    moved = store(docs.where("doc_id IS NOT NULL").select("doc_id", *(v.alias(k) for k, v in key.items())).distinct()
+                  .withColumn("base", F.sum("_size").over(before)).where("base > 0"), "bases")
+    return docs.withColumns(key).join(moved, ["doc_id", *key], "left").select("doc_id", "text", F.coalesce("base", F.lit(0).cast("long")).alias("base"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """Takes out every byte covered by a string of ``length`` bytes that also starts earlier.
 
@@ -220,7 +234,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     start in the same document; overlaps count, and all strings are judged on the input. One row comes back per row:
     doc_id, n_bytes, n_removed, spans (start and stop of each maximal removed stretch) and kept (the other bytes, which may cut a character).
 
-    Texts shorter than ``length`` stay whole. Rows given twice are one document. A row without a doc_id stays whole and is
+    Texts shorter than ``length`` stay whole. Rows given twice are one document. Different texts with one doc_id are documents of their own, in the
+    order of their checksums. A row without a doc_id stays whole and is
     no source of repeats. ``length`` is at least 40 and below 1000.
     """
     if not ANCHOR + 8 <= length < 1000:
@@ -229,15 +244,18 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         packer = ZstdCompressor(level=1)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "packed": [packer.compress(t.encode("utf-8")) for t in batch["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "base": batch["base"], "packed": [packer.compress(t.encode("utf-8")) for t in batch["text"]]})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack = ZstdDecompressor()
         for batch in batches:
             rows = []
-            for doc, packed, starts, counts in zip(batch["doc_id"], batch["packed"], batch["starts"], batch["counts"]):
+            for doc, base, packed, starts, counts in zip(*(batch[c] for c in ("doc_id", "base", "packed", "starts", "counts"))):
                 data = unpack.decompress(packed)
                 spans, kept, at = [], [], 0
+                if starts is not None:
+                    own = (starts >= base) & (starts < base + len(data))
+                    starts, counts = starts[own] - base, counts[own]
                 if starts is not None and len(starts):
                     order = np.argsort(starts, kind="stable")
                     start, stop = starts[order], np.maximum.accumulate((starts + counts)[order] + length - 1)
@@ -250,9 +268,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 rows.append((doc, len(data), len(data) - len(kept), [{"start": a, "stop": b} for a, b in spans], kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "spans", "kept"]).astype({"doc_id": "Int64"})
 
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    docs = with_bases(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
     settled = store(settle_runs(find_runs(docs.where("doc_id IS NOT NULL"), length)), "repeats")
-    texts = docs.mapInPandas(pack, "doc_id long, packed binary")
+    texts = docs.mapInPandas(pack, "doc_id long, base long, packed binary")
     compared = compare_runs(texts, settled.where("NOT repeated"), length)
     spans = (settled.where("repeated").select("doc_id", "start", "count").unionByName(compared)
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("_strings"))

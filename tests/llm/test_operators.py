@@ -102,6 +102,18 @@ def test_repeats_equal_a_scan_of_all_strings(docs, rows, empty):
     assert len(twice) == 2 * long.count() > 0 and all(r.n_removed == 0 for r in twice)
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_texts_that_share_an_id_keep_what_is_theirs(spark, partitions):
+    g = random.Random(5)
+    own, shared, last = (_words(g, 60) for _ in range(3))
+    data = [(1, shared), (2, shared + own), (2, own + last), (2, own + last), (2, last), (None, shared), (2, None)]
+    got = repeats.remove_repeats(spark.createDataFrame(data, "doc_id long, text string").repartition(partitions)).collect()
+    # Between them, the texts of id 2 keep each passage once; the row given twice comes back twice.
+    assert len(got) == len(data) and sum(bytes(r.kept) == shared.encode() for r in got) == 2
+    left = b"|".join({bytes(r.kept) for r in got if r.doc_id == 2})
+    assert all(left.count(p[50:250].encode()) == 1 for p in (own, last)) and left.count(shared[50:250].encode()) == 0
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, rows, empty):
     got = source_mixing.mix_sources(docs, block_words=16).collect()
     again = source_mixing.mix_sources(docs.repartition(5), block_words=16).collect()
