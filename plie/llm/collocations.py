@@ -36,9 +36,9 @@ SPACE = re.compile(rb"[ \t\n]")
 # Stands between two pieces of text; no byte of UTF-8 text has this value.
 BREAK = b"\xff"
 # Bytes of a text split at once, words and pairs counted at once.
-PIECE, WORDS, PAIRS = 1 << 22, 1 << 20, 1 << 22
+PIECE, WORDS, PAIRS = 1 << 21, 1 << 18, 1 << 20
 # Largest tile that gets a dense array, in cells.
-DENSE = 1 << 22
+DENSE = 1 << 20
 # Bits that tell phrases beyond the ranked ones from rare ones; a wrong hit costs time only.
 FILTER_BITS = 1 << 26
 BLOCKS = "lang string, tile int, cells binary, counts binary"
