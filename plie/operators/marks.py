@@ -68,24 +68,23 @@ def stored_marks(t: Tables) -> DataFrame:
 
 def merge_marks(t: Tables, accepted: DataFrame) -> DataFrame:
     """Stored marks with the last accepted mark per pair applied (full attendance table)."""
+    return apply_marks(stored_marks(t), accepted).select(*t["attendance"].columns)
+
+
+def apply_marks(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``stored`` with the last accepted mark per pair. Where it has ``applied`` (the order of the mark that a row got last), older marks change nothing."""
     last = (accepted.groupBy("class_id", "student_id")
-            .agg(F.max_by(F.struct("is_present", "ts_utc", "request_id"), order_struct()).alias("m")))
-    stored = stored_marks(t)
+            .agg(F.max_by(F.struct("is_present", "ts_utc", "request_id"), order_struct()).alias("m"), F.max(order_struct()).alias("o")))
     merged = stored.join(last, ["class_id", "student_id"], "full_outer")
     has_mark = F.col("m").isNotNull()
-    out = []
-    for c in t["attendance"].columns:
-        if c == "is_present":
-            out.append(F.when(has_mark, F.col("m.is_present")).otherwise(F.col(c)).alias(c))
-        elif c == "check_in_time":
-            out.append(F.when(has_mark, F.col("m.ts_utc")).otherwise(F.col(c)).alias(c))
-        elif c == "id":
-            out.append(F.coalesce(F.col("id"), new_id("attendance", F.col("m.request_id"))).alias("id"))
-        elif c == "created_at":
-            out.append(F.coalesce(F.col(c), F.col("m.ts_utc")).alias(c))
-        else:
-            out.append(F.col(c))
-    return merged.select(*out)
+    if "applied" in stored.columns:
+        has_mark &= F.col("applied").isNull() | (F.col("o") > F.col("applied"))
+    changed = {"is_present": F.when(has_mark, F.col("m.is_present")).otherwise(F.col("is_present")),
+               "check_in_time": F.when(has_mark, F.col("m.ts_utc")).otherwise(F.col("check_in_time")),
+               "id": F.coalesce(F.col("id"), new_id("attendance", F.col("m.request_id"))),
+               "created_at": F.coalesce(F.col("created_at"), F.col("m.ts_utc")),
+               "applied": F.when(has_mark, F.col("o")).otherwise(F.col("applied")) if "applied" in stored.columns else None}
+    return merged.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in stored.columns])
 
 
 def mark_changes(t: Tables, accepted: DataFrame) -> DataFrame:

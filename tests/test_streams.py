@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -5,8 +6,10 @@ from pyspark.sql import functions as F
 from plie.operators.clock import clock_requests
 from plie.operators.enrolment import enrolment_requests
 from plie.operators.marks import decide_marks, merge_marks
+from plie.sources.schemas import SCHEMAS
 from plie.sources.snapshot import Tables
 from plie.streaming import attendance_mark_stream, enrolment_counter_stream, tag_session_stream
+from plie.streaming.streams import tag_decisions
 from tests.conftest import data_dir
 
 
@@ -62,8 +65,50 @@ def test_mark_stream_equals_batch_after_restart(spark, tmp_path):
 def test_tag_stream_equals_batch_after_restart(spark, tmp_path):
     source, got = _replay(spark, tmp_path, tag_session_stream)
     t = Tables(spark, source)
-    want = clock_requests(t).tables["instructor_class_attendance"].select(*got.columns)
+    batch = clock_requests(t)
+    want = batch.tables["instructor_class_attendance"].select(*got.columns)
     assert _rows(got, ["class_id", "instructor_id"]) == _rows(want, ["class_id", "instructor_id"])
+    # Every request has its decision, those that name no class included.
+    decisions = tag_decisions(spark, str(tmp_path / "work")).select(*batch.decisions.columns)
+    assert _rows(decisions, ["request_id"]) == _rows(batch.decisions, ["request_id"])
+
+
+def test_late_and_repeated_clock_events_take_their_place(spark, tmp_path):
+    """Made-up events: the tag-in arrives after the tag-out, and once more later; a request without a class is refused."""
+    day = dt.datetime(2026, 1, 7, 18, 0)
+    frames = {"users": [dict(id=5, name="A", email="a@example.com", role="INSTRUCTOR", is_active=True)], "instructors": [dict(id=7, user_id=5)],
+              "classes": [dict(id=c, class_name="C", class_date=day.date(), class_time="18:00:00", instructor_id=7, status="scheduled") for c in (1, 2)]}
+    source = str(tmp_path / "source")
+    for name, rows in frames.items():
+        spark.createDataFrame([[r.get(f) for f in SCHEMAS[name].fieldNames()] for r in rows], SCHEMAS[name]).write.parquet(f"{source}/{name}.parquet")
+    at = lambda minutes: (day + dt.timedelta(minutes=minutes)).replace(tzinfo=dt.timezone.utc)
+    batches = [[(3, "tag_out", 60, 1), (4, "tag_out", 61, None)], [(1, "tag_in", 0, 1), (2, "tag_in", 5, 1)], [(1, "tag_in", 0, 1), (9, "tag_in", 1, 2)]]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for i, batch in enumerate(batches):
+        rows = [dict(request_id=r, kind=kind, ts=at(m), received_at=at(m), user_id=5, class_id=c) for r, kind, m, c in batch]
+        spark.createDataFrame([[r.get(f) for f in SCHEMAS["requests"].fieldNames()] for r in rows], SCHEMAS["requests"]).coalesce(1).write.parquet(str(tmp_path / f"b{i}"))
+        os.link(_files(str(tmp_path / f"b{i}"))[0], inbox / f"{i}.parquet")
+        got = tag_session_stream(spark, source, str(tmp_path / "work"), str(inbox))
+    naive = lambda minutes: day + dt.timedelta(minutes=minutes)
+    assert sorted(map(tuple, got.collect())) == [(1, 7, naive(0), naive(60)), (2, 7, naive(1), None)]
+    decided = {r.request_id: r.decision for r in tag_decisions(spark, str(tmp_path / "work")).collect()}
+    assert decided == {1: "tagged_in", 2: "already_tagged_in", 3: "tagged_out", 4: "no_open_tag", 9: "tagged_in"}
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    """The stream's own record of finished batches is set back, as after a stop between a commit and that record."""
+    source = data_dir("sf0.001")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    os.link(_files(_split_log(spark, source, str(tmp_path / "parts"), parts=2)[0])[0], inbox / "0.parquet")
+    for run, key in ((attendance_mark_stream, ["class_id", "student_id"]), (enrolment_counter_stream, ["entity", "entity_id"])):
+        work = str(tmp_path / run.__name__)
+        first = _rows(run(spark, source, work, str(inbox)), key)
+        commits = os.path.join(work, "checkpoint", "commits")
+        for name in os.listdir(commits):
+            os.remove(os.path.join(commits, name))
+        assert _rows(run(spark, source, work, str(inbox)), key) == first
 
 
 def test_enrolment_counter_stream_equals_batch_after_restart(spark, tmp_path):
