@@ -101,13 +101,12 @@ def group_member_counts(t: Tables, membership_changes: DataFrame) -> DataFrame:
     return _apply(t["dance_groups"], group_member_deltas(membership_changes), "group_id", "current_students")
 
 
-def enrolment_change_counters(t: Tables, new_enrollments: DataFrame) -> DataFrame:
-    """Seat and enrolment-total counters after a batch, from the enrolment change log.
+def enrolment_change_counters(t: Tables, changes: DataFrame) -> DataFrame:
+    """Seat and enrolment-total counters after a batch, from its change feed of enrolments.
 
     One row per class ('class', id, current_students) and per student
     ('student', id, total_classes).
     """
-    changes = table_changes(t["class_enrollments"], new_enrollments)
     classes = class_seat_counts(t, changes).select(
         F.lit("class").alias("entity"), F.col("id").alias("entity_id"),
         F.coalesce("current_students", F.lit(0)).cast("long").alias("counter"))
@@ -122,33 +121,22 @@ def activity_counters(t: Tables) -> ChangeResult:
 
     A mark counts when it turns a (class, student) pair present, so present, absent, present counts
     twice; a join adds a member and a leave removes one. ``decisions`` is one row per student and group;
-    ``change_log`` has each accepted mark, join and leave with the state before and after it.
+    ``changes`` has the attendance and membership rows before and after each accepted mark, join and leave.
     """
     decided = marks.decide_marks(t, clock.clock_requests(t).tables["instructor_class_attendance"])
     marked = materialize(marks.mark_changes(t, decided.where(F.col("decision") == "marked")))
     membership = groups.group_membership_requests(t)
-    moved = membership.decisions.where(F.col("decision").isin("joined", "left"))
+    moved = materialize(membership.changes["group_members"])
 
-    def label(flag: str) -> F.Column:
-        return F.when(F.col(flag), "present").when(~F.col(flag), "absent")
-
-    joined = F.col("decision") == "joined"
-    log = marked.select("request_id", F.lit("attendance").alias("table_name"), F.col("class_id").alias("parent_id"), "student_id",
-                        label("was_present").alias("old"), label("is_present").alias("new")).unionByName(
-        moved.select("request_id", F.lit("group_members").alias("table_name"), F.col("group_id").alias("parent_id"), "student_id",
-                     F.when(~joined, "active").alias("old"), F.when(joined, "active").otherwise("inactive").alias("new")))
-    turned = F.col("is_present") & ~F.coalesce("was_present", F.lit(False))
-    attended = marked.where(turned).groupBy("student_id").agg(F.count(F.lit(1)).alias("n"), F.max("ts_utc").alias("at"))
-    members = moved.groupBy(F.col("group_id").alias("id")).agg(F.count_if(joined).alias("added"), F.count_if(~joined).alias("removed"))
-
-    def counted(table: str, entity: str, column: str, changes: DataFrame) -> DataFrame:
+    def counted(table: str, entity: str, column: str, deltas: DataFrame, key: str) -> DataFrame:
+        summed = deltas.groupBy(F.col(key).alias("id")).agg(F.sum(F.greatest("d", F.lit(0))).alias("added"), F.sum(F.greatest(-F.col("d"), F.lit(0))).alias("removed"))
         stored, added, removed = (F.coalesce(c, F.lit(0)).cast("long") for c in (column, "added", "removed"))
-        return t[table].select("id", column).join(changes, "id", "left").select(
+        return t[table].select("id", column).join(summed, "id", "left").select(
             F.lit(entity).alias("entity"), F.col("id").alias("entity_id"), stored.alias("stored"), added.alias("added"),
             removed.alias("removed"), (stored + added - removed).alias("counter"))
 
-    students = attended.select(F.col("student_id").alias("id"), F.col("n").alias("added"), F.lit(0).alias("removed"))
+    students = counted("students", "student", "attended_classes", student_attended_deltas(marked), "student_id")
     return ChangeResult(
-        counted("students", "student", "attended_classes", students).unionByName(counted("dance_groups", "group", "current_students", members)),
-        {"change_log": log, "students": add_to_counter(t["students"], attended, "student_id", "attended_classes"),
-         "dance_groups": membership.tables["dance_groups"]})
+        students.unionByName(counted("dance_groups", "group", "current_students", group_member_deltas(moved), "group_id")),
+        {"students": add_to_counter(t["students"], marks.attended_increments(marked), "student_id", "attended_classes"),
+         "dance_groups": membership.tables["dance_groups"]}, {"attendance": marked, "group_members": moved})

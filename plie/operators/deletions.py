@@ -145,25 +145,23 @@ def delete_accounts(t: Tables, chosen: DataFrame) -> ChangeResult:
 def auto_enroll_groups(t: Tables, changed_classes: DataFrame) -> ChangeResult:
     """Enrol active group members into classes that gained or changed to a group.
 
-    ``changed_classes`` holds (id, group_id). A member with any enrolment row
+    ``changed_classes`` holds (id, group_id, at: the time of the change). A member with any enrolment row
     (any status) for the class is skipped; capacity is ignored. Seat and
     enrolment counters rise by the new rows.
     """
     links = changed_classes.where(F.col("group_id").isNotNull()) \
-        .select(F.col("id").alias("class_id"), "group_id").distinct()
+        .groupBy(F.col("id").alias("class_id"), "group_id").agg(F.max("at").alias("at"))
     members = (t["group_members"].where(F.col("status") == "active")
                .select("group_id", "student_id").distinct())
     existing = t["class_enrollments"].select("class_id", "student_id")
     new_pairs = (links.join(members, "group_id")
                  .join(existing, ["class_id", "student_id"], "left_anti")
-                 .select("class_id", "student_id", F.lit("active").alias("status")))
+                 .select("class_id", "student_id", F.lit("active").alias("status"), "at"))
     rows = new_pairs.select(new_id("class_enrollments", "class_id", "student_id").alias("id"), "class_id",
-                            "student_id", F.lit(None).cast("timestamp_ntz").alias("enrolled_at"), "status")
-    seat = new_pairs.groupBy("class_id").agg(F.count(F.lit(1)).alias("n"),
-                                             F.lit(None).cast("timestamp_ntz").alias("at"))
-    stud = new_pairs.groupBy("student_id").agg(F.count(F.lit(1)).alias("n"),
-                                               F.lit(None).cast("timestamp_ntz").alias("at"))
-    return ChangeResult(new_pairs, {
+                            "student_id", F.col("at").alias("enrolled_at"), "status")
+    seat = new_pairs.groupBy("class_id").agg(F.count(F.lit(1)).alias("n"), F.max("at").alias("at"))
+    stud = new_pairs.groupBy("student_id").agg(F.count(F.lit(1)).alias("n"), F.max("at").alias("at"))
+    return ChangeResult(new_pairs.drop("at"), {
         "class_enrollments": t["class_enrollments"].unionByName(rows),
         "classes": add_to_counter(t["classes"], seat, "class_id", "current_students"),
         "students": add_to_counter(t["students"], stud, "student_id", "total_classes")})

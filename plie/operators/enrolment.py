@@ -15,7 +15,7 @@ follows from when its class became full.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +29,15 @@ from plie.sources.snapshot import Tables
 
 @dataclass
 class ChangeResult:
-    """Decisions per request and the tables a change batch rewrote."""
+    """Decisions per request, the tables a change batch rewrote, and its change feed.
+
+    ``changes`` has, by table, one row per changed row and request: op (INSERT, UPDATE or DELETE), the whole row before
+    and after it (``old`` and ``new``, null where there is none), request_id and ts.
+    """
 
     decisions: DataFrame
     tables: dict[str, DataFrame]
+    changes: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def enrolment_requests(t: Tables) -> ChangeResult:

@@ -10,19 +10,21 @@ membership ('not_member'), else 'left'.
 A group's seat counter couples its requests only when the group can fill:
 when its stored count plus the number of distinct new joiners stays below
 capacity (or either is null), every join succeeds on the pair's own history,
-and decisions come from per-pair aggregates. Only groups that can fill are
-decided in request order, by a small pandas state machine (``applyInPandas``)
-over narrow rows whose flags were computed by joins beforehand. The effects
+and decisions come from per-pair aggregates. In groups that can fill, requests that
+can't touch a seat (members who only join, others who only leave) are settled the same way. The rest stream past in
+request order (``mapInPandas`` over sorted rows); a task holds one batch of rows, the group's counter, and
+the students whose membership has changed, however many requests the group has. The effects
 (memberships, enrolments, counters) are then applied as set operations.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plie.functions.columns import new_id
@@ -32,7 +34,7 @@ from plie.operators.ordering import order_struct
 from plie.sources.requests import actor_label, distinct_requests
 from plie.sources.snapshot import Tables
 
-# The per-group state machine is shipped with the job by value, so executors
+# The state machine is shipped with the job by value, so executors
 # need neither this package installed nor it on their import path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,36 +42,40 @@ DECISION_SCHEMA = "request_id long, decision string"
 OPEN_STATUSES = ("scheduled", "ongoing")
 
 
-def _decide_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Applies one group's join/leave requests in order; returns their decisions."""
-    pdf = pdf.sort_values(["ts", "request_id"])
-    count = pdf["current_students"].iloc[0]
-    limit = pdf["max_students"].iloc[0]
-    state: dict[int, str] = {}
-    out = []
-    for row in pdf.itertuples(index=False):
-        s = row.student_id
-        st = state.get(s, row.stored_state)
-        if row.kind == "join_group":
-            if st == "active":
-                d = "already_member"
-            elif pd.notna(count) and pd.notna(limit) and count >= limit:
-                d = "full"
-            elif st == "other" or bool(row.dup_enrolment):
-                d = "duplicate_key"
+def _decide_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Applies join/leave requests that come sorted by group and order; returns their decisions."""
+    group, count, limit, changed = None, None, None, {}
+    for batch in batches:
+        out = []
+        for row in batch.itertuples(index=False):
+            if row.group_id != group:
+                group, count, limit, changed = row.group_id, row.current_students, row.max_students, {}
+            state = changed.get(row.student_id, row.stored_state)
+            if row.kind == "leave_group":
+                decision = "left" if state == "active" else "not_member"
+            elif state == "active":
+                decision = "already_member"
+            elif count >= limit:
+                decision = "full"
             else:
-                d = "joined"
-                state[s] = "active"
-                count = count + 1 if pd.notna(count) else count
-        else:
-            if st != "active":
-                d = "not_member"
-            else:
-                d = "left"
-                state[s] = "other"
-                count = count - 1 if pd.notna(count) else count
-        out.append((row.request_id, d))
-    return pd.DataFrame(out, columns=["request_id", "decision"])
+                decision = "duplicate_key" if state == "other" or row.dup_enrolment else "joined"
+            if decision in ("joined", "left"):
+                changed[row.student_id] = "active" if decision == "joined" else "other"
+                count += 1 if decision == "joined" else -1
+            out.append((row.request_id, decision))
+        yield pd.DataFrame(out, columns=["request_id", "decision"])
+
+
+def _decide_with_capacity(seq: DataFrame) -> DataFrame:
+    """Decisions for groups that can fill; their counters and limits aren't null."""
+    pair, join = ["group_id", "student_id"], F.col("kind") == "join_group"
+    asked = seq.groupBy(*pair).agg(F.max(join).alias("joins"), F.max(~join).alias("leaves"))
+    member = F.col("stored_state") == "active"
+    settled = F.when(member & ~F.col("leaves"), "already_member").when(~member & ~F.col("joins"), "not_member")
+    seq = materialize(seq.drop("o").join(asked, pair).withColumn("settled", settled).drop("joins", "leaves"))
+    rest = (seq.where("settled IS NULL").repartition("group_id").sortWithinPartitions("group_id", "ts", "request_id")
+            .select("group_id", "request_id", "kind", "student_id", "current_students", "max_students", "stored_state", "dup_enrolment"))
+    return seq.where("settled IS NOT NULL").select("request_id", F.col("settled").alias("decision")).unionByName(rest.mapInPandas(_decide_in_order, DECISION_SCHEMA))
 
 
 def _decide_without_capacity(seq: DataFrame) -> DataFrame:
@@ -101,6 +107,23 @@ def _decide_without_capacity(seq: DataFrame) -> DataFrame:
     return d.select("request_id", F.when(join, join_decision).otherwise(leave_decision).alias("decision"))
 
 
+def with_status(columns: list[str], status: str, changed: Column) -> list[Column]:
+    """A table's columns, with another status where ``changed``."""
+    return [F.when(changed, status).otherwise(F.col(c)).alias(c) if c == "status" else F.col(c) for c in columns]
+
+
+def inserted(rows: DataFrame, columns: list[str], at: str) -> DataFrame:
+    """The change feed of new rows, which carry their request_id."""
+    row = F.struct(*columns)
+    return rows.select(F.lit("INSERT").alias("op"), F.when(F.lit(False), row).alias("old"), row.alias("new"), "request_id", F.col(at).alias("ts"))
+
+
+def restated(rows: DataFrame, columns: list[str], status: str) -> DataFrame:
+    """The change feed of rows that get another status from the leave beside them."""
+    return rows.select(F.lit("UPDATE").alias("op"), F.struct(*columns).alias("old"), F.struct(*with_status(columns, status, F.lit(True))).alias("new"),
+                       F.col("_request_id").alias("request_id"), F.col("_left_at").alias("ts"))
+
+
 def group_membership_requests(t: Tables) -> ChangeResult:
     reqs = distinct_requests(t, ["join_group", "leave_group"],
                              ["request_id", "ts", "kind", "user_id", "group_id", "student_id"])
@@ -138,9 +161,7 @@ def group_membership_requests(t: Tables) -> ChangeResult:
                                     & (F.col("current_students") + F.coalesce("n_fresh", F.lit(0))
                                        >= F.col("max_students"))).alias("binding")))
     seq = seq.join(binding, "group_id")
-    # Groups whose capacity can bind are decided in order, one group at a time.
-    decided_seq = (seq.where(F.col("binding")).drop("o", "binding")
-                   .groupBy("group_id").applyInPandas(_decide_group, DECISION_SCHEMA))
+    decided_seq = _decide_with_capacity(seq.where(F.col("binding")).drop("binding"))
     decided_free = _decide_without_capacity(seq.where(~F.col("binding")))
     decided_seq = decided_seq.unionByName(decided_free)
     decisions = materialize(r.join(decided_seq, "request_id", "left")
@@ -150,19 +171,16 @@ def group_membership_requests(t: Tables) -> ChangeResult:
 
     done = decisions.where(F.col("decision").isin("joined", "left"))
     pair = ["group_id", "student_id"]
-    last = (done.groupBy(*pair).agg(F.max_by("decision", "ts_utc").alias("last"),
-                                    F.max_by("request_id", "ts_utc").alias("request_id"),
-                                    F.max("ts_utc").alias("at")))
+    # A pair joins once at most, and leaves once at most: it can't come back.
+    joins = done.where("decision = 'joined'").select(*pair, "request_id", "ts_utc")
+    leaves = done.where("decision = 'left'").select(*pair, F.col("request_id").alias("_request_id"), F.col("ts_utc").alias("_left_at"))
     gm = t["group_members"]
-    updated_members = (gm.join(last, pair, "left")
-                       .select(*[F.when(F.col("last") == "left", F.lit("inactive")).otherwise(F.col(c)).alias(c)
-                                 if c == "status" else F.col(c) for c in gm.columns]))
-    new_members = (last.join(gm.select(*pair).distinct(), pair, "left_anti")
-                   .select(new_id("group_members", "request_id").alias("id"), "group_id", "student_id",
-                           F.to_date("at").alias("joined_date"),
-                           F.when(F.col("last") == "joined", "active").otherwise("inactive").alias("status"),
-                           F.col("at").alias("created_at")))
-    members_out = updated_members.unionByName(new_members)
+    new_members = joins.select(new_id("group_members", "request_id").alias("id"), *pair, F.to_date("ts_utc").alias("joined_date"),
+                               F.lit("active").alias("status"), F.col("ts_utc").alias("created_at"), "request_id")
+    members = gm.unionByName(new_members.drop("request_id")).join(leaves, pair, "left")
+    member_changes = inserted(new_members, gm.columns, "created_at").unionByName(
+        restated(members.where("_left_at IS NOT NULL"), gm.columns, "inactive"))
+    members_out = members.select(with_status(gm.columns, "inactive", F.col("_left_at").isNotNull()))
     delta = done.groupBy("group_id").agg(
         F.sum(F.when(F.col("decision") == "joined", 1).otherwise(-1)).alias("n"), F.max("ts_utc").alias("at"))
     groups_out = add_to_counter(t["dance_groups"], delta, "group_id", "current_students")
@@ -170,30 +188,25 @@ def group_membership_requests(t: Tables) -> ChangeResult:
     # Enrolments: joins enrol in open classes lacking an active enrolment; leaves drop
     # the student's active enrolments in all the group's classes.
     enr = t["class_enrollments"]
-    joined_pairs = done.where(F.col("decision") == "joined").select(*pair, "request_id", "ts_utc")
     active = enr.where(F.col("status") == "active").select("class_id", "student_id").distinct()
-    new_enr = (joined_pairs.join(open_classes, "group_id")
+    new_enr = (joins.join(open_classes, "group_id")
                .join(active, ["class_id", "student_id"], "left_anti")
                .select(new_id("class_enrollments", "request_id", "class_id").alias("id"), "class_id",
-                       "student_id", F.col("ts_utc").alias("enrolled_at"), F.lit("active").alias("status"),
-                       "group_id"))
-    left_pairs = last.where(F.col("last") == "left").select(*pair)
-    group_classes = t["classes"].where(F.col("group_id").isNotNull()).select(F.col("id").alias("class_id"),
-                                                                             "group_id")
-    drop_keys = left_pairs.join(group_classes, "group_id").select("class_id", "student_id").distinct() \
-        .withColumn("_drop", F.lit(True))
-    all_enr = enr.unionByName(new_enr.drop("group_id"))
-    dropped_now = all_enr.join(drop_keys, ["class_id", "student_id"], "left")
-    enr_out = dropped_now.select(*[F.when(F.col("_drop") & (F.col("status") == "active"), F.lit("dropped"))
-                                   .otherwise(F.col(c)).alias(c) if c == "status" else F.col(c)
-                                   for c in enr.columns])
+                       "student_id", F.col("ts_utc").alias("enrolled_at"), F.lit("active").alias("status"), "request_id"))
+    group_classes = t["classes"].where(F.col("group_id").isNotNull()).select(F.col("id").alias("class_id"), "group_id")
+    drop_keys = leaves.join(group_classes, "group_id").drop("group_id")
+    all_enr = enr.unionByName(new_enr.drop("request_id")).join(drop_keys, ["class_id", "student_id"], "left")
+    dropped = F.col("_left_at").isNotNull() & F.coalesce(F.col("status") == "active", F.lit(False))
+    drops = all_enr.where(dropped)
+    enr_out = all_enr.select(with_status(enr.columns, "dropped", dropped))
+    enrolment_changes = inserted(new_enr, enr.columns, "enrolled_at").unionByName(restated(drops, enr.columns, "dropped"))
     seats = new_enr.groupBy("class_id").agg(F.count(F.lit(1)).alias("n"), F.max("enrolled_at").alias("at"))
-    drops = dropped_now.where(F.col("_drop") & (F.col("status") == "active"))
     student_delta = (new_enr.select("student_id", F.lit(1).alias("d"), F.col("enrolled_at").alias("at"))
                      .unionByName(drops.select("student_id", F.lit(-1).alias("d"),
-                                               F.col("enrolled_at").alias("at")))
+                                               F.col("_left_at").alias("at")))
                      .groupBy("student_id").agg(F.sum("d").alias("n"), F.max("at").alias("at")))
     return ChangeResult(decisions.drop("ts_utc"), {
         "group_members": members_out, "dance_groups": groups_out, "class_enrollments": enr_out,
         "classes": add_to_counter(t["classes"], seats, "class_id", "current_students"),
-        "students": add_to_counter(t["students"], student_delta, "student_id", "total_classes")})
+        "students": add_to_counter(t["students"], student_delta, "student_id", "total_classes")},
+        {"group_members": member_changes, "class_enrollments": enrolment_changes})

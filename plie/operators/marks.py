@@ -73,36 +73,40 @@ def merge_marks(t: Tables, accepted: DataFrame) -> DataFrame:
 
 def apply_marks(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """``stored`` with the last accepted mark per pair. Where it has ``applied`` (the order of the mark that a row got last), older marks change nothing."""
+    mark = F.struct("is_present", "ts_utc", "request_id")
     last = (accepted.groupBy("class_id", "student_id")
-            .agg(F.max_by(F.struct("is_present", "ts_utc", "request_id"), order_struct()).alias("m"), F.max(order_struct()).alias("o")))
+            .agg(F.max_by(mark, order_struct()).alias("m"), F.min_by(mark, order_struct()).alias("first"), F.max(order_struct()).alias("o")))
     merged = stored.join(last, ["class_id", "student_id"], "full_outer")
     has_mark = F.col("m").isNotNull()
     if "applied" in stored.columns:
         has_mark &= F.col("applied").isNull() | (F.col("o") > F.col("applied"))
     changed = {"is_present": F.when(has_mark, F.col("m.is_present")).otherwise(F.col("is_present")),
                "check_in_time": F.when(has_mark, F.col("m.ts_utc")).otherwise(F.col("check_in_time")),
-               "id": F.coalesce(F.col("id"), new_id("attendance", F.col("m.request_id"))),
-               "created_at": F.coalesce(F.col("created_at"), F.col("m.ts_utc")),
+               "id": F.coalesce(F.col("id"), new_id("attendance", F.col("first.request_id"))),
+               "created_at": F.coalesce(F.col("created_at"), F.col("first.ts_utc")),
                "applied": F.when(has_mark, F.col("o")).otherwise(F.col("applied")) if "applied" in stored.columns else None}
     return merged.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in stored.columns])
 
 
 def mark_changes(t: Tables, accepted: DataFrame) -> DataFrame:
-    """Each accepted mark with ``was_present``, the pair's mark just before it (null: none)."""
-    stored = stored_marks(t).select("class_id", "student_id",
-                                    F.col("is_present").alias("stored_present"))
-    w = Window.partitionBy("class_id", "student_id").orderBy("ts", "request_id")
-    seq = (accepted.select("class_id", "student_id", "ts", "ts_utc", "request_id", "is_present")
-           .join(stored, ["class_id", "student_id"], "left"))
-    before = F.when(F.row_number().over(w) == 1, F.col("stored_present")).otherwise(F.lag("is_present").over(w))
-    return seq.withColumn("was_present", before).drop("stored_present")
-
-
-def attended_increments(t: Tables, accepted: DataFrame) -> DataFrame:
-    """student_id -> number of accepted marks that turned a pair present."""
-    turned = (F.col("is_present") == F.lit(True)) & ~F.coalesce("was_present", F.lit(False))
-    return (mark_changes(t, accepted).where(turned).groupBy("student_id")
-            .agg(F.count(F.lit(1)).alias("n"), F.max("ts_utc").alias("at")))
+    """The change feed of accepted marks: op, the attendance row before (null: none) and after each, request_id and ts."""
+    columns = t["attendance"].columns
+    stored = stored_marks(t).select("class_id", "student_id", F.struct(*columns).alias("stored"))
+    order = Window.partitionBy("class_id", "student_id").orderBy("ts", "request_id")
+    first = {c: F.first(c).over(order) for c in ("request_id", "ts_utc")}
+    after = {"class_id": F.col("class_id"), "student_id": F.col("student_id"), "is_present": F.col("is_present"), "check_in_time": F.col("ts_utc"),
+             "id": F.coalesce("stored.id", new_id("attendance", first["request_id"])), "created_at": F.coalesce("stored.created_at", first["ts_utc"])}
+    rows = (accepted.select("class_id", "student_id", "ts", "ts_utc", "request_id", "is_present").join(stored, ["class_id", "student_id"], "left")
+            .withColumn("new", F.struct(*[after.get(c, F.col(f"stored.{c}")).alias(c) for c in columns])))
+    old = F.when(F.row_number().over(order) == 1, F.col("stored")).otherwise(F.lag("new").over(order))
+    return (rows.withColumn("old", old)
+            .select(F.when(F.col("old").isNull(), "INSERT").otherwise("UPDATE").alias("op"), "old", "new", "request_id", F.col("ts_utc").alias("ts")))
+
+
+def attended_increments(changes: DataFrame) -> DataFrame:
+    """student_id -> number of changes that turned a (class, student) pair present."""
+    turned = F.col("new.is_present") & ~F.coalesce("old.is_present", F.lit(False))
+    return changes.where(turned).groupBy("new.student_id").agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("at"))
 
 
 def attendance_marks(t: Tables, clock_rows: DataFrame | None = None) -> ChangeResult:
@@ -112,7 +116,7 @@ def attendance_marks(t: Tables, clock_rows: DataFrame | None = None) -> ChangeRe
     decided = materialize(decide_marks(t, clock_rows))
     accepted = decided.where(F.col("decision") == "marked")
     attendance = merge_marks(t, accepted)
-    students = add_to_counter(t["students"], attended_increments(t, accepted), "student_id",
-                              "attended_classes")
+    changes = materialize(mark_changes(t, accepted))
+    students = add_to_counter(t["students"], attended_increments(changes), "student_id", "attended_classes")
     return ChangeResult(decided.select("request_id", "class_id", "student_id", "decision"),
-                        {"attendance": attendance, "students": students})
+                        {"attendance": attendance, "students": students}, {"attendance": changes})

@@ -74,10 +74,10 @@ def media_audit(t: Tables, files: DataFrame) -> DataFrame:
     orphans = f.where(F.col("_ref").isNull()).select(
         "path", F.lit("orphaned").alias("finding"), F.lit(None).cast("string").alias("referenced_by"),
         "size", "content_type")
-    referenced = refs.join(files.select("path", "size", "content_type"), "path", "left")
-    missing = referenced.where(F.col("size").isNull()).select(
+    referenced = refs.join(files.select("path", "size", "content_type", F.lit(True).alias("_stored")), "path", "left")
+    missing = referenced.where(F.col("_stored").isNull()).select(
         "path", F.lit("missing").alias("finding"), "referenced_by", "size", "content_type")
-    present = referenced.where(F.col("size").isNotNull())
+    present = referenced.where(F.col("_stored"))
     wrong = present.where(~F.coalesce(F.col("content_type").startswith("image/"), F.lit(False))).select(
         "path", F.lit("wrong_type").alias("finding"), "referenced_by", "size", "content_type")
     large = present.where(F.col("size") > MAX_UPLOAD_BYTES).select(

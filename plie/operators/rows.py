@@ -115,7 +115,7 @@ def patch_rows(t: Tables, table: str, patches: DataFrame) -> ChangeResult:
     if table == "classes" and "group_id" in fields:
         changed = (merged.where(F.col("_new_group_id").isNotNull()
                                 & ~F.col("_new_group_id").eqNullSafe(F.col("group_id")))
-                   .select("id", F.col("_new_group_id").alias("group_id")))
+                   .select("id", F.col("_new_group_id").alias("group_id"), F.col("_at").alias("at")))
         enrolled = auto_enroll_groups(t.replace(classes=patched), changed)
         tables.update(enrolled.tables)
     return ChangeResult(decided.select("request_id", "id", "decision"), tables)

@@ -33,10 +33,10 @@ def _t(spark: SparkSession, source: str) -> Tables:
 
 
 def write_changes(spark: SparkSession, purpose: str, change: ChangeResult, returned: str = "decisions") -> DataFrame:
-    """Writes the tables that a change batch made, and its decisions, as a new version in the
-    shared work folder, and returns one of them as read back. The input version stays as it is."""
+    """Writes the tables that a change batch made, its decisions, and its change feed (``<table>_changes``) as a new
+    version in the shared work folder, and returns one of them as read back. The input version stays as it is."""
     version = new_work_dir(spark, purpose)
-    write_snapshot({"decisions": change.decisions, **change.tables}, version)
+    write_snapshot({"decisions": change.decisions, **change.tables, **{f"{name}_changes": feed for name, feed in change.changes.items()}}, version)
     return spark.read.parquet(os.path.join(version, f"{returned}.parquet"))
 
 
@@ -319,7 +319,7 @@ def snapshot_ingest(spark: SparkSession, source: str, target: str | None = None)
 def group_auto_enrolment(spark: SparkSession, source: str) -> DataFrame:
     """Every class with a group counts as just linked to it."""
     t = _t(spark, source)
-    return write_changes(spark, "group-enrolments", deletions.auto_enroll_groups(t, t["classes"].select("id", "group_id")))
+    return write_changes(spark, "group-enrolments", deletions.auto_enroll_groups(t, t["classes"].select("id", "group_id", F.col("updated_at").alias("at"))))
 
 
 def class_deletions(spark: SparkSession, source: str) -> DataFrame:
@@ -451,8 +451,7 @@ def enrolment_change_counters(spark: SparkSession, source: str) -> DataFrame:
     """Class seat and student enrolment counters after the group join/leave batch,
     recomputed from its enrolment change log with the stored triggers' arithmetic."""
     t = _t(spark, source)
-    new_enrollments = groups.group_membership_requests(t).tables["class_enrollments"]
-    return counters.enrolment_change_counters(t, new_enrollments)
+    return counters.enrolment_change_counters(t, groups.group_membership_requests(t).changes["class_enrollments"])
 
 
 def instructor_punctuality(spark: SparkSession, source: str) -> DataFrame:

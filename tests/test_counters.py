@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from plie.operators import counters, deletions, rows
 from plie.operators.groups import group_membership_requests
+from plie.operators.marks import attendance_marks
 from plie.sources.schemas import SCHEMAS
 from plie.sources.snapshot import Tables
 from tests.conftest import data_dir
@@ -54,12 +55,23 @@ def test_change_log_counters_match_group_batch_counters(spark):
     t = Tables(spark, data_dir("sf0.01"))
     res = group_membership_requests(t)
     got = {(r.entity, r.entity_id): r.counter
-           for r in counters.enrolment_change_counters(t, res.tables["class_enrollments"]).collect()}
+           for r in counters.enrolment_change_counters(t, res.changes["class_enrollments"]).collect()}
     classes = {("class", r.id): r.current_students or 0 for r in res.tables["classes"].collect()}
     students = {("student", r.id): r.total_classes or 0 for r in res.tables["students"].collect()}
     assert got == classes | students
 
 
+def test_change_feeds_turn_the_old_tables_into_the_new_ones(spark, sf001):
+    t = Tables(spark, sf001)
+    for name, change in (("group_members", group_membership_requests(t)), ("class_enrollments", group_membership_requests(t)), ("attendance", attendance_marks(t))):
+        feed = change.changes[name]
+        assert feed.where("(op = 'INSERT') != (old IS NULL) OR new IS NULL").isEmpty()
+        final = feed.groupBy("new.id").agg(F.max_by("new", F.struct("ts", "request_id")).alias("row")).select("row.*")
+        table = change.tables[name]
+        assert final.count() > 0 and final.exceptAll(table).isEmpty()
+        assert t[name].join(final, "id", "left_anti").select(*table.columns).unionByName(final).exceptAll(table).isEmpty()
+
+
 def test_set_values_last_wins_and_pay_rate_rules(spark):
     t = _tables(spark, instructors=[_row("instructors", id=1, user_id=1, pay_per_class=Decimal("30.00"))],
                 classes=[_row("classes", id=3, class_name="c", instructor_id=1, class_date=dt.date(2026, 1, 1),
