@@ -21,7 +21,7 @@ from plie.operators.enrolment import ChangeResult
 from plie.plans import request_log
 from plie.sources.export import export_json
 from plie.session import new_work_dir
-from plie.sources.snapshot import write_snapshot
+from plie.sources.snapshot import being_written, write_snapshot
 from plie.streaming import streams
 from plie.sources.snapshot import Tables
 
@@ -36,7 +36,8 @@ def write_changes(spark: SparkSession, purpose: str, change: ChangeResult, retur
     """Writes the tables that a change batch made, its decisions, and its change feed (``<table>_changes``) as a new
     version in the shared work folder, and returns one of them as read back. The input version stays as it is."""
     version = new_work_dir(spark, purpose)
-    write_snapshot({"decisions": change.decisions, **change.tables, **{f"{name}_changes": feed for name, feed in change.changes.items()}}, version)
+    with being_written(spark, version):
+        write_snapshot({"decisions": change.decisions, **change.tables, **{f"{name}_changes": feed for name, feed in change.changes.items()}}, version)
     return spark.read.parquet(os.path.join(version, f"{returned}.parquet"))
 
 
@@ -309,10 +310,11 @@ def snapshot_ingest(spark: SparkSession, source: str, target: str | None = None)
     t = _t(spark, source)
     violations, valid = quality.snapshot_violations(t)
     out = target or new_work_dir(spark, "snapshot")
-    write_snapshot(valid, out)
-    write_snapshot(quality.quarantined_tables(t), os.path.join(out, "_quarantined_rows"))
     quarantine = os.path.join(out, "_quarantine.parquet")
-    violations.write.mode("errorifexists").parquet(quarantine)
+    with being_written(spark, out):
+        write_snapshot(valid, out)
+        write_snapshot(quality.quarantined_tables(t), os.path.join(out, "_quarantined_rows"))
+        violations.write.mode("errorifexists").parquet(quarantine)
     return spark.read.parquet(quarantine)
 
 

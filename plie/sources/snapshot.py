@@ -9,13 +9,17 @@ same session, which is how change batches hand their results on.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plie.sources.schemas import SCHEMAS
 
+# A version folder holds a file of this name until all its tables are written.
+INCOMPLETE = "_INCOMPLETE"
+
 
 def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Typed scan of one table; columns added later read as NULL in older files.
@@ -61,11 +65,14 @@ class Tables(Mapping):
 
     ``source`` is a snapshot folder (or None for purely in-memory tables);
     ``frames`` overrides or adds tables. A table missing from both, or whose
-    file does not exist, reads as empty with its declared schema.
+    file does not exist, reads as empty with its declared schema. A version whose
+    write isn't finished is refused.
     """
 
     def __init__(self, spark: SparkSession, source: str | None = None,
                  frames: Mapping[str, DataFrame] | None = None):
+        if source is not None and path_exists(spark, os.path.join(source, INCOMPLETE)):
+            raise ValueError(f"the write of {source} was stopped before its end")
         self.spark = spark
         self.source = source
         self._frames: dict[str, DataFrame] = dict(frames or {})
@@ -118,9 +125,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
 _exists = path_exists
 
 
+@contextmanager
+def being_written(spark: SparkSession, target: str) -> Iterator[None]:
+    """Marks a version folder as incomplete until everything in this block is written. Without its end, the mark stays."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(target, INCOMPLETE))
+    files = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.create(mark, False).close()
+    yield
+    files.delete(mark, False)
+
+
 def write_snapshot(tables: Mapping[str, DataFrame], target: str,
                    names: Iterable[str] | None = None) -> list[str]:
-    """Persist tables as a new snapshot version folder; never overwrites.
+    """Persist tables as a part of a new snapshot version folder (see ``being_written``); never overwrites.
 
     Each table goes to ``<target>/<name>.parquet``. Writing fails if a table
     already exists there, so an input version is never replaced in place.

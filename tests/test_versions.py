@@ -3,6 +3,7 @@
 import pytest
 
 from plie.session import new_work_dir
+from plie.sources.snapshot import Tables, being_written, write_snapshot
 from plie.sources.versions import VersionStore
 
 
@@ -38,3 +39,17 @@ def test_a_stopped_write_is_never_read(spark, monkeypatch):
             store.commit(1, {"a": newer, "b": newer})
     assert store.latest() == 0 and _rows(store.read("a")) == _rows(store.read("b")) == [(1, "old")]
     assert store.commit(1, {"a": newer, "b": newer}) and _rows(store.read("a")) == [(1, "new")]
+
+
+def test_an_unfinished_snapshot_is_refused(spark):
+    folder = new_work_dir(spark, "unfinished")
+    rows = {"posts": spark.createDataFrame([(1, "u", 1)], "id long, video_url string, created_by long")}
+    with pytest.raises(RuntimeError), being_written(spark, folder):
+        write_snapshot(rows, folder)
+        raise RuntimeError("stopped")
+    with pytest.raises(ValueError):
+        Tables(spark, folder)
+    other = new_work_dir(spark, "finished")
+    with being_written(spark, other):
+        write_snapshot(rows, other)
+    assert Tables(spark, other)["posts"].count() == 1
