@@ -16,7 +16,7 @@ from plie.functions.text import js_trim, normalized_email, utf16_length
 from plie.operators.enrolment import ChangeResult
 from plie.operators.ordering import order_struct
 from plie.session import materialize
-from plie.sources.requests import actor_label, distinct_requests
+from plie.sources.requests import active_then, actor_label, distinct_requests
 from plie.sources.snapshot import Tables
 
 ROLES = ("STUDENT", "INSTRUCTOR", "ADMIN")
@@ -94,13 +94,15 @@ def login_activity(t: Tables) -> ChangeResult:
     attempts = distinct_requests(t, ["login"], ["request_id", F.col("form.email").alias("email"),
                                                 F.col("form.outcome").alias("outcome")])
     users = t["users"]
-    accounts_by_email = users.groupBy("email").agg(F.max(bool_true("is_active")).alias("_active"))
-    decisions = (attempts.join(accounts_by_email, "email", "left")
+    matched = attempts.join(users.select("id", "email", bool_true("is_active").alias("_active"), "created_at"), "email", "left")
+    if t.activity is not None:
+        # In a run over the whole log, an account can't be used before it is made.
+        made = F.coalesce(F.col("created_at") <= F.col("ts_utc"), F.lit(True))
+        matched = active_then(matched.withColumns({c: F.when(made, F.col(c)) for c in ("id", "_active")}), t.activity, "id", "_active")
+    decisions = (matched.groupBy("request_id").agg(F.max("_active").alias("_active"))
                  .select("request_id", F.when(F.col("_active").isNull(), "unknown_account")
                          .when(~F.col("_active"), "inactive_account").otherwise("applied").alias("decision")))
-    active = users.where(F.col("is_active") == F.lit(True)).select("id", "email")
-    per_user = (attempts.join(active, "email")
-                .groupBy("id")
+    per_user = (matched.where("_active").groupBy("id")
                 .agg(F.max(F.when(F.col("outcome") == "ok", F.col("ts_utc"))).alias("ok_at"),
                      F.max(F.when(F.col("outcome") == "bad_password", F.col("ts_utc"))).alias("bad_at"),
                      F.count(F.lit(1)).alias("attempts")))

@@ -37,6 +37,16 @@ def distinct_requests(t: Tables, kinds: Iterable[str] | None = None,
     return r.dropDuplicates(["request_id"]).withColumn("ts_utc", instant_to_utc("ts"))
 
 
+def active_then(reqs: DataFrame, activity: DataFrame | None, user: str, flag: str) -> DataFrame:
+    """``reqs`` (with ts and request_id) with ``flag`` telling whether the account in ``user`` was active at the request, by ``Tables.activity``."""
+    if activity is None:
+        return reqs
+    before = F.size(F.filter("_flips", lambda o: o < F.struct("ts", "request_id")))
+    then = F.when(F.col("_flips").isNull(), F.col(flag)).otherwise(F.col("_stored") != (before % 2 == 1))
+    switched = activity.select(F.col("user_id").alias(user), F.col("stored_active").alias("_stored"), F.col("flips").alias("_flips"))
+    return reqs.join(switched, user, "left").withColumn(flag, then).drop("_stored", "_flips")
+
+
 def actor_label(reqs: DataFrame, t: Tables, roles: Iterable[str] | None = None,
                 policy: Mapping[str, Iterable[str]] | None = None,
                 open_kinds: Iterable[str] = ()) -> DataFrame:
@@ -46,11 +56,11 @@ def actor_label(reqs: DataFrame, t: Tables, roles: Iterable[str] | None = None,
     (``is_active`` not true), 'role_not_allowed', else 'allowed'. Allowed roles
     are ``roles`` for every request, or per kind from ``policy``; kinds in
     ``open_kinds`` need no actor and are always allowed. Accounts are judged
-    as stored in the snapshot.
+    as stored in the snapshot, or as they were then if ``t`` knows their activity.
     """
     users = t["users"].select(F.col("id").alias("user_id"), F.col("is_active").alias("actor_active"),
                               F.col("role").alias("actor_role"), F.lit(True).alias("_known"))
-    joined = reqs.join(users, "user_id", "left")
+    joined = active_then(reqs.join(users, "user_id", "left"), t.activity, "user_id", "actor_active")
     if policy is not None:
         entries = []
         for kind, allowed in policy.items():

@@ -67,14 +67,18 @@ class Tables(Mapping):
     ``frames`` overrides or adds tables. A table missing from both, or whose
     file does not exist, reads as empty with its declared schema. A version whose
     write isn't finished is refused.
+
+    ``activity`` is for runs over a log in which accounts are switched on and off: user_id, stored_active, and
+    the orders of the account's accepted toggles (``flips``, ascending). Checks then see an account as it was at each request.
     """
 
     def __init__(self, spark: SparkSession, source: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None, activity: DataFrame | None = None):
         if source is not None and path_exists(spark, os.path.join(source, INCOMPLETE)):
             raise ValueError(f"the write of {source} was stopped before its end")
         self.spark = spark
         self.source = source
+        self.activity = activity
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -97,7 +101,7 @@ class Tables(Mapping):
         """A new ``Tables`` sharing this one's source, with some tables replaced."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.source, merged)
+        return Tables(self.spark, self.source, merged, self.activity)
 
     def payments(self) -> DataFrame:
         """Payments with re-sent copies (rows equal in ``id``) counted once."""
