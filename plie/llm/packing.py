@@ -1,8 +1,9 @@
 """Pack documents into training windows with their nearest neighbours by words.
 
-Documents are dealt to shards. Each shard holds a BM25 inverted index over token ids. A
-seed document asks it for its best neighbours not used yet, and these fill the seed's window in order
-of score. The document that the window cuts goes on as the seed of the next one.
+The corpus is ordered by each document's rarest tokens that others share, and cut into shards, so documents with
+rare tokens in common meet in one. Each shard holds a BM25 inverted index over token ids, with document
+frequencies of the whole corpus. A seed document asks it for its best neighbours not used yet, and these fill the
+seed's window in order of score. The document that the window cuts goes on as the seed of the next one.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import json
 import os
 import sys
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plie.llm.corpus import packed_size, read_table
+from plie.llm.corpus import packed_size, read_table, store
 
 # Executors get this module's functions with the job and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,20 +29,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 500_000
+# Rarest shared tokens by which documents are ordered.
+KEY_TOKENS = 3
 
 
 class WordTokenizer:
     """Token ids of texts, by a tokenizer that never joins what white space parts.
 
-    Texts are cut at spaces and newlines, and each distinct word is encoded once while it is remembered.
+    Texts are cut at spaces and newlines, and each distinct word is encoded once while it is remembered. Sent as a broadcast
+    variable, a tokenizer serves all tasks of a worker and remembers the words of earlier ones.
     """
 
     def __init__(self, definition: str):
+        self.definition, self.memo = definition, {"": b""}
+
+    @cached_property
+    def tokenizer(self):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.memo = Tokenizer.from_str(definition), {"": b""}
+        return Tokenizer.from_str(self.definition)
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; none for null."""
@@ -63,34 +72,38 @@ class WordTokenizer:
             self.memo.update((w, ids[a:b].tobytes()) for w, a, b in zip(line, ends, ends[1:]))
 
 
+def rarity(spread: np.ndarray, documents: int) -> np.ndarray:
+    """BM25's weight of each token by the number of documents that have it."""
+    return np.log1p((documents - spread + 0.5) / (spread + 0.5))
+
+
 class Index:
-    """BM25 inverted index of a shard's documents."""
+    """BM25 inverted index of a shard's documents; ``weight`` is each token's rarity in the whole corpus."""
 
-    def __init__(self, documents: list[np.ndarray]):
+    def __init__(self, documents: list[np.ndarray], weight: np.ndarray, mean_length: float):
         n, lengths = len(documents), np.array([len(d) for d in documents], np.float64)
         owner = np.repeat(np.arange(n, dtype=np.int64), lengths.astype(np.int64))
         entries, counts = np.unique(np.concatenate(documents).astype(np.int64) * n + owner, return_counts=True)
-        self.terms, self.documents = np.divmod(entries, n)
-        self.starts = np.searchsorted(self.terms, np.arange(int(self.terms[-1]) + 2))
-        spread = np.diff(self.starts)
-        rarity = np.log1p((n - spread + 0.5) / (spread + 0.5))
-        norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / lengths.mean())
-        self.weights = rarity[self.terms] * counts * (SATURATION + 1) / (counts + norm[self.documents])
-        self.rarity, self.size = rarity, n
-
-    def neighbours(self, document: np.ndarray, used: np.ndarray, query_terms: int) -> np.ndarray:
-        """Unused documents by falling score for the document's rarest terms; ties to the earlier."""
+        terms, self.documents = np.divmod(entries, n)
+        self.starts = np.searchsorted(terms, np.arange(len(weight) + 1))
+        norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / mean_length)
+        self.weights = weight[terms] * counts * (SATURATION + 1) / (counts + norm[self.documents])
+        self.size = n
+
+    def neighbours(self, document: np.ndarray, used: np.ndarray) -> np.ndarray:
+        """Unused documents that share a token, by falling score for all of the document's tokens; ties to the earlier."""
         terms = np.unique(document)
-        terms = terms[np.argsort(-self.rarity[terms], kind="stable")[:query_terms]]
-        rows = np.concatenate([np.arange(self.starts[t], self.starts[t + 1]) for t in terms])
-        rows = rows[~used[self.documents[rows]]]
-        found, place = np.unique(self.documents[rows], return_inverse=True)
-        return found[np.argsort(-np.bincount(place, self.weights[rows], len(found)), kind="stable")]
+        starts, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        rows = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        scores = np.bincount(self.documents[rows], self.weights[rows], self.size)
+        scores[used] = 0
+        found = np.flatnonzero(scores > 0)
+        return found[np.argsort(-scores[found], kind="stable")]
 
 
-def fill_order(documents: list[np.ndarray], window: int, room: int, query_terms: int) -> Iterator[int]:
+def fill_order(documents: list[np.ndarray], window: int, room: int, weight: np.ndarray, mean_length: float) -> Iterator[int]:
     """The order in which a shard's documents are laid end to end; ``room``: what is left of the open window."""
-    index, used, first_free = Index(documents), np.zeros(len(documents), bool), 0
+    index, used, first_free = Index(documents, weight, mean_length), np.zeros(len(documents), bool), 0
     company = iter(())
     while True:
         i = next(company, None)
@@ -105,13 +118,51 @@ def fill_order(documents: list[np.ndarray], window: int, room: int, query_terms:
         yield int(i)
         room -= len(documents[i])
         if alone or room <= 0:  # a new seed, or the cut document that goes on as one
-            company = iter(index.neighbours(documents[i], used, query_terms))
+            company = iter(index.neighbours(documents[i], used))
         if room <= 0:
             room = window - (-room % window)
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096, shard_tokens: int = 2_000_000,
-         query_terms: int = 24, shards: int | None = None) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """(doc_id, ids) of each row, stored; ids end with ``end_id``."""
+    with open(tokenizer, encoding="utf-8") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(WordTokenizer(json.dumps(json.load(file))))
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words, end = shared.value, np.array([end_id], "<u4").tobytes()
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                part = batch.iloc[at:at + 200]
+                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "ids": [ids + end for ids in words.ids(part["text"].tolist())]})
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    found = store(rows.mapInPandas(encode, "doc_id long, ids binary"), "token-ids")
+    shared.destroy()
+    return found
+
+
+def token_spread(documents: DataFrame) -> tuple[np.ndarray, int, float]:
+    """In how many documents each token occurs, the number of documents, and their mean length."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        spread, n = np.zeros(1, np.int64), 0
+        for batch in batches:
+            for ids in batch["ids"]:
+                own = np.bincount(np.unique(np.frombuffer(ids, "<u4")))
+                if len(own) > len(spread):
+                    spread = np.pad(spread, (0, len(own) - len(spread)))
+                spread[:len(own)] += own
+        token = np.flatnonzero(spread)
+        yield pd.DataFrame({"token": token, "n": spread[token]})
+
+    # One row for each token of the vocabulary at most.
+    found = documents.select("ids").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    spread = np.zeros(int(found["token"].max() if len(found) else 0) + 1, np.int64)
+    spread[found["token"]] = found["n"]
+    rows, length = documents.agg(F.count("*"), F.avg(F.octet_length("ids") / 4)).first()
+    return spread, rows, length or 1.0
+
+
+def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096, shard_tokens: int = 2_000_000, shards: int | None = None) -> DataFrame:
     """Cuts all documents into pieces and lays these into sequences of at most ``window`` tokens.
 
     ``docs`` needs doc_id and text; ``tokenizer`` is the path of a tokenizer file whose words
@@ -121,19 +172,28 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096, s
 
     All sequences of a shuffle partition are full but for its last tokens, which get sequences
     of falling powers of two, so nothing needs padding. ``shard_tokens`` bounds the memory of an index:
-    a partition is indexed in shards of about that size. Rows that share a
-    doc_id are packed as documents of their own. The result depends on the rows, not on their order.
+    a partition is indexed in shards of about that size. Neighbours come from a document's own shard; which documents these are follows
+    from the tokens they share. Rows that share a doc_id are packed as documents of their own.
     """
-    with open(tokenizer, encoding="utf-8") as file:
-        definition = json.dumps(json.load(file))
+    documents = tokenized(docs, tokenizer, end_id)
+    spread, total, mean_length = token_spread(documents)
+    weight = rarity(spread, total)
+
+    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = np.full((len(batch), KEY_TOKENS), -1, np.int64)
+            for row, ids in enumerate(batch["ids"]):
+                own = np.unique(np.frombuffer(ids, "<u4"))
+                own = own[spread[own] > 1]
+                own = own[np.lexsort((own, spread[own]))[:KEY_TOKENS]]
+                keys[row, :len(own)] = own
+            yield batch.assign(key=list(keys))
 
     def lay(shard: list[tuple[int, np.ndarray]], room: int) -> Iterator[tuple[int, np.ndarray]]:
         if shard:
-            yield from (shard[i] for i in fill_order([ids for _, ids in shard], window, room, query_terms))
+            yield from (shard[i] for i in fill_order([ids for _, ids in shard], window, room, weight, mean_length))
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokenizer(definition)
-        end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         rows, offset, shard, held = [], 0, [], 0
 
@@ -156,11 +216,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096, s
             return pd.DataFrame(out, columns=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]).astype({"doc_id": "Int64"})
 
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.iloc[at:at + 200]
-                for doc_id, ids in zip(part["doc_id"], words.ids(part["text"].tolist())):
-                    shard.append((None if pd.isna(doc_id) else int(doc_id), np.frombuffer(ids + end, "<u4")))
-                    held += len(shard[-1][1])
+            for doc_id, ids in zip(batch["doc_id"], batch["ids"]):
+                shard.append((None if pd.isna(doc_id) else int(doc_id), np.frombuffer(ids, "<u4")))
+                held += len(shard[-1][1])
                 if held >= shard_tokens:
                     cut(lay(shard, window - offset))
                     shard, held = [], 0
@@ -171,8 +229,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096, s
         yield done(True)
 
     shards = shards or packed_size(docs)
-    dealt = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return dealt.repartition(shards, F.xxhash64("doc_id")).sortWithinPartitions("doc_id").mapInPandas(pieces, PIECES)
+    # The checksum splits large groups of documents with equal keys.
+    order = ["key", F.xxhash64("doc_id", "ids")]
+    dealt = documents.mapInPandas(keyed, "doc_id long, ids binary, key array<long>").repartitionByRange(shards, *order)
+    return dealt.sortWithinPartitions(*order).drop("key").mapInPandas(pieces, PIECES)
 
 
 def _powers_of_two(pieces: list[list], length: int, sequence: int) -> list[list]:

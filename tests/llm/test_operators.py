@@ -188,6 +188,41 @@ def test_packing_is_an_exact_round_trip(docs, rows, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_packing_finds_neighbours_across_the_corpus(spark):
+    """Made-up topics of a few rare words each, spread over all rows: windows hold documents of one topic."""
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = sorted(w for w in Tokenizer.from_file(path).get_vocab() if w.isascii() and w.isalpha() and len(w) > 6)
+    g = random.Random(12)
+    common, *topics = (g.sample(whole, n) for n in [300] + [12] * 40)
+    data = [(i, " ".join(g.choices(topics[i % 40], k=20) + g.choices(common, k=20))) for i in range(400)]
+    docs = spark.createDataFrame(data, "doc_id long, text string").repartition(4)
+    together = defaultdict(set)
+    for p in packing.pack(docs, path, window=256, shards=4).collect():
+        together[p.sequence_id].add(p.doc_id)
+    near = [(a % 40 == b % 40) for own in together.values() for a in own for b in own if a < b]
+    # By chance, one pair in forty would match.
+    assert sum(near) / len(near) > 0.25
+
+
+def test_neighbours_equal_plain_bm25():
+    g = np.random.default_rng(2)
+    documents = [g.zipf(1.5, g.integers(1, 80)) % 300 for _ in range(60)]
+    spread = np.bincount(np.concatenate([np.unique(d) for d in documents]), minlength=300)
+    weight, mean = packing.rarity(spread, 60), np.mean([len(d) for d in documents])
+    index, used = packing.Index(documents, weight, mean), np.zeros(60, bool)
+    used[[3, 5]] = True
+    for query in documents[:10]:
+        scores = {}
+        for i, d in enumerate(documents):
+            shared = set(query.tolist()) & set(d.tolist())
+            if shared and not used[i]:
+                tf = {t: int((d == t).sum()) for t in shared}
+                scores[i] = sum(math.log(1 + (60 - spread[t] + 0.5) / (spread[t] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(d) / mean)) for t, n in tf.items())
+        got = index.neighbours(query, used).tolist()
+        assert set(got) == set(scores) and all(scores[a] >= scores[b] - 1e-9 for a, b in zip(got, got[1:]))
+
+
 def test_fingerprints_tell_edits_from_other_texts(docs, rows, empty):
     got = sorted(rare_features.fingerprints(docs).collect(), key=lambda r: r.doc_id)
     texts = [r[1] or "" for r in rows]
