@@ -42,7 +42,7 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
-        self.definition, self.memo = definition, {"": b""}
+        self.definition, self.memo, self.older = definition, {"": b""}, {}
 
     @cached_property
     def tokenizer(self):
@@ -55,9 +55,14 @@ class WordTokenizer:
         """Little-endian unsigned 32-bit ids of each text; none for null."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         new = list(set(chain.from_iterable(split)).difference(self.memo))
-        if len(self.memo) + len(new) > MEMO_WORDS:
-            self.memo = {"": b""}
+        if len(self.memo) + len(new) > MEMO_WORDS // 2:
+            # Words met since the last change of generation stay known, so common ones are never forgotten.
+            self.memo, self.older = {"": b""}, self.memo
             new = list(set(chain.from_iterable(split)).difference(self.memo))
+        known = [w for w in new if w in self.older]
+        if known:
+            self.memo.update((w, self.older[w]) for w in known)
+            new = [w for w in new if w not in self.older]
         for at in range(0, len(new), 50_000):
             self._learn(new[at:at + 50_000])
         return [b"".join(map(self.memo.__getitem__, words)) for words in split]
@@ -123,43 +128,37 @@ def fill_order(documents: list[np.ndarray], window: int, room: int, weight: np.n
             room = window - (-room % window)
 
 
-def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """(doc_id, ids) of each row, stored; ids end with ``end_id``."""
+def counted(found: list[np.ndarray]) -> np.ndarray:
+    """How many of the arrays hold each token."""
+    return np.bincount(np.concatenate([np.unique(ids) for ids in found])) if found else np.zeros(0, np.int64)
+
+
+def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> tuple[DataFrame, np.ndarray]:
+    """(doc_id, ids) of each row, stored, and in how many rows each token occurs. ids end with ``end_id``."""
     with open(tokenizer, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(WordTokenizer(json.dumps(json.load(file))))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = shared.value, np.array([end_id], "<u4").tobytes()
+        words, end, spread = shared.value, np.array([end_id], "<u4").tobytes(), np.zeros(1, np.int64)
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at:at + 200]
-                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "ids": [ids + end for ids in words.ids(part["text"].tolist())]})
+                found = [ids + end for ids in words.ids(part["text"].tolist())]
+                own = counted([np.frombuffer(ids, "<u4") for ids in found])
+                spread = np.pad(spread, (0, max(0, len(own) - len(spread))))
+                spread[:len(own)] += own
+                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "ids": found, "spread": None})
+        # One more row for each task: the counts of its tokens.
+        yield pd.DataFrame({"doc_id": pd.array([None], "Int64"), "ids": [None], "spread": [spread]})
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = store(rows.mapInPandas(encode, "doc_id long, ids binary"), "token-ids")
+    found = store(rows.mapInPandas(encode, "doc_id long, ids binary, spread array<long>"), "token-ids")
     shared.destroy()
-    return found
-
-
-def token_spread(documents: DataFrame) -> tuple[np.ndarray, int, float]:
-    """In how many documents each token occurs, the number of documents, and their mean length."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        spread, n = np.zeros(1, np.int64), 0
-        for batch in batches:
-            for ids in batch["ids"]:
-                own = np.bincount(np.unique(np.frombuffer(ids, "<u4")))
-                if len(own) > len(spread):
-                    spread = np.pad(spread, (0, len(own) - len(spread)))
-                spread[:len(own)] += own
-        token = np.flatnonzero(spread)
-        yield pd.DataFrame({"token": token, "n": spread[token]})
-
     # One row for each token of the vocabulary at most.
-    found = documents.select("ids").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
-    spread = np.zeros(int(found["token"].max() if len(found) else 0) + 1, np.int64)
-    spread[found["token"]] = found["n"]
-    rows, length = documents.agg(F.count("*"), F.avg(F.octet_length("ids") / 4)).first()
-    return spread, rows, length or 1.0
+    counts = found.where("spread IS NOT NULL").select(F.posexplode("spread").alias("token", "n")).groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    spread = np.zeros(int(counts["token"].max() if len(counts) else 0) + 1, np.int64)
+    spread[counts["token"]] = counts["n"]
+    return found.where("ids IS NOT NULL").select("doc_id", "ids"), spread
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096, shard_tokens: int = 2_000_000, shards: int | None = None) -> DataFrame:
@@ -175,8 +174,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096, s
     a partition is indexed in shards of about that size. Neighbours come from a document's own shard; which documents these are follows
     from the tokens they share. Rows that share a doc_id are packed as documents of their own.
     """
-    documents = tokenized(docs, tokenizer, end_id)
-    spread, total, mean_length = token_spread(documents)
+    documents, spread = tokenized(docs, tokenizer, end_id)
+    total, mean_length = documents.agg(F.count("*"), F.avg(F.octet_length("ids") / 4)).first()
     weight = rarity(spread, total)
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
