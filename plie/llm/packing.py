@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-MEMO_WORDS = 500_000
+MEMO_WORDS = 300_000
 # Rarest shared tokens by which documents are ordered.
 KEY_TOKENS = 3
 
@@ -161,7 +161,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> tuple[DataFrame,
     return found.where("ids IS NOT NULL").select("doc_id", "ids"), spread
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096, shard_tokens: int = 2_000_000, shards: int | None = None) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096, shard_tokens: int = 1_000_000, shards: int | None = None) -> DataFrame:
     """Cuts all documents into pieces and lays these into sequences of at most ``window`` tokens.
 
     ``docs`` needs doc_id and text; ``tokenizer`` is the path of a tokenizer file whose words
