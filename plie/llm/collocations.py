@@ -246,10 +246,10 @@ def longer_phrases(texts: DataFrame, levels: list[Level], least: int, bands: int
     row and col are the ranks of the phrase less its last word and of that word, null if one has none.
     """
     spark, n = texts.sparkSession, len(levels)
-    shared = spark.sparkContext.broadcast(levels)
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(levels))
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        levels = shared.value
+        levels = cloudpickle.loads(shared.value)
         codes: dict[str, list[np.ndarray]] = defaultdict(list)
         plain: dict[str, Counter] = defaultdict(Counter)
 
@@ -282,7 +282,7 @@ def longer_phrases(texts: DataFrame, levels: list[Level], least: int, bands: int
         yield taken()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        levels, key, plain = shared.value, None, Counter()
+        levels, key, plain = cloudpickle.loads(shared.value), None, Counter()
         rows = ((r.lang, r.tile, r.cells, r.counts) for batch in batches for r in batch.itertuples())
         row = next(rows, None)
 

@@ -12,7 +12,6 @@ import json
 import os
 import sys
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -37,19 +36,17 @@ KEY_TOKENS = 3
 class WordTokenizer:
     """Token ids of texts, by a tokenizer that never joins what white space parts.
 
-    Texts are cut at spaces and newlines, and each distinct word is encoded once while it is remembered. Sent as a broadcast
-    variable, a tokenizer serves all tasks of a worker and remembers the words of earlier ones.
+    Texts are cut at spaces and newlines, and each distinct word is encoded once while it is remembered. ``kept`` holds the tokenizer's definition and, from
+    then on, all that it has learnt: as a broadcast variable it serves all tasks of a worker.
     """
 
-    def __init__(self, definition: str):
-        self.definition, self.memo, self.older = definition, {"": b""}, {}
+    def __init__(self, kept: dict):
+        if "tokenizer" not in kept:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            from tokenizers import Tokenizer
 
-    @cached_property
-    def tokenizer(self):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        return Tokenizer.from_str(self.definition)
+            kept |= {"tokenizer": Tokenizer.from_str(kept["definition"]), "words": ({"": b""}, {})}
+        self.kept, self.tokenizer, (self.memo, self.older) = kept, kept["tokenizer"], kept["words"]
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; none for null."""
@@ -57,7 +54,7 @@ class WordTokenizer:
         new = list(set(chain.from_iterable(split)).difference(self.memo))
         if len(self.memo) + len(new) > MEMO_WORDS // 2:
             # Words met since the last change of generation stay known, so common ones are never forgotten.
-            self.memo, self.older = {"": b""}, self.memo
+            self.memo, self.older = self.kept["words"] = {"": b""}, self.memo
             new = list(set(chain.from_iterable(split)).difference(self.memo))
         known = [w for w in new if w in self.older]
         if known:
@@ -136,10 +133,10 @@ def counted(found: list[np.ndarray]) -> np.ndarray:
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> tuple[DataFrame, np.ndarray]:
     """(doc_id, ids) of each row, stored, and in how many rows each token occurs. ids end with ``end_id``."""
     with open(tokenizer, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(WordTokenizer(json.dumps(json.load(file))))
+        shared = docs.sparkSession.sparkContext.broadcast({"definition": json.dumps(json.load(file))})
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end, spread = shared.value, np.array([end_id], "<u4").tobytes(), np.zeros(1, np.int64)
+        words, end, spread = WordTokenizer(shared.value), np.array([end_id], "<u4").tobytes(), np.zeros(1, np.int64)
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at:at + 200]

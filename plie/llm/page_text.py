@@ -11,9 +11,8 @@ import html
 import re
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -53,6 +52,10 @@ OWN_HEADER = frozenset("entry post article content story title section".split())
 COMMENT_WORDS = frozenset("comment comments commentlist disqus respond replies".split())
 
 
+# What a task has worked out about kinds of elements, and about steps in the style tree.
+MEMORY: tuple[dict, dict] = {}, {}
+
+
 @dataclass
 class Page:
     """The elements of a page in order, each with its parent, path, and marks; and its text and block bounds, each with its element."""
@@ -64,7 +67,15 @@ class Page:
     texts: list[tuple[int, str | None]] = field(default_factory=list)
 
 
-@lru_cache(1 << 16)
+def remembered(memory: dict, make: Callable, *key):
+    """``make(*key)``, computed once while ``memory`` holds it."""
+    if key not in memory:
+        if len(memory) > 1 << 16:
+            memory.clear()
+        memory[key] = make(*key)
+    return memory[key]
+
+
 def described(tag: str, attributes: str) -> tuple[str, str]:
     """An element's name in the style tree (tag and class, or id, without long numbers), and its mark: ``main``, ``article``, ``noise``, ``comment`` or none."""
     found = {name.lower(): html.unescape(a or b or c) for name, a, b, c in reversed(ATTRIBUTE.findall(attributes))}
@@ -82,7 +93,6 @@ def described(tag: str, attributes: str) -> tuple[str, str]:
     return f"{tag}.{re.sub('[0-9]{3,}', '', found.get('class') or found.get('id', ''))}", mark
 
 
-@lru_cache(1 << 16)
 def step(path: int, name: str) -> int:
     return xxh64_intdigest(name, path) >> 1
 
@@ -90,6 +100,7 @@ def step(path: int, name: str) -> int:
 def parse(source: str) -> Page:
     """The elements and texts of a page; missing end tags are made up for as browsers do."""
     page, at = Page(), 0
+    kinds, steps = MEMORY
     tags, texts, open_ = page.tags, page.texts, [0]
     while token := TOKEN.search(source, at):
         if token.start() > at:
@@ -122,10 +133,10 @@ def parse(source: str) -> Page:
                     del open_[depth:]
                 elif other in within if within else other not in INLINE:
                     break
-        name, mark = described(tag, attributes if ATTRIBUTE.search(attributes) else "")
+        name, mark = remembered(kinds, described, tag, attributes if ATTRIBUTE.search(attributes) else "")
         page.parents.append(open_[-1])
         tags.append(tag)
-        page.paths.append(step(page.paths[open_[-1]], name))
+        page.paths.append(remembered(steps, step, page.paths[open_[-1]], name))
         page.marks.append(mark)
         open_.append(len(tags) - 1)
     if at < len(source):
