@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 import sys
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,49 +30,62 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 MEMO_WORDS = 300_000
+# Western letters, then marks other than the apostrophe, which can start a part such as 's.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+# Byte-level tokenizers write a byte that isn't printable in Latin-1 as a letter from U+0100 on.
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 # Rarest shared tokens by which documents are ordered.
 KEY_TOKENS = 3
 
 
-class WordTokenizer:
-    """Token ids of texts, by a tokenizer that never joins what white space parts.
+class WordTokenizer(dict):
+    """Token ids of words, as little-endian unsigned 32-bit numbers, for a tokenizer that never joins what white space parts.
 
-    Texts are cut at spaces and newlines, and each distinct word is encoded once while it is remembered. ``kept`` holds the tokenizer's definition and, from
-    then on, all that it has learnt: as a broadcast variable it serves all tasks of a worker.
+    A word is encoded when it is first asked for. Words met since the last change of generation stay known, so common
+    ones are never forgotten.
     """
 
-    def __init__(self, kept: dict):
-        if "tokenizer" not in kept:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            from tokenizers import Tokenizer
-
-            kept |= {"tokenizer": Tokenizer.from_str(kept["definition"]), "words": ({"": b""}, {})}
-        self.kept, self.tokenizer, (self.memo, self.older) = kept, kept["tokenizer"], kept["words"]
-
-    def ids(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text; none for null."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.memo))
-        if len(self.memo) + len(new) > MEMO_WORDS // 2:
-            # Words met since the last change of generation stay known, so common ones are never forgotten.
-            self.memo, self.older = self.kept["words"] = {"": b""}, self.memo
-            new = list(set(chain.from_iterable(split)).difference(self.memo))
-        known = [w for w in new if w in self.older]
-        if known:
-            self.memo.update((w, self.older[w]) for w in known)
-            new = [w for w in new if w not in self.older]
-        for at in range(0, len(new), 50_000):
-            self._learn(new[at:at + 50_000])
-        return [b"".join(map(self.memo.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encodes words in lines of many; a token belongs to the word in which it starts."""
-        lines = [words[at:at + 500] for at in range(0, len(words), 500)]
-        for line, encoding in zip(lines, self.tokenizer.encode_batch([" ".join(line) for line in lines], add_special_tokens=False)):
-            starts = np.cumsum([0] + [len(w) + 1 for w in line[:-1]])
-            owner = np.searchsorted(starts, [start for start, _ in encoding.offsets], "right")
-            ids, ends = np.array(encoding.ids, "<u4"), np.cumsum(np.bincount(owner, minlength=len(line) + 1))
-            self.memo.update((w, ids[a:b].tobytes()) for w, a, b in zip(line, ends, ends[1:]))
+    def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer, self.older, self.plain = Tokenizer.from_str(definition), {}, parts_letters_from_marks(json.loads(definition))
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= MEMO_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
+        ids = self.older.get(word)
+        if ids is None:
+            found = self._encode(word)
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[word] = ids
+        return ids
+
+    def _encode(self, word: str) -> list[int]:
+        plain = self.plain and PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        letters, marks = plain.groups()
+        letters = letters.lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [token.id for part in (letters, marks) if part for token in self.model.tokenize(part)]
+
+    def ids(self, text: str | None) -> bytes:
+        """The ids of a text; none for null."""
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+
+
+def parts_letters_from_marks(definition: dict) -> bool:
+    """Whether a tokenizer lower-cases words, cuts them between letters and marks, and gives the parts to its model as bytes."""
+    normal, cuts = definition.get("normalizer") or {}, definition.get("pre_tokenizer") or {}
+    steps = cuts.get("pretokenizers", [])
+    return ([n["type"] for n in normal.get("normalizers", [])] == ["NFC", "Replace", "Lowercase"] and normal["normalizers"][1]["pattern"] == {"Regex": r"\s+"}
+            and [c["type"] for c in steps] == ["Split", "ByteLevel"] and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"]
+            and steps[0]["pattern"].get("Regex", "").endswith(r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"))
 
 
 def rarity(spread: np.ndarray, documents: int) -> np.ndarray:
@@ -136,11 +150,15 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> tuple[DataFrame,
         shared = docs.sparkSession.sparkContext.broadcast({"definition": json.dumps(json.load(file))})
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end, spread = WordTokenizer(shared.value), np.array([end_id], "<u4").tobytes(), np.zeros(1, np.int64)
+        # The broadcast object serves all tasks of a worker, so it keeps what they have learnt.
+        kept = shared.value
+        if "words" not in kept:
+            kept["words"] = WordTokenizer(kept["definition"])
+        words, end, spread = kept["words"], np.array([end_id], "<u4").tobytes(), np.zeros(1, np.int64)
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at:at + 200]
-                found = [ids + end for ids in words.ids(part["text"].tolist())]
+                found = [words.ids(text) + end for text in part["text"].tolist()]
                 own = counted([np.frombuffer(ids, "<u4") for ids in found])
                 spread = np.pad(spread, (0, max(0, len(own) - len(spread))))
                 spread[:len(own)] += own
@@ -174,15 +192,24 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = 4096, s
     documents, spread = tokenized(docs, tokenizer, end_id)
     total, mean_length = documents.agg(F.count("*"), F.avg(F.octet_length("ids") / 4)).first()
     weight = rarity(spread, total)
+    # Tokens by falling rarity; those of a single document come last and don't count.
+    by_rarity = np.lexsort((np.arange(len(spread)), spread, spread < 2))
+    place = np.empty(len(spread), np.int64)
+    place[by_rarity] = np.arange(len(spread))
+    shared_tokens = int((spread > 1).sum())
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys = np.full((len(batch), KEY_TOKENS), -1, np.int64)
             for row, ids in enumerate(batch["ids"]):
-                own = np.unique(np.frombuffer(ids, "<u4"))
-                own = own[spread[own] > 1]
-                own = own[np.lexsort((own, spread[own]))[:KEY_TOKENS]]
-                keys[row, :len(own)] = own
+                left = place[np.frombuffer(ids, "<u4")]
+                left = left[left < shared_tokens]
+                for n in range(KEY_TOKENS):
+                    if not len(left):
+                        break
+                    rarest = left.min()
+                    keys[row, n] = by_rarity[rarest]
+                    left = left[left > rarest]
             yield batch.assign(key=list(keys))
 
     def lay(shard: list[tuple[int, np.ndarray]], room: int) -> Iterator[tuple[int, np.ndarray]]:
