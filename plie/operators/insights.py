@@ -139,27 +139,37 @@ GROUP BY f, m
 """
 
 
+def timed_classes(t: Tables) -> DataFrame:
+    """class_id, instructor_id, class_date, status, start and end (seconds of local time) of the classes that take up time.
+
+    Cancelled classes and those without a valid start, date or length are left out; a missing length is an hour.
+    """
+    time = F.split("class_time", ":")
+    start = (F.unix_date("class_date").cast("long") * 86400 + time[0].cast("int") * 3600 + time[1].cast("int") * 60 + time[2].cast("int"))
+    return (t["classes"].where(F.coalesce("status", F.lit("")) != "cancelled").where(F.col("class_time").rlike(CLOCK_TIME))
+            .withColumn("minutes", F.coalesce("duration_minutes", F.lit(60)).cast("long")).where("minutes > 0 and class_date is not null")
+            .select(F.col("id").alias("class_id"), "instructor_id", "class_date", "status", start.alias("start"), (start + F.col("minutes") * 60).alias("end")))
+
+
+def hours_between(start: str, end: str) -> F.Column:
+    """The hours that a span of seconds touches, numbered."""
+    return F.sequence(F.expr(f"({start}) div 3600"), F.expr(f"({end} - 1) div 3600"))
+
+
 def schedule_conflicts(t: Tables) -> DataFrame:
     """Overlapping classes that share an instructor or an actively enrolled student, with the seconds of overlap.
 
     Two classes meet only in the hour in which the later one starts, so a busy person's classes
     spread over many small groups, and each pair is found once.
     """
-    time = F.split("class_time", ":")
-    start = (F.unix_date("class_date").cast("long") * 86400 + time[0].cast("int") * 3600 + time[1].cast("int") * 60 + time[2].cast("int"))
-    classes = (t["classes"].where(F.coalesce("status", F.lit("")) != "cancelled").where(F.col("class_time").rlike(CLOCK_TIME))
-               .withColumn("minutes", F.coalesce("duration_minutes", F.lit(60)).cast("long")).where("minutes > 0 and class_date is not null")
-               .select(F.col("id").alias("class_id"), "instructor_id", start.alias("start"), (start + F.col("minutes") * 60).alias("end")))
+    classes = timed_classes(t)
     enrolled = t["class_enrollments"].where(F.col("status") == "active").select("class_id", "student_id").distinct()
     held = (classes.select(F.lit("instructor").alias("entity"), F.col("instructor_id").alias("entity_id"), "class_id", "start", "end")
             .unionByName(classes.join(enrolled, "class_id").select(F.lit("student").alias("entity"), F.col("student_id").alias("entity_id"),
                                                                    "class_id", "start", "end")))
 
-    def hour(second: str) -> F.Column:
-        return F.expr(f"({second}) div 3600")
-
-    later = held.withColumn("hour", hour("start"))
-    running = held.select("entity", "entity_id", F.explode(F.sequence(hour("start"), hour("end - 1"))).alias("hour"),
+    later = held.withColumn("hour", F.expr("start div 3600"))
+    running = held.select("entity", "entity_id", F.explode(hours_between("start", "end")).alias("hour"),
                           F.col("class_id").alias("other"), F.col("start").alias("other_start"), F.col("end").alias("other_end"))
     before = (F.col("other_start") < F.col("start")) | ((F.col("other_start") == F.col("start")) & (F.col("other") < F.col("class_id")))
     return (later.join(running, ["entity", "entity_id", "hour"]).where(before & (F.col("start") < F.col("other_end")))

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plie.functions.columns import utc_to_instant
-from plie.operators import (accounts, clock, counters, deletions, edits, enrolment, events, groups, insights, listings,
-                            marks, media, monthly_reports, payroll, quality, reports, settings)
+from plie.operators import (accounts, clock, counters, cover, deletions, edits, enrolment, events, groups, insights, listings,
+                            marks, media, monthly_reports, notifications, payroll, personal_data, quality, repairs, reports, settings)
 from plie.operators.enrolment import ChangeResult
 from plie.plans import request_log
 from plie.sources.export import export_json
@@ -404,6 +404,48 @@ def schedule_conflicts(spark: SparkSession, source: str) -> DataFrame:
     return insights.schedule_conflicts(_t(spark, source))
 
 
+def cover_suggestions(spark: SparkSession, source: str, as_of: dt.date = AS_OF, k: int = 3) -> DataFrame:
+    """The best-rated free instructors for each coming class whose instructor no longer works."""
+    return cover.cover_suggestions(_t(spark, source), as_of, k)
+
+
+def payroll_exceptions(spark: SparkSession, source: str) -> DataFrame:
+    """Classes on the payroll without proof that their instructor held them, after all payroll and clock requests."""
+    t = _t(spark, source)
+    clocked = clock.clock_requests(t).tables
+    return payroll.payroll_exceptions(payroll.payroll_run(t).tables["instructor_payments"], clocked["classes"], clocked["instructor_class_attendance"])
+
+
+def notification_schedule(spark: SparkSession, source: str, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    """Writes the notifications table, all unread, and returns what to send and when."""
+    path = os.path.join(new_work_dir(spark, "notices"), "notifications.parquet")
+    notifications.notification_schedule(_t(spark, source), start, end).withColumn("is_read", F.lit(False)).write.parquet(path)
+    return spark.read.parquet(path).drop("is_read")
+
+
+def personal_data_export(spark: SparkSession, source: str) -> DataFrame:
+    """Writes one document per account with everything stored about that person."""
+    path = os.path.join(new_work_dir(spark, "personal-data"), "accounts.parquet")
+    personal_data.personal_data(_t(spark, source)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def orphan_repair(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Writes a version of the stored tables in which every foreign key has its parent, and returns each change.
+
+    The removed rows are kept whole in ``_quarantined_rows/<table>.parquet``. ``target`` defaults to a fresh work folder.
+    """
+    t, out = _t(spark, source), target or new_work_dir(spark, "repaired")
+    changes = repairs.orphan_repairs(t)
+    repaired, removed = repairs.repaired_tables(t, changes)
+    log = os.path.join(out, "_repairs.parquet")
+    with being_written(spark, out):
+        write_snapshot(repaired, out)
+        write_snapshot(removed, os.path.join(out, "_quarantined_rows"))
+        changes.write.mode("errorifexists").parquet(log)
+    return spark.read.parquet(log)
+
+
 # Streams ---------------------------------------------------------------------
 
 def attendance_mark_stream(spark: SparkSession, source: str) -> DataFrame:
