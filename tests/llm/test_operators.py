@@ -1,8 +1,11 @@
 """Each corpus operator against a plain computation, on made-up rows that include odd ones."""
 
+import gzip
+import json
 import math
 import os
 import random
+import zlib
 from collections import defaultdict
 from pathlib import Path
 
@@ -294,3 +297,41 @@ def test_web_records_refer_to_their_response(spark):
         assert r.headers["WARC-Refers-To"] == "<urn:1>" and r.headers["WARC-Date"] == headers["WARC-Date"]
         assert r.headers["WARC-Refers-To-Payload-Digest"] == "sha1:AAA" and r.headers["WARC-Block-Digest"] == web_records.digest(r.block.encode())
     assert len(made) == 4
+
+
+def _conversions(spark, bodies):
+    """The text and the links derived from made-up responses: (header lines, body)."""
+    blocks = [(str(i), {"WARC-Target-URI": "http://h.example/"}, b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n" + head + b"\r\n" + body) for i, (head, body) in enumerate(bodies)]
+    made = web_records.derive_records(spark.createDataFrame(blocks, "record_id string, headers map<string,string>, block binary")).collect()
+    text = {int(r.refers_to): r.block for r in made if r.warc_type == "conversion"}
+    links = {int(r.refers_to): [x["url"] for x in json.loads(r.block)["links"]] for r in made if r.warc_type == "metadata"}
+    return [text[i] for i in range(len(bodies))], [links[i] for i in range(len(bodies))]
+
+
+def test_compressed_and_chunked_responses_give_clean_text(spark):
+    page = "<p>Grüße</p>".encode() + b"<p>more words</p>" * 20_000
+    want = "\n".join(["Grüße"] + ["more words"] * 20_000)
+    zipped, raw = gzip.compress(page), zlib.compressobj(wbits=-15)
+    chunked = lambda data: b"".join(b"%x;note=1\r\n%s\r\n" % (len(data[i:i + 999]), data[i:i + 999]) for i in range(0, len(data), 999)) + b"0\r\n\r\n"
+    chunks, packed = b"Transfer-Encoding: chunked\r\n", b"Content-Encoding: gzip\r\n"
+    bodies = [(packed, zipped), (chunks, chunked(page)), (chunks + packed, chunked(zipped)), (chunks, page), (packed, page),
+              (packed, gzip.compress(page[:100]) + gzip.compress(page[100:])), (b"Content-Encoding: deflate\r\n", zlib.compress(page)),
+              (b"Content-Encoding: deflate\r\n", raw.compress(page) + raw.flush())]
+    assert _conversions(spark, bodies)[0] == [want] * len(bodies)
+    odd = [(packed, zipped[:len(zipped) // 2]), (packed, b""), (chunks, b""), (b"Content-Encoding: br\r\n", b"\x8b\x02\x80")]
+    half, *rest = _conversions(spark, odd)[0]
+    assert half and want.startswith(half[:-12]) and rest == ["", "", ""]
+
+
+def test_links_come_from_whole_attribute_names(spark):
+    page = (b'<img data-src="lazy.jpg" src="real.jpg"><a title="a > b" HREF=\'/x?a=1&amp;b=2\'>x</a><a name=top>no</a><abbr href="no">'
+            b'<script src=code.js>"<a href=no>"</script><!-- <a href="no"> --><link rel=icon href=i.png><a href="">no</a><a href="open')
+    assert _conversions(spark, [(b"", page)])[1] == [[f"http://h.example/{x}" for x in ("real.jpg", "x?a=1&b=2", "code.js", "i.png")]]
+
+
+def test_web_records_of_repeated_rows_and_empty_tables(spark):
+    row = ("<urn:1>", {}, b"HTTP/1.1 200 OK\r\n\r\n<p>a")
+    responses = spark.createDataFrame([row, row], "record_id string, headers map<string,string>, block binary")
+    made = web_records.derive_records(responses).collect()
+    assert len(made) == 4 and len({r.record_id for r in made}) == 2
+    assert web_records.derive_records(responses.limit(0)).count() == 0
