@@ -141,6 +141,32 @@ def test_mix_keeps_rows_with_null_and_shared_ids(spark):
     assert sorted(map(tuple, mixed), key=str) == sorted(data, key=str)
 
 
+def test_mix_leaves_texts_in_one_piece(spark):
+    """Documents of numbered words: nearly all come back whole, the others as one or two runs of their words."""
+    data = [(i, " ".join(f"{i}x{k}" for k in range(40 + i % 300)), "abc"[i % 3], "") for i in range(900)]
+    whole = {r[0]: r[1].split() for r in data}
+    mixed = source_mixing.mixed_documents(spark.createDataFrame(data, SCHEMA).repartition(3)).collect()
+    jumps = []
+    for r in mixed:
+        places = [whole[r.doc_id].index(w) for w in r.text.split()]
+        jumps.append(sum(b != a + 1 for a, b in zip(places, places[1:])))
+    uncut = sum(r.text == " ".join(whole[r.doc_id]) or r.text == "\n\n".join([" ".join(whole[r.doc_id])] * 2) for r in mixed)
+    assert max(jumps) <= 2 and uncut > 0.7 * len(mixed)
+
+
+def test_targets_are_the_level_that_uses_up_the_words(spark):
+    """Against a plain search: raise the common level until the sources give their share."""
+    sizes = {"a": 100, "b": 5000, "c": 40, "d": 900, None: 700}
+    sources = spark.createDataFrame([(s, n) for s, n in sizes.items()], "source string, source_size long")
+    got = {r.source: r.target for r in source_mixing.source_targets(sources, (3, 1, 2), 1.5, 2).collect()}
+    weights = dict(zip(["a", "b", "c", "d", None], [3, 1, 2, 3, 1]))
+    low, high = 0.0, 1e6
+    for _ in range(100):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(min(2 * n, weights[s] * level) for s, n in sizes.items()) < 1.5 * sum(sizes.values()) else (low, level)
+    assert all(math.isclose(got[s], min(2 * n, weights[s] * low), rel_tol=1e-6) for s, n in sizes.items())
+
+
 def test_apportionment_equals_highest_quotients(spark):
     g = random.Random(8)
     parties = [(1, i, float(g.randint(0, 1000)), 37) for i in range(9)] + [(2, i, 1.0, 5) for i in range(3)]
