@@ -39,8 +39,8 @@ def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sure.select("line", "first_doc").unionByName(counted.select("line", "first_doc"))
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
-    """``docs`` with boilerplate lines taken out of ``text``, plus ``lines_removed``.
+def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, count: str = "lines_removed") -> DataFrame:
+    """``docs`` with boilerplate lines taken out of ``text``, plus their number in a column named ``count``.
 
     A line is what stands between newlines; lines are equal if they are so without outer
     spaces. Blank lines never count. A line is boilerplate if at least ``min_sites``
@@ -49,7 +49,8 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
     lose it. ``n_chars``, where there is one, is counted anew.
 
     Every row comes back, also those left with an empty text. A null text stays null,
-    a row with a null doc_id stays as it is. Rows that share a doc_id are treated alike.
+    a row with a null doc_id stays as it is. Rows that share a doc_id are treated alike. A column of ``docs``
+    named as ``count`` is replaced.
     """
     lines = materialize(docs.where("doc_id IS NOT NULL")
                         .select("doc_id", F.xxhash64(F.col(site), F.col(site).isNull()).alias("site"), F.explode(F.split("text", "\n")).alias("line"))
@@ -59,11 +60,11 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
               .groupBy("doc_id").agg(F.collect_set("line").alias("_lost")))
     kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_lost", _line_key(line)) | (F.trim(line) == ""))
     removed = F.when(F.col("_lost").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size(kept))
-    cleaned = (docs.drop("lines_removed").join(losses, "doc_id", "left").withColumn("lines_removed", F.coalesce(removed, F.lit(0)))
-               .withColumn("text", F.when(F.col("lines_removed") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))))
+    cleaned = (docs.drop(count).join(losses, "doc_id", "left").withColumn(count, F.coalesce(removed, F.lit(0)))
+               .withColumn("text", F.when(F.col(count) > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))))
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return cleaned.select(*[c for c in docs.columns if c != "lines_removed"], "lines_removed")
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col(count) > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return cleaned.select(*[c for c in docs.columns if c != count], count)
 
 
 def line_spread(spark: SparkSession, folder: str) -> DataFrame:

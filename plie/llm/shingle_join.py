@@ -44,6 +44,9 @@ class Similarity:
     """Linked: 100 * intersection >= percent * union."""
 
     def __init__(self, percent: int):
+        # Below, linked sets can differ so much in size that their signatures can't be compared.
+        if not 50 <= percent <= 100:
+            raise ValueError("percent must lie between 50 and 100")
         self.percent = percent
 
     def prefix(self, n: int) -> int:
@@ -175,7 +178,7 @@ def close_pairs(sizes: np.ndarray, signatures: np.ndarray, classes: np.ndarray,
     large = classes == names[counts.argmax()]
     lengths = np.array([len(s) // 8 for s in signatures])
     for words in np.unique(lengths):
-        # Linked sets are at most a quarter apart in size (at 80 %), so signatures differ at most by one doubling.
+        # Linked sets are at most twice as large as each other, so signatures differ at most by one doubling.
         level = np.flatnonzero(lengths == words)
         near = np.flatnonzero((lengths == words) | (lengths == 2 * words))
         bits = np.concatenate([_fold(np.frombuffer(signatures[i], np.uint64)[None], words) for i in near])
@@ -302,7 +305,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     A text's words are runs of bytes other than ASCII white space, with A-Z in lower case. Its set holds its
     distinct runs of ``width`` words; a shorter text is one such run; a null text or one without
     words has an empty set and links with nothing. Two documents link if their sets' intersection is at least
-    ``percent`` % of their union. component_id is the smallest doc_id reachable by links.
+    ``percent`` % of their union (50 to 100). component_id is the smallest doc_id reachable by links.
 
     Every linked pair is found or connected by other links; nothing is capped or sampled. Repeated rows
     come back as often as they occur. An empty table gives an empty result. Sets are known by 64-bit hashes.

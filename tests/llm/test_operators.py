@@ -63,7 +63,8 @@ def test_components_equal_union_find(spark):
     assert got == {x: root(x) for pair in links if pair[0] != pair[1] for x in pair}
 
 
-def test_similar_documents_equal_all_pairs(docs, rows, empty):
+@pytest.mark.parametrize("percent", [80, 50])
+def test_similar_documents_equal_all_pairs(docs, rows, empty, percent):
     def shingles(text):
         words = (text or "").encode().lower().split()
         return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -72,13 +73,15 @@ def test_similar_documents_equal_all_pairs(docs, rows, empty):
     component = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 80 * len(a | b) and component[i] != component[j]:
+            if a and b and 100 * len(a & b) >= percent * len(a | b) and component[i] != component[j]:
                 old, new = max(component[i], component[j]), min(component[i], component[j])
                 component = [new if c == old else c for c in component]
-    got = sorted(tuple(r) for r in shingle_join.similar_documents(docs).collect())
+    got = sorted(tuple(r) for r in shingle_join.similar_documents(docs, percent).collect())
     assert got == [(i, len(s), component[i]) for i, s in enumerate(sets)]
     assert shingle_join.similar_documents(empty).count() == 0
-    kept = shingle_join.without_near_copies(docs)
+    with pytest.raises(ValueError):
+        shingle_join.similar_documents(docs, 40)
+    kept = shingle_join.without_near_copies(docs, percent=percent)
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(component)) and kept.columns == docs.columns
 
 
@@ -188,6 +191,20 @@ def test_boilerplate_leaves_all_but_its_first_document(spark, empty):
     assert line_spread.remove_boilerplate(empty).count() == 0
 
 
+def test_boilerplate_equals_a_plain_count(spark):
+    """Made-up lines on 1 to 60 sites each, with repeated rows, a very long text and a column named as the count."""
+    g = random.Random(14)
+    spread = {f"line {n}": g.sample(range(60), g.choice([1, 5, 28, 29, 30, 31, 32, 60])) for n in range(80)}
+    data = [(i, "\n".join([line for line, sites in spread.items() if i % 60 in sites] * (500 if i == 7 else 1)), f"s{i % 60}", "kept") for i in range(240)]
+    docs = spark.createDataFrame(data + data[:3], SCHEMA)
+    first = {line: min(i for i, *_ in data if i % 60 in sites) for line, sites in spread.items() if len(sites) >= 30}
+    want = [(i, "\n".join(line for line in text.split("\n") if first.get(line, i) == i), s, c) for i, text, s, c in data + data[:3]]
+    got = line_spread.remove_boilerplate(docs, min_sites=30, count="size").collect()
+    assert sorted((r.doc_id, r.text, r.source) for r in got) == sorted(w[:3] for w in want)
+    lost = {i: text.count("\n") - kept.count("\n") for (i, text, *_), (_, kept, *_) in zip(data, want) if kept}
+    assert all(r.size == lost[r.doc_id] for r in got if r.text)
+
+
 def test_classifier_on_held_out_rows(spark, docs, empty):
     g = random.Random(3)
     text = lambda good: _words(g, 30) if good else " ".join(w + "!!" for w in _words(g, 30).split())
