@@ -27,7 +27,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, each without the lines that ten or more sources share and that an earlier document keeps."""
-    return remove_boilerplate(docs).select(*docs.columns)
+    return remove_boilerplate(docs, count="_lines_removed").select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
