@@ -143,8 +143,7 @@ def visible_classes(t: Tables) -> DataFrame:
     """For every active account, the classes it may see by role, with distinct present students.
 
     Admins see every class: their rows are the product of admins and classes
-    by definition, produced by a salted equi-join (``spread_product``) so no
-    single task builds it.
+    by definition, produced in blocks of bounded size (``spread_product``).
     """
     info = (t["classes"].select(F.col("id").alias("class_id"), "class_name", "class_date",
                                 "class_time", "status", "instructor_id")
@@ -157,7 +156,7 @@ def visible_classes(t: Tables) -> DataFrame:
     cols = ["viewer_user_id", "class_id", "class_name", "class_date", "class_time", "status",
             "instructor_name", "attendance_count"]
     admins = viewers.where(F.col("role") == "ADMIN").drop("role")
-    admin_rows = spread_product(info, admins, "class_id").select(*cols)
+    admin_rows = spread_product(info, admins).select(*cols)
     instr = (viewers.where(F.col("role") == "INSTRUCTOR")
              .join(t["instructors"].select(F.col("user_id").alias("viewer_user_id"),
                                            F.col("id").alias("instructor_id")), "viewer_user_id")

@@ -7,10 +7,14 @@ needs, and it stays balanced when one key holds a large share of the rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SALT_BUCKETS = 64
+# Rows that one task makes of a product.
+PRODUCT_ROWS = 4_000_000
 
 
 def first_within_limit(df: DataFrame, key: str, order: list[str | Column], limit: str,
@@ -39,15 +43,20 @@ def order_struct(ts: str = "ts", request_id: str = "request_id") -> Column:
     return F.struct(F.col(ts).alias("ts"), F.col(request_id).alias("request_id"))
 
 
-def spread_product(left: DataFrame, right: DataFrame, left_key: str, buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
-    """Every row of ``left`` paired with every row of ``right``, as an equi-join on salts.
+def spread_product(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every row of ``left`` paired with every row of ``right``, as an equi-join of blocks.
 
     For results that are a product by definition (every viewer sees every
-    item). ``right`` is replicated once per salt and ``left`` is hashed on
-    ``left_key`` into a salt, so the pairs are produced by ``buckets`` keys of
-    an ordinary equi-join: adaptive execution broadcasts the measured-small side
-    or shuffles both, and no single task produces the whole product.
+    item). Both sides are counted and cut into blocks so that a pair of blocks, the
+    key of the join, gives about ``PRODUCT_ROWS`` rows however large the sides are. A
+    row is sent once for each block of the other side, and a side that is small makes one block.
     """
-    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(F.col(left_key)), F.lit(buckets)).cast("int"))
-    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted_left.join(salted_right, "_salt").drop("_salt")
+    n_left, n_right = left.count(), right.count()
+    side = math.isqrt(PRODUCT_ROWS)
+    in_right = min(max(1, n_right), max(side, PRODUCT_ROWS // max(1, n_left)))
+    left_blocks, right_blocks = -(-n_left * in_right // PRODUCT_ROWS) or 1, -(-n_right // in_right) or 1
+    block = lambda frame, n: F.pmod(F.xxhash64(*frame.columns), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    return (left.withColumn("_left", block(left, left_blocks)).withColumn("_right", every(right_blocks))
+            .join(right.withColumn("_right", block(right, right_blocks)).withColumn("_left", every(left_blocks)), ["_left", "_right"])
+            .drop("_left", "_right"))

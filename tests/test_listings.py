@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from plie.operators import listings
+from plie.operators import listings, ordering
 from plie.sources.snapshot import Tables
 from tests.conftest import duck_rows, rows_of
 
@@ -61,3 +61,11 @@ def test_email_availability_statuses(spark, sf001):
     assert statuses <= {"invalid", "taken", "available"}
     assert df.where("status = 'invalid' and normalized is not null").count() == 0
     assert df.where("email like ' %'").where("status != 'invalid'").count() == 0
+
+
+@pytest.mark.parametrize("sizes", [(0, 3), (1, 50), (50, 1), (37, 41), (300, 7)])
+def test_a_product_in_blocks_has_every_pair_once(spark, monkeypatch, sizes):
+    monkeypatch.setattr(ordering, "PRODUCT_ROWS", 100)
+    left, right = spark.range(sizes[0]).toDF("a"), spark.range(sizes[1]).toDF("b")
+    got = sorted(map(tuple, ordering.spread_product(left, right).collect()))
+    assert got == [(a, b) for a in range(sizes[0]) for b in range(sizes[1])]
