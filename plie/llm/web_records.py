@@ -28,8 +28,8 @@ RECORDS = "record_id string, warc_type string, refers_to string, headers map<str
 # Response headers that derived records repeat.
 KEPT_HEADERS = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address", "WARC-Warcinfo-ID")
 
-# Comments, and elements whose content isn't shown; the first group is such an element's start tag.
-HIDDEN = re.compile(r"<!--.*?(?:-->|$)|(<(script|style|noscript|template)\b[^>]*>?).*?(?:</\2\s*>|$)", re.S | re.I)
+# Comments, and elements whose content isn't shown; the first group is such an element's start tag after "<".
+HIDDEN = re.compile(r"<(?:!--.*?(?:-->|$)|((script|style|noscript|template)\b[^>]*>?).*?(?:</\2\s*>|$))", re.S | re.I)
 BLOCK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|article|section|header|footer|nav|main|aside|title|head|body|pre|blockquote|hr|dd|dt|dl|form|figure|figcaption)\b[^>]*>", re.I)
 TAG = re.compile(r"<(?:/?[a-zA-Z][^>]*|![^>]*|\?[^>]*)(?:>|$)")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
@@ -107,7 +107,7 @@ def _inflated(data: bytes, window: int) -> bytes:
 def links_of(page: str) -> list[tuple[str, str, str]]:
     """(tag, attribute, address) of a page's links, in order."""
     found = []
-    for tag, attributes in LINK_TAG.findall(HIDDEN.sub(r"\1", page)):
+    for tag, attributes in LINK_TAG.findall(HIDDEN.sub(lambda hidden: "<" + hidden[1] if hidden[1] else "", page)):
         wanted = LINKING[tag.lower()]
         value = next((a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes) if name.lower() == wanted), "")
         if value.strip():
