@@ -16,6 +16,9 @@ from plie.sources.schemas import (EMAIL_CHECK_PATTERN, ENUMS, FOREIGN_KEYS, MAX_
                                   SNAPSHOT_TABLES, UNIQUE_KEYS)
 from plie.sources.snapshot import Tables
 
+# Table rows whose keys one task compares.
+TASK_ROWS = 500_000
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -96,11 +99,16 @@ def _key_text(cols: tuple[str, ...]) -> F.Column:
     return F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
 
 
-def unique_violations(t: Tables) -> DataFrame:
+def key_tasks(t: Tables) -> int:
+    """Tasks to deal the keys of all stored tables to, so that a task's memory doesn't grow with the tables."""
+    return -(-_union([t[name].select(F.lit(name).alias("table_name")) for name in UNIQUE_KEYS]).count() // TASK_ROWS) or 1
+
+
+def unique_violations(t: Tables, tasks: int | None = None) -> DataFrame:
     """Key values held by more than one row; a key with a null part never collides.
 
     Every table is scanned once: its keys become (key_columns, key_value)
-    entries, and one aggregation over the union of all tables counts them.
+    entries, and one aggregation over the union of all tables counts them in ``tasks`` parts.
     """
     entries = []
     for table, keys in UNIQUE_KEYS.items():
@@ -110,16 +118,17 @@ def unique_violations(t: Tables) -> DataFrame:
         entries.append(t[table].select(F.lit(table).alias("table_name"),
                                        F.explode(F.array_compact(F.array(*tagged))).alias("k"))
                        .select("table_name", "k.key_columns", "k.key_value"))
-    return (_union(entries).groupBy("table_name", "key_columns", "key_value")
+    key = ["table_name", "key_columns", "key_value"]
+    return (_union(entries).repartition(tasks or key_tasks(t), *key).groupBy(*key)
             .agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
             .select(F.lit("duplicate").alias("check"), "table_name", "key_columns", "key_value", "row_count"))
 
 
-def orphan_keys(t: Tables) -> DataFrame:
+def orphan_keys(t: Tables, tasks: int | None = None) -> DataFrame:
     """Distinct non-null child key values with no parent row, with their child row counts.
 
-    All foreign keys are checked by one anti-join: child references (one scan
-    per child table) tagged with their parent table, against the union of
+    All foreign keys are checked by one anti-join in ``tasks`` parts: child references (one scan
+    per child table) tagged with their parent table and counted, against the union of
     parent ids.
     """
     children = []
@@ -132,16 +141,19 @@ def orphan_keys(t: Tables) -> DataFrame:
                                         F.explode(F.array_compact(F.array(*refs))).alias("r"))
                         .select("r.parent", "r.value", "table_name", "r.key_columns"))
     parents = _union([t[p].select(F.lit(p).alias("parent"), F.col("id").alias("value"))
-                      for p in sorted({fk[2] for fk in FOREIGN_KEYS})]).distinct()
-    return (_union(children).join(parents, ["parent", "value"], "left_anti")
-            .groupBy("table_name", "key_columns", "value").agg(F.count(F.lit(1)).alias("row_count"))
+                      for p in sorted({fk[2] for fk in FOREIGN_KEYS})])
+    link, tasks = ["parent", "value"], tasks or key_tasks(t)
+    return (_union(children).repartition(tasks, *link)
+            .groupBy(*link, "table_name", "key_columns").agg(F.count(F.lit(1)).alias("row_count"))
+            .join(parents.repartition(tasks, *link), link, "left_anti")
             .select(F.lit("orphan").alias("check"), "table_name", "key_columns",
                     F.col("value").cast("string").alias("key_value"), "row_count"))
 
 
 def integrity_audit(t: Tables) -> DataFrame:
     """Duplicate primary and unique keys, and child keys without a parent."""
-    return unique_violations(t).unionByName(orphan_keys(t))
+    tasks = key_tasks(t)
+    return unique_violations(t, tasks).unionByName(orphan_keys(t, tasks))
 
 
 def counter_drift(t: Tables) -> DataFrame:
