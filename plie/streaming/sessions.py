@@ -67,32 +67,31 @@ class ClockSessions(StatefulProcessor):
     """Decides each class's events in (ts, request_id) order, whatever order they come in."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.stored = handle.getValueState("stored", f"assigned long, start long, status string, rows {ROWS}")
-        self.now = handle.getValueState("now", f"ts long, request_id long, status string, rows {ROWS}")
+        # What the class starts from, and where its last event so far has left it.
+        self.clock = handle.getValueState("clock", f"assigned long, start long, status string, rows {ROWS}, last struct<ts:long,request_id:long>, now_status string, now_rows {ROWS}")
         self.events = handle.getListState("events", EVENT)
 
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        for r in initialState.itertuples(index=False):
-            self.stored.update((_whole(r.assigned), _whole(r.start), r.status, [(_whole(x["instructor_id"]), x["tag_in"], x["tag_out"]) for x in r.rows]))
-
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         out, new = [], []
+        class_id = None if key[1] else int(key[0])
+        held = self.clock.get()
         for batch in rows:
             for r in batch.itertuples(index=False):
-                event = (int(r.ts), int(r.request_id), r.kind, _whole(r.instructor_id))
+                if held is None:
+                    held = (None, None, None, [], None, None, None)
+                    for b in r.begin if r.begin is not None else ():
+                        held = (b["assigned"], b["start"], b["status"], [(x["instructor_id"], x["tag_in"], x["tag_out"]) for x in b["rows"]], None, None, None)
+                event = (int(r.ts), int(r.request_id), r.kind, int(r.instructor_id))
                 if r.refused is None or r.refused != r.refused:
                     new.append(event)
                 else:
                     out.append((*event[1:3], r.refused, None))
         new = sorted(set(new))
-        assigned, start, status, kept = self.stored.get() if self.stored.exists() else (None, None, None, [])
-        kept = [tuple(r) for r in kept]
-        last = (-(1 << 63), 0)
-        if self.now.exists():
-            ts, request_id, now_status, now_rows = self.now.get()
-            last = (ts, request_id)
-            if new and new[0][:2] > last:
-                status, kept = now_status, [tuple(r) for r in now_rows]
+        assigned, start, first_status, first_rows, last, now_status, now_rows = held
+        last = (-(1 << 63), 0) if last is None else tuple(last)
+        status, kept = first_status, [tuple(r) for r in first_rows]
+        if now_rows is not None and new and new[0][:2] > last:
+            status, kept = now_status, [tuple(r) for r in now_rows]
         todo = new
         if new and new[0][:2] <= last:
             # A late or repeated event: all of the class's events again, in order.
@@ -103,8 +102,8 @@ class ClockSessions(StatefulProcessor):
             out.append((*event[1:3], decision, left))
         if new:
             self.events.appendList(new)
-            self.now.update((*max(last, new[-1][:2]), status, kept))
-        table = pd.DataFrame([(key[0], *o, None, None, None) for o in out] + [(key[0], None, None, None, None, *r) for r in kept if todo],
+            self.clock.update((assigned, start, first_status, [tuple(r) for r in first_rows], max(last, new[-1][:2]), status, kept))
+        table = pd.DataFrame([(class_id, *o, None, None, None) for o in out] + [(class_id, None, None, None, None, *r) for r in kept if todo],
                              columns=[c.split()[0] for c in OUTPUT.split(", ")])
         yield table.astype({c: "Int64" for c in ("class_id", "request_id", "minutes_left", "instructor_id", "tag_in", "tag_out")})
 
@@ -112,10 +111,6 @@ class ClockSessions(StatefulProcessor):
         pass
 
 
-def _whole(value) -> int | None:
-    return None if value is None or value != value else int(value)
-
-
 def class_clocks(t: Tables) -> DataFrame:
     """Per class, what its state starts from: the assigned instructor, start, status and stored clock rows."""
     row = F.struct("id", "instructor_id", micros(F.col("tag_in_time")).alias("tag_in"), micros(F.col("tag_out_time")).alias("tag_out"))
@@ -131,6 +126,10 @@ def clock_sessions(requests: DataFrame, t: Tables) -> DataFrame:
     asked = requests.where(F.col("kind").isin("tag_in", "tag_out")).select("request_id", "ts", "kind", "user_id", "class_id")
     known = actor_label(asked, t, roles=["INSTRUCTOR"]).join(instructor_of_user(t), "user_id", "left")
     refused = F.when(F.col("actor_label") != "allowed", F.col("actor_label")).when(F.col("instructor_id").isNull(), "no_profile")
-    events = known.select("class_id", F.unix_micros("ts").alias("ts"), "request_id", "kind", "instructor_id", refused.alias("refused"))
-    return events.groupBy("class_id").transformWithStateInPandas(
-        ClockSessions(), OUTPUT, outputMode="Update", timeMode="None", initialState=class_clocks(t).groupBy("class_id"))
+    # A null would turn the whole numbers of other rows into floating-point ones; a refused event needs no instructor.
+    events = known.select("class_id", F.unix_micros("ts").alias("ts"), "request_id", "kind", F.coalesce("instructor_id", F.lit(0)).alias("instructor_id"), refused.alias("refused"))
+    # Events bring along what their class starts from, so classes without events need no state.
+    clocks = class_clocks(t).dropDuplicates(["class_id"]).select(F.col("class_id").alias("_class"), F.array(F.struct("assigned", "start", "status", "rows")).alias("begin"))
+    events = events.join(clocks, F.col("class_id").eqNullSafe(F.col("_class")), "left").drop("_class")
+    keyed = events.select(F.coalesce("class_id", F.lit(0)).alias("class_id"), F.isnull("class_id").alias("no_class"), "ts", "request_id", "kind", "instructor_id", "refused", "begin")
+    return keyed.groupBy("class_id", "no_class").transformWithStateInPandas(ClockSessions(), OUTPUT, outputMode="Update", timeMode="None")

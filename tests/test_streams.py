@@ -96,6 +96,26 @@ def test_late_and_repeated_clock_events_take_their_place(spark, tmp_path):
     assert decided == {1: "tagged_in", 2: "already_tagged_in", 3: "tagged_out", 4: "no_open_tag", 9: "tagged_in"}
 
 
+def test_clock_events_without_a_class_leave_others_alone(spark, tmp_path):
+    """Made-up events: one tag-in for each of 20 classes, and one that names no class."""
+    day, source = dt.datetime(2026, 1, 7, 18, 0), str(tmp_path / "source")
+    at = day.replace(tzinfo=dt.timezone.utc)
+    frames = {"users": [dict(id=5, name="A", email="a@example.com", role="INSTRUCTOR", is_active=True)], "instructors": [dict(id=7, user_id=5)],
+              "classes": [dict(id=c, class_name="C", class_date=day.date(), class_time="18:00:00", instructor_id=7, status="scheduled") for c in range(1, 21)],
+              "requests": [dict(request_id=c, kind="tag_in", ts=at, received_at=at, user_id=5, class_id=c or None) for c in range(21)]}
+    for name, rows in frames.items():
+        spark.createDataFrame([[r.get(f) for f in SCHEMAS[name].fieldNames()] for r in rows], SCHEMAS[name]).write.parquet(f"{source}/{name}.parquet")
+    got = tag_session_stream(spark, source, str(tmp_path / "work"))
+    assert sorted(map(tuple, got.collect())) == [(c, 7, day, None) for c in range(1, 21)]
+
+
+def test_only_classes_with_clock_events_have_state(spark, tmp_path):
+    source, _ = _replay(spark, tmp_path, tag_session_stream)
+    asked = spark.read.parquet(os.path.join(source, "requests.parquet")).where("kind IN ('tag_in', 'tag_out')").select("class_id").distinct()
+    keys = spark.read.format("statestore").option("stateVarName", "clock").load(str(tmp_path / "work" / "checkpoint")).select("key.class_id")
+    assert 0 < keys.count() <= asked.count() < Tables(spark, source)["classes"].count()
+
+
 def test_a_repeated_batch_changes_nothing(spark, tmp_path):
     """The stream's own record of finished batches is set back, as after a stop between a commit and that record."""
     source = data_dir("sf0.001")
