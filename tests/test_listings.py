@@ -69,3 +69,9 @@ def test_a_product_in_blocks_has_every_pair_once(spark, monkeypatch, sizes):
     left, right = spark.range(sizes[0]).toDF("a"), spark.range(sizes[1]).toDF("b")
     got = sorted(map(tuple, ordering.spread_product(left, right).collect()))
     assert got == [(a, b) for a in range(sizes[0]) for b in range(sizes[1])]
+
+
+def test_a_product_of_small_sides_goes_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "PRODUCT_ROWS", 100)
+    pairs = ordering.spread_product(spark.range(300).toDF("a"), spark.range(7).toDF("b"))
+    assert pairs.rdd.getNumPartitions() == 21
