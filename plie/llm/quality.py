@@ -96,18 +96,20 @@ def fit(sets: list[np.ndarray], labels: np.ndarray, cost: float = 4.0, passes: i
     for found, sign in zip(sets, signs):
         counts[int(sign > 0), found] += 1
     ratio = np.log((counts[1] / counts[1].sum()) / (counts[0] / counts[0].sum()))
-    rows = [ratio[found] / (np.sqrt((ratio[found] ** 2).sum()) or 1.0) for found in sets]
+    # Rows are worked out anew for each step: stored, they would take twice the memory of the sets.
+    norms = [np.sqrt((ratio[found] ** 2).sum()) or 1.0 for found in sets]
     weights, bias, alphas = np.zeros(INDICATORS), 0.0, np.zeros(len(sets))
     # Squared hinge loss: each dual variable is bounded below only, its diagonal grows by 1 / (2 C).
     diagonal = np.where(signs > 0, (signs > 0).sum(), (signs < 0).sum()) / (cost * len(signs))
     generator = np.random.default_rng(seed)
     for _ in range(passes):
         for i in generator.permutation(len(sets)):
-            gradient = signs[i] * (rows[i] @ weights[sets[i]] + bias) - 1 + diagonal[i] * alphas[i]
-            alpha = max(0.0, alphas[i] - gradient / (float(rows[i] @ rows[i]) + 1 + diagonal[i]))
+            row = ratio[sets[i]] / norms[i]
+            gradient = signs[i] * (row @ weights[sets[i]] + bias) - 1 + diagonal[i] * alphas[i]
+            alpha = max(0.0, alphas[i] - gradient / (float(row @ row) + 1 + diagonal[i]))
             step = (alpha - alphas[i]) * signs[i]
             if step:
-                weights[sets[i]] += step * rows[i]
+                weights[sets[i]] += step * row
                 bias += step
                 alphas[i] = alpha
     return Model((weights * ratio).astype(np.float32), (ratio ** 2).astype(np.float32), bias)
@@ -130,11 +132,13 @@ def train(docs: DataFrame, marks: DataFrame, max_rows: int = 6000, max_indicator
     # At most max_rows ids and labels go to every task.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     found = texts.mapInPandas(featurise, f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, label int, found binary").groupBy("doc_id", "label").agg(F.min("found").alias("found"))
-    sets, labels, held = [], [], 0
+    # One array for all sets, which goes back to the system as a whole. Only what is filled takes memory.
+    sets, labels, held, numbers = [], [], 0, np.empty(max_indicators + INDICATORS, np.uint32)
     for row in found.orderBy(*order).toLocalIterator():
-        sets.append(np.frombuffer(row.found, np.uint32))
+        start, held = held, held + len(row.found) // 4
+        numbers[start:held] = np.frombuffer(row.found, np.uint32)
+        sets.append(numbers[start:held])
         labels.append(row.label)
-        held += len(sets[-1])
         if held > max_indicators:
             break
     return fit(sets, np.array(labels))

@@ -5,6 +5,7 @@ import json
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -217,6 +218,16 @@ def test_classifier_on_held_out_rows(spark, docs, empty):
     assert not quality.train_on_labels(empty, labels).squares.any()
 
 
+def test_fitting_needs_less_memory_than_the_sets_themselves():
+    g = np.random.default_rng(4)
+    sets = [np.flatnonzero(g.random(quality.INDICATORS) < 0.1).astype(np.uint32) for _ in range(300)]
+    tracemalloc.start()
+    quality.fit(sets, np.arange(300) % 2, passes=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sum(s.nbytes for s in sets)
+
+
 def test_packing_is_an_exact_round_trip(docs, rows, empty):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
