@@ -11,17 +11,19 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
 import sys
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from plie.llm.corpus import packed_size, read_table, store
+from plie.llm.shingles import SPACE, mix
 
 # Executors get this module's functions with the job and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,54 +31,116 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-MEMO_WORDS = 300_000
-# Western letters, then marks other than the apostrophe, which can start a part such as 's.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+# Places for words whose ids are known (a power of two), and the ids kept for them.
+WORD_PLACES, KEPT_IDS = 1 << 21, 1 << 23
+HASH_BASE = 0x9E3779B97F4A7C15
+# Bytes of text that are looked up at once.
+PIECE = 1 << 18
+# Kinds of bytes. Western letters beyond ASCII have two: LATIN and one from 0x80 to 0xBF, but for two signs.
+LATIN = 0xC3
+IS_SPACE, IS_MARK, IS_SIGN = (np.isin(np.arange(256), list(kind)) for kind in (b" \t\n\v\f\r", b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~", b"\x97\xb7"))
+IS_SECOND = np.arange(256) >> 6 == 2
+IS_CAPITAL = np.isin(np.arange(256), [*range(65, 91), *range(0x80, 0x9F)])
+IS_OTHER = ~(IS_SPACE | IS_MARK | IS_SECOND | np.isin(np.arange(256), [*range(65, 91), *range(97, 123), LATIN]))
+# A plain word has western letters, then marks other than the apostrophe, which can start a part such as 's.
+PLAIN_PART = re.compile(r"[a-zß-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+")
 # Byte-level tokenizers write a byte that isn't printable in Latin-1 as a letter from U+0100 on.
 BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 # Rarest shared tokens by which documents are ordered.
 KEY_TOKENS = 3
 
 
-class WordTokenizer(dict):
-    """Token ids of words, as little-endian unsigned 32-bit numbers, for a tokenizer that never joins what white space parts.
+class WordTokenizer:
+    """Token ids of texts, for a tokenizer that never joins what white space parts.
 
-    A word is encoded when it is first asked for. Words met since the last change of generation stay known, so common
-    ones are never forgotten.
+    A word is encoded when it is first met. Its ids then stay in a table with a fixed number of places, found by a
+    64-bit hash, until another word takes the place. So all known words of a text are looked up at once.
+    Plain words are known by their letters, in lower case, and their marks.
     """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.tokenizer, self.older, self.plain = Tokenizer.from_str(definition), {}, parts_letters_from_marks(json.loads(definition))
+        self.tokenizer, self.plain = Tokenizer.from_str(definition), parts_letters_from_marks(json.loads(definition))
         self.model = self.tokenizer.model
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MEMO_WORDS // 2:
-            self.older = dict(self)
-            self.clear()
-        ids = self.older.get(word)
-        if ids is None:
-            found = self._encode(word)
-            ids = struct.pack(f"<{len(found)}I", *found)
-        self[word] = ids
-        return ids
+        # The word in each place (0: none), and where its ids stand among those kept.
+        self.words, self.starts, self.lengths = np.zeros(WORD_PLACES, np.uint64), np.zeros(WORD_PLACES, np.uint32), np.zeros(WORD_PLACES, np.uint32)
+        self.kept, self.used = np.zeros(1 << 16, np.uint32), 0
+        self.letters = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
+        self.powers = self.inverses = np.zeros(0, np.uint64)
 
     def _encode(self, word: str) -> list[int]:
-        plain = self.plain and PLAIN_WORD.fullmatch(word)
-        if not plain:
+        if not (self.plain and PLAIN_PART.fullmatch(word)):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
-        letters, marks = plain.groups()
-        letters = letters.lower()
-        if not letters.isascii():
-            letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return [token.id for part in (letters, marks) if part for token in self.model.tokenize(part)]
-
-    def ids(self, text: str | None) -> bytes:
-        """The ids of a text; none for null."""
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        return [token.id for token in self.model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS))]
+
+    def _words(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text with plain words in lower case, and where its words start and end; plain ones are cut before their marks."""
+        before = np.append(np.uint8(32), data[:-1])
+        space, after_space = IS_SPACE[data], IS_SPACE[before]
+        start, end = ~space & after_space, space & ~after_space
+        if self.plain:
+            mark, after_mark = IS_MARK[data], IS_MARK[before]
+            odd = (IS_OTHER[data] | (~space & ~mark & after_mark) | (IS_SECOND[data] & (before != LATIN)) | ((before == LATIN) & IS_SIGN[data]))
+            first = np.append(0, np.flatnonzero(space)[:-1] + 1)
+            plain = np.repeat(~np.logical_or.reduceat(odd, first), np.diff(first, append=len(data)))
+            cut = plain & mark & ~after_mark & ~after_space
+            data, start, end = data + np.uint8(32) * (plain & IS_CAPITAL[data]), start | cut, end | cut
+        return data, np.flatnonzero(start), np.flatnonzero(end)
+
+    def _hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """An odd number for each word: its bytes' numbers times powers of a constant, summed up."""
+        if len(self.powers) < len(data):
+            self.powers, self.inverses = (np.cumprod(np.full(max(len(data), 2 * PIECE), base, np.uint64)) for base in (HASH_BASE, pow(HASH_BASE, -1, 1 << 64)))
+        sums = np.append(np.uint64(0), np.cumsum(self.letters[data] * self.powers[:len(data)]))
+        found = mix((sums[ends] - sums[starts]) * self.inverses[starts])
+        for i in np.flatnonzero(ends - starts > 64):  # such sums don't tell all long words apart
+            found[i] = xxh3_64_intdigest(data[starts[i]:ends[i]].tobytes())
+        return found | np.uint64(1)
+
+    def _piece(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of a piece of text that ends with white space, and the end and number of ids of each of its words."""
+        text, starts, ends = self._words(np.frombuffer(data, np.uint8))
+        if self.used > KEPT_IDS:
+            self.words[:], self.used = 0, 0
+        words = self._hashes(text, starts, ends)
+        # A word has two places.
+        places, other = (words >> np.uint64(40)).astype(np.int64) % WORD_PLACES, (words >> np.uint64(8)).astype(np.int64) % WORD_PLACES
+        places = np.where(self.words[places] == words, places, other)
+        at, lengths = self.starts[places].astype(np.int64), self.lengths[places].astype(np.int64)
+        new = np.flatnonzero(self.words[places] != words)
+        if len(new):
+            _, first, same = np.unique(words[new], return_index=True, return_inverse=True)
+            first, data = new[first], text.tobytes()
+            found = [self._encode(data[i:j].decode()) for i, j in zip(starts[first].tolist(), ends[first].tolist())]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            begins, total = self.used + np.cumsum(sizes) - sizes, int(sizes.sum())
+            if self.used + total > len(self.kept):
+                self.kept = np.append(self.kept, np.zeros(len(self.kept) + total, np.uint32))
+            self.kept[self.used:self.used + total] = np.fromiter(chain.from_iterable(found), np.uint32, total)
+            self.used += total
+            at[new], lengths[new] = begins[same], sizes[same]
+            # Of words that want the same place, one gets it, with its own ids.
+            free = (words[first] >> np.uint64(40)).astype(np.int64) % WORD_PLACES
+            taken, one = np.unique(np.where(self.words[free] == 0, free, other[first]), return_index=True)
+            self.words[taken], self.starts[taken], self.lengths[taken] = words[first[one]], begins[one], sizes[one]
+        ids = self.kept[np.repeat(at - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())]
+        return ids, ends, lengths
+
+    def ids(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text; none for null."""
+        encoded = [(text or "").encode() + b"\n" for text in texts]
+        borders, data, at = np.cumsum([0, *map(len, encoded)]), b"".join(encoded), 0
+        ids, counts = [], np.zeros(len(texts), np.int64)
+        while at < len(data):
+            # Texts are taken in pieces of about the same size, cut at white space.
+            end = SPACE.search(data, min(at + PIECE, len(data)) - 1).end()
+            found, ends, lengths = self._piece(data[at:end])
+            ids.append(found)
+            counts += np.bincount(np.searchsorted(borders, ends + at, "right") - 1, lengths, len(texts)).astype(np.int64)
+            at = end
+        return np.split(np.concatenate(ids), np.cumsum(counts)[:-1]) if texts else []
 
 
 def parts_letters_from_marks(definition: dict) -> bool:
@@ -154,15 +218,15 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> tuple[DataFrame,
         kept = shared.value
         if "words" not in kept:
             kept["words"] = WordTokenizer(kept["definition"])
-        words, end, spread = kept["words"], np.array([end_id], "<u4").tobytes(), np.zeros(1, np.int64)
+        words, end, spread = kept["words"], np.array([end_id], "<u4"), np.zeros(1, np.int64)
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at:at + 200]
-                found = [words.ids(text) + end for text in part["text"].tolist()]
-                own = counted([np.frombuffer(ids, "<u4") for ids in found])
+                found = [np.append(ids, end) for ids in words.ids(part["text"].tolist())]
+                own = counted(found)
                 spread = np.pad(spread, (0, max(0, len(own) - len(spread))))
                 spread[:len(own)] += own
-                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "ids": found, "spread": None})
+                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "ids": [ids.astype("<u4").tobytes() for ids in found], "spread": None})
         # One more row for each task: the counts of its tokens.
         yield pd.DataFrame({"doc_id": pd.array([None], "Int64"), "ids": [None], "spread": [spread]})
 

@@ -228,6 +228,25 @@ def test_fitting_needs_less_memory_than_the_sets_themselves():
     assert peak < sum(s.nbytes for s in sets)
 
 
+def test_word_parts_are_encoded_once_and_as_by_the_tokenizer(monkeypatch):
+    """Made-up texts of words with capitals, marks, accents, digits and signs in all places."""
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        words, plain = packing.WordTokenizer(file.read()), Tokenizer.from_file(path)
+    met, encode = [], words._encode
+    monkeypatch.setattr(words, "_encode", lambda word: met.append(word) or encode(word))
+    words.ids(["Haus, haus. HAUS!", "Übung\n übung,"])
+    words.ids(["haus Haus."])
+    assert sorted(met) == sorted(["haus", ",", ".", "!", "übung"])
+    odd = ["H\u0331a", "\u1e96a", "\u0130x", "É.", "×a", "a×", "÷", "ß", "ẞ", "ÿ!", "Þorn,", "don't", "'S", "a.b", "(x)", "1a", "a1", "\u00a0", "a\u00a0b", "漢字", "x漢",
+           "\x00", "\x1ca", "!'", "A" * 70 + "!!", "ab" * 40, "ba" * 40, "E\u0301", "🙂", "a🙂", "ſ", "\u212a", "\r\n", "\t"]
+    g = random.Random(5)
+    texts = [None, "", *odd, *("".join(g.choice(odd) + g.choice(["", " ", "\n"]) for _ in range(g.randrange(40))) for _ in range(500))]
+    monkeypatch.setattr(packing, "PIECE", 500)
+    assert [ids.tolist() for ids in words.ids(texts)] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_is_an_exact_round_trip(docs, rows, empty):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
