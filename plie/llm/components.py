@@ -17,16 +17,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     def hang(edges: DataFrame, large: bool) -> DataFrame:
         ways = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if large else edges
-        least = ways.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        moved = ways.where("b > a") if large else ways
-        under = moved.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        own = least.select("a", F.col("least").alias("b"))
-        return under.unionByName(own).where("a > b").distinct()
+        first = ways.groupBy("a").agg(F.min("b").alias("first"))
+        # A node itself moves once, with the first of its neighbours; the others move if they are larger, or all of them.
+        moved = F.array(F.when(F.col("b") == F.col("first"), F.col("a")), F.when((F.col("b") > F.col("a")) | F.lit(not large), F.col("b")))
+        return ways.join(first, "a").select(F.explode(moved).alias("a"), F.least("first", "a").alias("b")).where("a > b").distinct()
 
     edges = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     state = None
     while True:
-        edges = materialize(hang(hang(edges, True), False))
+        # Each step reads its edges several times. Stored in between, they keep the plans, and the driver's memory for them, small.
+        edges = materialize(hang(materialize(hang(edges, True)), False))
         seen = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if seen == state:
             break

@@ -14,9 +14,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plie.llm import (inner_products, licenses, line_spread, packing, quality, rare_features, repeats, shingle_join,
+from plie.llm import (components, inner_products, licenses, line_spread, packing, quality, rare_features, repeats, shingle_join,
                       source_mixing, web_records)
 from plie.llm.components import connected_components
+from plie.session import materialize
 
 SCHEMA = "doc_id long, text string, source string, size string"
 
@@ -64,6 +65,18 @@ def test_components_equal_union_find(spark):
     assert got == {x: root(x) for pair in links if pair[0] != pair[1] for x in pair}
 
 
+def test_each_step_of_the_components_has_a_small_plan(spark, monkeypatch):
+    shuffles = []
+
+    def stored(frame):
+        shuffles.append(frame._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        return materialize(frame)
+
+    monkeypatch.setattr(components, "materialize", stored)
+    assert connected_components(spark.createDataFrame([(1, 2), (3, 2), (5, 4)], "a long, b long")).count() == 5
+    assert 0 < max(shuffles) <= 3
+
+
 @pytest.mark.parametrize("percent", [80, 50])
 def test_similar_documents_equal_all_pairs(docs, rows, empty, percent):
     def shingles(text):
